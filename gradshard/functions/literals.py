@@ -1,0 +1,53 @@
+"""Small driver-side tables as inline ``VALUES`` relations.
+
+A per-round table such as the current weights is built as SQL text, so it
+becomes a local relation inside the plan: broadcasting it needs no job and no
+Python worker, which keeps the fixed cost of a training round low.
+"""
+
+from __future__ import annotations
+
+import math
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+
+def _double(v: float) -> str:
+    v = float(v)
+    if math.isnan(v):
+        return "CAST('NaN' AS DOUBLE)"
+    if math.isinf(v):
+        return "CAST('Infinity' AS DOUBLE)" if v > 0 else "CAST('-Infinity' AS DOUBLE)"
+    return repr(v) + "D"
+
+
+def _literal(v, typ: str) -> str:
+    if v is None:
+        return f"CAST(NULL AS {typ})"
+    if typ == "bigint":
+        return f"{int(v)}L"
+    if typ == "int":
+        return f"CAST({int(v)} AS INT)"
+    if typ == "double":
+        return _double(v)
+    if typ == "boolean":
+        return "true" if v else "false"
+    if typ == "string":
+        return "'" + str(v).replace("\\", "\\\\").replace("'", "\\'") + "'"
+    if typ == "array<double>":
+        if len(v) == 0:
+            return "CAST(array() AS array<double>)"
+        return "array(" + ", ".join(_double(x) for x in v) + ")"
+    raise ValueError(f"unsupported literal type {typ}")
+
+
+def values_frame(spark: SparkSession, columns: list[tuple[str, str]], rows: list[tuple]) -> DataFrame:
+    """A DataFrame over ``rows`` with the given ``(name, SQL type)`` columns."""
+    names = [n for n, _ in columns]
+    if not rows:
+        empty = ", ".join(f"CAST(NULL AS {t}) AS {n}" for n, t in columns)
+        return spark.sql(f"SELECT {empty}").where(F.lit(False))
+    body = ", ".join("(" + ", ".join(_literal(v, t) for v, (_, t) in zip(row, columns)) + ")" for row in rows)
+    casts = ", ".join(f"CAST({n} AS {t}) AS {n}" for n, t in columns)
+    return spark.sql(f"SELECT {casts} FROM VALUES {body} AS t({', '.join(names)})")
