@@ -93,7 +93,7 @@ def number_batches(
     rows: DataFrame,
     keys: Sequence[str],
     batch_size: Column | int,
-    order_col: str = "id",
+    order_col: str | Sequence[str] = "id",
     num_partitions: int | None = None,
 ) -> DataFrame:
     """Add ``batch = floor((position - 1) / B)``, position being the rank by ``order_col`` within ``keys``.
@@ -104,12 +104,15 @@ def number_batches(
     """
     spark = rows.sparkSession
     keys = list(keys)
+    order = [order_col] if isinstance(order_col, str) else list(order_col)
     nparts = num_partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    ordered = rows.repartitionByRange(nparts, *keys, order_col).sortWithinPartitions(*keys, order_col)
+    ordered = rows.repartitionByRange(nparts, *keys, *order).sortWithinPartitions(*keys, *order)
     tagged = ordered.withColumn("_pid", F.spark_partition_id()).withColumn("_mono", F.monotonically_increasing_id())
     tagged = tagged.persist()
     firsts = tagged.groupBy("_pid", *keys).agg(F.min("_mono").alias("_first"), F.count(F.lit(1)).alias("_cnt"))
-    before = Window.partitionBy(*keys).orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)
+    before = (Window.partitionBy(*keys) if keys else Window.partitionBy(F.lit(0))).orderBy("_pid").rowsBetween(
+        Window.unboundedPreceding, -1
+    )
     # One row per (partition, group) present in it: at most partitions + groups rows.
     offsets = firsts.select(
         "_pid", *keys, "_first", F.coalesce(F.sum("_cnt").over(before), F.lit(0)).alias("_before")
@@ -155,3 +158,8 @@ def batch_sizes(rows: DataFrame, num_shards: int = 2, fraction: float = 1.0) ->
         (F.col("dataset_rows") * F.lit(float(fraction))).alias("expected_global"),
         (F.col("dataset_rows") * F.lit(float(fraction)) / F.col("_p_used")).alias("expected_shard"),
     )
+
+
+def row_numbers(rows: DataFrame, keys: Sequence[str], order: Sequence[str], name: str = "row_no") -> DataFrame:
+    """Add the 1-based rank of each row by ``order`` within ``keys`` (distributed, exact)."""
+    return number_batches(rows, keys, 1, order).withColumn(name, F.col("batch") + 1).drop("batch")

@@ -161,3 +161,38 @@ def update_l1(spark: SparkSession, root: str, step_size: float = 1.0, t: float =
 def objective(spark: SparkSession, root: str, penalty: str = "l2", reg_param: float = 0.1) -> DataFrame:
     """Per dataset: mean loss at the active weights, the penalty there, and their sum."""
     return G.objective(_scored(spark, root), penalty, reg_param)
+
+
+def sparse_rows(spark: SparkSession, root: str) -> DataFrame:
+    from gradshard.operators.sparse import valid_sparse_rows
+
+    return valid_sparse_rows(read_table(spark, root, "sparse_examples"), read_table(spark, root, "datasets"))[0]
+
+
+def gradient_sparse(spark: SparkSession, root: str) -> DataFrame:
+    """Per sparse dataset and index: Σ r·x at w_k = 0.001·(k mod 7) − 0.003, without densifying."""
+    from gradshard.operators.sparse import formula_gradient
+
+    return formula_gradient(sparse_rows(spark, root), lambda k: F.lit(0.001) * F.pmod(k, F.lit(7)) - F.lit(0.003))
+
+
+def _sparse_fit(spark: SparkSession, root: str, job: str, **settings) -> DataFrame:
+    from gradshard.operators.sparse import train_sparse, valid_sparse_rows
+
+    valid, rejected = valid_sparse_rows(read_table(spark, root, "sparse_examples"), read_table(spark, root, "datasets"))
+    fit = train_sparse(valid, **settings)
+    out = fit.weights.select("dataset_id", F.col("idx").cast("int").alias("feature_idx"), F.col("w").alias("weight"))
+    store = job_store(spark, job)
+    store.write("rejected", rejected)
+    store.write("loss_history", spark.createDataFrame(fit.history, "dataset_id bigint, round int, loss double"))
+    return spark.read.parquet(store.write("model", out))
+
+
+def sparse_train_sync(spark: SparkSession, root: str) -> DataFrame:
+    """Five sync rounds per sparse dataset on sparse rows; non-zero final weights."""
+    return _sparse_fit(spark, root, "sparse_train_sync", rounds=5, trainer="sync")
+
+
+def sparse_train_local(spark: SparkSession, root: str) -> DataFrame:
+    """Three local rounds (4 shards, 2 steps) per sparse dataset on sparse rows; non-zero final weights."""
+    return _sparse_fit(spark, root, "sparse_train_local", rounds=3, trainer="local", num_shards=4, local_steps=2)
