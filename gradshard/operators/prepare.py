@@ -92,8 +92,11 @@ def classify_examples(examples: DataFrame, datasets: DataFrame) -> DataFrame:
     Columns: example_id, dataset_id, raw_rows, reason, label (in 0/1 coding for
     binary data), features.
     """
-    latest = latest_examples(examples)
-    cat = dataset_catalog(datasets)
+    return classify_latest(latest_examples(examples), dataset_catalog(datasets))
+
+
+def classify_latest(latest: DataFrame, cat: DataFrame) -> DataFrame:
+    """Validation reason of already de-duplicated rows (see :func:`classify_examples`)."""
     j = latest.join(cat, latest["dataset_id"] == cat["_ds"], "left")
     coding = F.col("_coding")
     y = F.col("label")

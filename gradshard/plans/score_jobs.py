@@ -79,3 +79,9 @@ def loss_tail(spark: SparkSession, root: str) -> DataFrame:
 def convergence_report(spark: SparkSession, root: str) -> DataFrame:
     """Per past run after ten burn-in rounds: net loss change and share of improving rounds."""
     return RL.convergence_report(read_table(spark, root, "round_log"))
+
+
+def compact_round_log_batch(store, batch: DataFrame) -> str:
+    """Merge one arriving batch of round logs into the store's compact history table."""
+    merged = RL.merge_round_logs(store.read("history"), batch)
+    return store.write("history", merged)

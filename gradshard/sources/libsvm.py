@@ -34,6 +34,11 @@ def read_lines(spark: SparkSession, folder: str) -> DataFrame:
         F.col("_metadata.file_block_start").alias("_block"),
         F.monotonically_increasing_id().alias("_seq"),
     )
+    return number_lines(raw, base)
+
+
+def number_lines(raw: DataFrame, base: str) -> DataFrame:
+    """(file, line_no, line) from (line, _path, _block, _seq) rows read in file order."""
     numbered = row_numbers(raw, ["_path"], ["_block", "_seq"], "line_no")
     rel = F.regexp_replace(F.col("_path"), r"^.*?" + _quote(base.split("://", 1)[-1]), "")
     return numbered.select(rel.alias("file"), F.col("line_no").cast("int").alias("line_no"), "line")
