@@ -193,3 +193,38 @@ def objective(scored: DataFrame, penalty: str = "l2", reg_param: float = 0.1) ->
         raise ValueError(f"unknown penalty {penalty!r}")
     per = scored.groupBy("dataset_id").agg(F.avg("loss").alias("mean_loss"), F.first(pen).alias("penalty"))
     return per.select("dataset_id", "mean_loss", "penalty", (F.col("mean_loss") + F.col("penalty")).alias("objective"))
+
+
+# Reference SQL (DuckDB): per dataset and feature, Σ r·x, Σ loss and rows at the
+# active model's weights (logistic for binary, squared for regression data).
+def gradient_sums_sql(clean_sql: str) -> str:
+    return f"""
+WITH clean AS ({clean_sql}),
+act AS (
+  SELECT * FROM models WHERE lower(trim(status)) = 'active'
+  QUALIFY row_number() OVER (PARTITION BY dataset_id ORDER BY trained_at DESC, model_id DESC) = 1
+),
+w AS (
+  SELECT d.dataset_id, lower(trim(d.task)) AS task,
+         list_transform(range(d.n_features), lambda k: coalesce(a.weights[k + 1], 0.0)) AS w
+  FROM datasets d LEFT JOIN act a USING (dataset_id) WHERE NOT d.is_sparse
+),
+scored AS (
+  SELECT c.id, c.dataset_id, c.label, c.features, w.task,
+         list_sum(list_transform(range(len(c.features)), lambda k: w.w[k + 1] * c.features[k + 1])) AS m
+  FROM clean c JOIN w USING (dataset_id)
+),
+terms AS (
+  SELECT *,
+    CASE WHEN task = 'binary' THEN greatest(m, 0) + ln(1 + exp(-abs(m))) - label * m ELSE (m - label) * (m - label) / 2 END AS loss,
+    CASE WHEN task = 'binary' THEN 1 / (1 + exp(-m)) - label ELSE m - label END AS r
+  FROM scored
+),
+tot AS (SELECT dataset_id, sum(loss) AS loss_sum, count(*) AS rows FROM terms GROUP BY dataset_id),
+per AS (
+  SELECT dataset_id, k AS feature_idx, sum(r * features[k + 1]) AS gradient_sum
+  FROM terms, range(len(features)) AS t(k) GROUP BY dataset_id, k
+)
+SELECT p.dataset_id, CAST(p.feature_idx AS INTEGER) AS feature_idx, p.gradient_sum, t.loss_sum, t.rows
+FROM per p JOIN tot t USING (dataset_id)
+"""

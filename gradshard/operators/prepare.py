@@ -160,3 +160,44 @@ def labeled_table(clean: DataFrame, dataset_id: int) -> DataFrame:
 def add_intercept(rows: DataFrame, features: str = "features") -> DataFrame:
     """Prepend a constant 1.0 so that weight 0 acts as the intercept."""
     return rows.withColumn(features, F.concat(F.array(F.lit(1.0)), F.col(features)))
+
+
+# Reference SQL (DuckDB) for the clean training table: latest delivery per id,
+# ties of different content rejected, then the dataset, label and feature rules.
+CLEAN_EXAMPLES_SQL = """
+WITH top AS (
+  SELECT * FROM examples
+  QUALIFY ingested_at = max(ingested_at) OVER (PARTITION BY example_id)
+), per AS (
+  SELECT example_id,
+         count(DISTINCT struct_pack(d := dataset_id, s := source, l := label, f := features, e := event_time)) AS variants,
+         any_value(dataset_id) AS dataset_id, any_value(label) AS label, any_value(features) AS features
+  FROM top GROUP BY example_id
+), cls AS (
+  SELECT p.*, d.dataset_id AS ds, d.is_sparse, lower(trim(d.label_coding)) AS coding, d.n_features,
+    CASE
+      WHEN p.variants > 1 THEN 'conflict'
+      WHEN d.dataset_id IS NULL OR d.is_sparse THEN 'unknown_dataset'
+      WHEN p.label IS NULL OR NOT isfinite(p.label)
+        OR NOT ((lower(trim(d.label_coding)) = '01' AND p.label IN (0, 1))
+             OR (lower(trim(d.label_coding)) = 'pm1' AND p.label IN (-1, 1))
+             OR lower(trim(d.label_coding)) = 'real') THEN 'bad_label'
+      WHEN p.features IS NULL OR len(p.features) <> d.n_features
+        OR NOT list_bool_and(list_transform(p.features, lambda x: x IS NOT NULL AND isfinite(x))) THEN 'bad_features'
+      ELSE 'ok'
+    END AS reason
+  FROM per p LEFT JOIN datasets d ON p.dataset_id = d.dataset_id
+)
+SELECT example_id AS id, dataset_id,
+       CASE WHEN coding = 'pm1' THEN CASE WHEN label = -1 THEN 0.0 ELSE 1.0 END ELSE label END AS label,
+       features
+FROM cls WHERE reason = 'ok'
+"""
+
+# Reference SQL (DuckDB): rejected and clean example ids per dataset and reason.
+VALIDATION_SUMMARY_SQL = CLEAN_EXAMPLES_SQL.split("SELECT example_id AS id")[0] + """
+, raw AS (SELECT example_id, count(*) AS n FROM examples GROUP BY example_id)
+SELECT c.dataset_id, c.reason, count(*) AS examples, sum(r.n) AS raw_rows
+FROM cls c JOIN raw r USING (example_id)
+GROUP BY c.dataset_id, c.reason
+"""

@@ -84,3 +84,15 @@ def merge_round_logs(history: DataFrame | None, batch: DataFrame) -> DataFrame:
         (F.col("loss") + F.col("penalty")).alias("objective"),
         F.col("_o.logged_at").alias("logged_at"),
     )
+
+
+# Reference SQL (DuckDB): the last ten logged rounds of every run.
+LOSS_TAIL_SQL = """
+WITH latest AS (
+  SELECT * FROM round_log
+  QUALIFY row_number() OVER (PARTITION BY run_key, round ORDER BY logged_at DESC) = 1
+)
+SELECT run_key, round, loss, CAST(rank AS INTEGER) AS rank FROM (
+  SELECT run_key, round, loss, row_number() OVER (PARTITION BY run_key ORDER BY round DESC) AS rank FROM latest
+) WHERE rank <= 10
+"""

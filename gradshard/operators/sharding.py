@@ -163,3 +163,13 @@ def batch_sizes(rows: DataFrame, num_shards: int = 2, fraction: float = 1.0) ->
 def row_numbers(rows: DataFrame, keys: Sequence[str], order: Sequence[str], name: str = "row_no") -> DataFrame:
     """Add the 1-based rank of each row by ``order`` within ``keys`` (distributed, exact)."""
     return number_batches(rows, keys, 1, order).withColumn(name, F.col("batch") + 1).drop("batch")
+
+
+# Reference SQL (DuckDB): tiny batches of 20 rows per shard (P = 2) of the clean rows.
+def tiny_batches_sql(clean_sql: str) -> str:
+    return f"""
+WITH clean AS ({clean_sql})
+SELECT dataset_id, CAST(id % 2 AS INTEGER) AS shard,
+       CAST((row_number() OVER (PARTITION BY dataset_id, id % 2 ORDER BY id) - 1) // 20 AS BIGINT) AS batch, id
+FROM clean
+"""
