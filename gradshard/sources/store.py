@@ -101,4 +101,4 @@ class TableStore:
         target = f"{self.path(name)}/v={(max(taken) + 1 if taken else 1):06d}"
         df.write.mode("errorifexists").parquet(target)
         self._write_fingerprint(target, fp)
-        return target
+        return self.latest(name) or target
