@@ -105,6 +105,31 @@ def _cut(df: DataFrame) -> DataFrame:
     return df.checkpoint(eager=True)
 
 
+def _terms(loss: str | None, task: Column, m: Column, y: Column) -> tuple[Column, Column]:
+    if loss is None:
+        return task_terms(task, m, y)
+    from gradshard.functions.losses import get_loss
+
+    return get_loss(loss).columns(m, y)
+
+
+def _penalty_sum(w: DataFrame, keys: list[str], penalty: str, lam: float) -> dict:
+    if penalty == "none" or lam == 0.0:
+        return {}
+    term = F.col("w") * F.col("w") / 2 if penalty == "l2" else F.abs("w")
+    return {tuple(r[k] for k in keys): lam * r["s"] for r in w.groupBy(*keys).agg(F.sum(term).alias("s")).collect()}
+
+
+def _stepped(w: Column, g: Column, eta: float, penalty: str, lam: float) -> Column:
+    e = F.lit(eta)
+    if penalty == "l2":
+        return (F.lit(1.0) - e * F.lit(lam)) * w - e * g
+    if penalty == "l1":
+        v = w - e * g
+        return F.signum(v) * F.greatest(F.abs(v) - e * F.lit(lam), F.lit(0.0))
+    return w - e * g
+
+
 def train_sparse(
     valid: DataFrame,
     rounds: int,
@@ -112,13 +137,24 @@ def train_sparse(
     trainer: str = "sync",
     num_shards: int = 1,
     local_steps: int = 1,
+    loss: str | None = None,
+    penalty: str = "none",
+    reg_param: float = 0.0,
+    batch_size: int = 20,
 ) -> SparseFit:
-    """Sync or local descent (no penalty, fraction 1, start 0) per sparse dataset.
+    """Sync, local or tiny-batch descent (fraction 1, start 0) per sparse dataset.
 
     ``sync`` steps with ``eta = alpha/sqrt(i)`` on Σ r·x / n; ``local`` gives
     every non-empty shard K steps with ``eta = alpha/sqrt((i-1)+T+j)`` on
-    Σ_shard r·x / (n/P') and averages the shard models.
+    Σ_shard r·x / (n/P') and averages the shard models.  ``tiny_batch`` (no
+    penalty or L2) uses that a batch model after K steps from ``w`` with a
+    fixed batch gradient is linear in it, so the mean over batches and shards
+    is one weighted sum per index: ``Σ r·x / (batch rows · batches of the
+    shard)`` averaged over shards.  ``loss=None`` uses logistic loss for
+    binary and squared loss for regression datasets.
     """
+    if trainer == "tiny_batch":
+        return _train_sparse_tiny(valid, rounds, step_size, num_shards, local_steps, loss, penalty, reg_param, batch_size)
     spark = valid.sparkSession
     nparts = int(spark.conf.get("spark.sql.shuffle.partitions"))
     p = num_shards if trainer == "local" else 1
@@ -140,6 +176,8 @@ def train_sparse(
         [(int(ds), int(sh), float(n[ds] / shards[ds] if trainer == "local" else n[ds]), int(shards[ds]))
          for (ds, sh) in counts], "dataset_id bigint, shard int, _c double, _p int"
     ))
+    # Weights are non-zero only at indices present in the data: a proven bound on the weight table.
+    bound = entries.select("dataset_id", "shard", "idx").distinct().count()
     shard_list = F.broadcast(denom.select("dataset_id", "shard"))
     w_df = spark.createDataFrame([], "dataset_id bigint, idx int, w double")
     fit = SparseFit(weights=w_df)
@@ -152,22 +190,24 @@ def train_sparse(
             for j in range(1, steps + 1):
                 t = (i - 1) + rounds + j if trainer == "local" else i
                 eta = step_size / (t ** 0.5)
-                w_rows = shard_w.count()
-                wt = F.broadcast(shard_w) if w_rows <= BROADCAST_WEIGHT_ROWS else shard_w
+                wt = F.broadcast(shard_w) if bound <= BROADCAST_WEIGHT_ROWS else shard_w
                 margins = entries.join(wt, ["dataset_id", "shard", "idx"]).groupBy("dataset_id", "id").agg(
                     F.sum(F.col("w") * F.col("val")).alias("_m")
                 )
                 scored = rows.join(margins, ["dataset_id", "id"], "left").withColumn("_m", F.coalesce("_m", F.lit(0.0)))
-                lo, r = task_terms(F.col("_task"), F.col("_m"), F.col("label"))
+                lo, r = _terms(loss, F.col("_task"), F.col("_m"), F.col("label"))
                 scored = scored.select("dataset_id", "id", "shard", lo.alias("_lo"), r.alias("_r")).persist()
+                pen = _penalty_sum(shard_w, ["dataset_id", "shard"], penalty, reg_param)
                 grad = entries.join(scored.select("dataset_id", "id", "_r"), ["dataset_id", "id"]).groupBy(
                     "dataset_id", "shard", "idx"
                 ).agg(F.sum(F.col("_r") * F.col("val")).alias("_g"))
                 for row in scored.groupBy("dataset_id", "shard").agg(F.sum("_lo").alias("l")).collect():
                     c = n[row["dataset_id"]] / shards[row["dataset_id"]] if trainer == "local" else n[row["dataset_id"]]
-                    terms.setdefault(row["dataset_id"], []).append(row["l"] / c)
+                    terms.setdefault(row["dataset_id"], []).append(
+                        row["l"] / c + pen.get((row["dataset_id"], row["shard"]), 0.0)
+                    )
                 upd = shard_w.join(grad, ["dataset_id", "shard", "idx"], "full_outer").join(denom, ["dataset_id", "shard"])
-                new_w = F.coalesce("w", F.lit(0.0)) - F.lit(eta) * F.coalesce("_g", F.lit(0.0)) / F.col("_c")
+                new_w = _stepped(F.coalesce("w", F.lit(0.0)), F.coalesce("_g", F.lit(0.0)) / F.col("_c"), eta, penalty, reg_param)
                 shard_w = _cut(upd.select("dataset_id", "shard", "idx", new_w.alias("w")).where(F.col("w") != 0.0))
                 scored.unpersist()
             for ds, vals in sorted(terms.items()):
@@ -181,3 +221,77 @@ def train_sparse(
     finally:
         rows.unpersist()
         entries.unpersist()
+
+
+def _train_sparse_tiny(valid, rounds, step_size, num_shards, local_steps, loss, penalty, reg_param, batch_size) -> SparseFit:
+    from gradshard.operators.sharding import number_batches
+
+    if penalty == "l1" and reg_param > 0:
+        raise ValueError("sparse tiny-batch training supports no penalty or L2")
+    spark = valid.sparkSession
+    nparts = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    base = valid.select("dataset_id", "id", "_task", "label", "indices", "values", shard_of(F.col("id"), num_shards).alias("shard"))
+    batched = number_batches(base, ["dataset_id", "shard"], batch_size)
+    sizes = batched.groupBy("dataset_id", "shard", "batch").agg(F.count(F.lit(1)).alias("_nb"))
+    per_shard = sizes.groupBy("dataset_id", "shard").agg(F.count(F.lit(1)).alias("_batches"))
+    # Each row carries 1 / (rows of its batch · batches of its shard): its weight in the shard's batch mean.
+    weighted = batched.join(sizes, ["dataset_id", "shard", "batch"]).join(F.broadcast(per_shard), ["dataset_id", "shard"])
+    weighted = weighted.select(
+        "dataset_id", "id", "shard", "_task", "label", "indices", "values",
+        (F.lit(1.0) / (F.col("_nb") * F.col("_batches"))).alias("_a"),
+    ).repartition(nparts, "dataset_id", "id")
+    rows = _cut(weighted.select("dataset_id", "id", "shard", "_task", "label", "_a")).persist(StorageLevel.MEMORY_AND_DISK)
+    entries = _cut(
+        weighted.select("dataset_id", "id", F.explode(F.arrays_zip("indices", "values")).alias("_e")).select(
+            "dataset_id", "id", F.col("_e.indices").alias("idx"), F.col("_e.values").alias("val")
+        )
+    ).persist(StorageLevel.MEMORY_AND_DISK)
+    used = {r["dataset_id"]: r["p"] for r in per_shard.groupBy("dataset_id").agg(F.count(F.lit(1)).alias("p")).collect()}
+    used_df = F.broadcast(spark.createDataFrame([(int(k), float(v)) for k, v in used.items()], "dataset_id bigint, _p double"))
+    w_df = spark.createDataFrame([], "dataset_id bigint, idx int, w double")
+    fit = SparseFit(weights=w_df)
+    bound = entries.select("dataset_id", "idx").distinct().count()
+    try:
+        for i in range(1, rounds + 1):
+            eta = step_size / ((i * rounds) ** 0.5)
+            a = 1.0 - eta * reg_param if penalty == "l2" else 1.0
+            shrink = a ** local_steps
+            scale = eta * sum(a ** j for j in range(local_steps))
+            wt = F.broadcast(w_df) if bound <= BROADCAST_WEIGHT_ROWS else w_df
+            margins = entries.join(wt, ["dataset_id", "idx"]).groupBy("dataset_id", "id").agg(
+                F.sum(F.col("w") * F.col("val")).alias("_m")
+            )
+            scored = rows.join(margins, ["dataset_id", "id"], "left").withColumn("_m", F.coalesce("_m", F.lit(0.0)))
+            lo, r = _terms(loss, F.col("_task"), F.col("_m"), F.col("label"))
+            scored = scored.select("dataset_id", "id", (lo * F.col("_a")).alias("_lo"), (r * F.col("_a")).alias("_r")).persist()
+            pen = _penalty_sum(w_df, ["dataset_id"], penalty, reg_param)
+            for row in scored.groupBy("dataset_id").agg(F.sum("_lo").alias("l")).collect():
+                ds = row["dataset_id"]
+                fit.history.append((ds, i, row["l"] / used[ds] + pen.get((ds,), 0.0)))
+            grad = entries.join(scored.select("dataset_id", "id", "_r"), ["dataset_id", "id"]).groupBy("dataset_id", "idx").agg(
+                F.sum(F.col("_r") * F.col("val")).alias("_g")
+            )
+            upd = w_df.join(grad, ["dataset_id", "idx"], "full_outer").join(used_df, "dataset_id")
+            new_w = F.lit(shrink) * F.coalesce("w", F.lit(0.0)) - F.lit(scale) * F.coalesce("_g", F.lit(0.0)) / F.col("_p")
+            w_df = _cut(upd.select("dataset_id", "idx", new_w.alias("w")).where(F.col("w") != 0.0))
+            scored.unpersist()
+        fit.weights = w_df
+        return fit
+    finally:
+        rows.unpersist()
+        entries.unpersist()
+
+
+def sparse_objective(valid: DataFrame, weights: DataFrame, loss: str | None, penalty: str, reg_param: float) -> dict:
+    """Per dataset: mean loss over all rows at ``weights`` plus the penalty there."""
+    ent = valid.select("dataset_id", "id", F.explode(F.arrays_zip("indices", "values")).alias("_e")).select(
+        "dataset_id", "id", F.col("_e.indices").alias("idx"), F.col("_e.values").alias("val")
+    )
+    margins = ent.join(weights, ["dataset_id", "idx"]).groupBy("dataset_id", "id").agg(F.sum(F.col("w") * F.col("val")).alias("_m"))
+    scored = valid.select("dataset_id", "id", "_task", "label").join(margins, ["dataset_id", "id"], "left").withColumn(
+        "_m", F.coalesce("_m", F.lit(0.0))
+    )
+    lo, _ = _terms(loss, F.col("_task"), F.col("_m"), F.col("label"))
+    pen = _penalty_sum(weights, ["dataset_id"], penalty, reg_param)
+    return {r["dataset_id"]: r["l"] + pen.get((r["dataset_id"],), 0.0)
+            for r in scored.groupBy("dataset_id").agg(F.avg(lo).alias("l")).collect()}

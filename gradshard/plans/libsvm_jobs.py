@@ -25,3 +25,56 @@ def libsvm_ingest(spark: SparkSession, folder: str) -> DataFrame:
     path = store.write("training", training)
     store.write("quarantine", quarantine)
     return spark.read.parquet(path)
+
+
+# The ten fits of the strategy benchmark: (model, trainer, rounds as a multiple of N, penalty, lambda).
+BENCHMARK_FITS = [
+    ("logistic", "stock", 10, "none", 0.0),
+    ("logistic", "tiny_batch", 1, "none", 0.0),
+    ("logistic", "local", 1, "none", 0.0),
+    ("svm", "stock", 10, "l2", 1.0),
+    ("svm", "tiny_batch", 1, "none", 0.0),
+    ("svm", "local", 1, "none", 0.0),
+    ("lasso", "stock", 10, "l1", 1.0),
+    ("lasso", "tiny_batch", 1, "none", 0.0),
+    ("lasso", "local", 1, "none", 0.0),
+    ("lasso", "sync", 10, "none", 0.0),
+]
+MODEL_LOSS = {"logistic": "logistic", "svm": "hinge", "lasso": "squared"}
+
+
+def strategy_benchmark(spark: SparkSession, folder: str, step_size: float = 1.0, n_rounds: int = 5) -> DataFrame:
+    """Load a LIBSVM folder once, fit logistic, SVM and lasso with each trainer, report final objectives.
+
+    The parsed rows are checkpointed and cached for all ten fits; the load and
+    every fit are timed separately (the load time goes to the job's table).
+    """
+    import time
+
+    from pyspark.sql import functions as F
+
+    from gradshard.operators.sparse import sparse_objective, train_sparse
+    from gradshard.session import checkpoint_dir
+
+    start = time.time()
+    training, quarantine = L.to_training(L.read_lines(spark, folder))
+    checkpoint_dir(spark)
+    rows = training.select(
+        "id", F.lit(0).cast("bigint").alias("dataset_id"), F.lit("binary").alias("_task"), "label", "indices", "values"
+    ).checkpoint(eager=True).persist()
+    rows.count()
+    load_seconds = time.time() - start
+    out = []
+    for model, trainer, mult, penalty, lam in BENCHMARK_FITS:
+        t0 = time.time()
+        rounds = mult * n_rounds
+        kind = "sync" if trainer == "stock" else trainer
+        fit = train_sparse(rows, rounds=rounds, step_size=step_size, trainer=kind, num_shards=2, local_steps=1,
+                           loss=MODEL_LOSS[model], penalty=penalty, reg_param=lam, batch_size=20)
+        objective = sparse_objective(rows, fit.weights, MODEL_LOSS[model], penalty, lam).get(0)
+        out.append((model, trainer, rounds, objective, time.time() - t0))
+    store = job_store(spark, "strategy_benchmark")
+    store.write("timings", spark.createDataFrame([("load", load_seconds)], "step string, seconds double"))
+    store.write("quarantine", quarantine)
+    rows.unpersist()
+    return spark.createDataFrame(out, "model string, trainer string, rounds int, final_objective double, seconds double")

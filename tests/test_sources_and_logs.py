@@ -146,3 +146,47 @@ def test_resume_after_stop_equals_uninterrupted(spark):
     np.testing.assert_allclose(resumed.weights[3], full.weights[3], rtol=1e-12)
     assert [h[1] for h in resumed.history] == list(range(1, 8))
     assert [h[4] for h in resumed.history] == pytest.approx([h[4] for h in full.history], rel=1e-12)
+
+
+def _sparse_pair(spark, seed=5, n=45, d=7):
+    rng = np.random.default_rng(seed)
+    rows, X, y = [], np.zeros((n, d)), np.zeros(n)
+    for i in range(n):
+        idx = sorted(rng.choice(d, rng.integers(1, 4), replace=False).tolist())
+        val = rng.normal(size=len(idx)).tolist()
+        X[i, idx] = val
+        y[i] = float(rng.integers(0, 2))
+        rows.append((i * 3 + 1, 0, "binary", float(y[i]), idx, val))
+    df = spark.createDataFrame(rows, "id bigint, dataset_id bigint, _task string, label double, indices array<int>, values array<double>")
+    return df, X, y, np.array([r[0] for r in rows])
+
+
+@pytest.mark.parametrize("loss,penalty,lam", [("hinge", "l2", 0.5), ("squared", "l1", 0.05), ("logistic", "none", 0.0)])
+def test_sparse_sync_with_penalties_equals_numpy(spark, loss, penalty, lam):
+    from tests import numpy_trainers as NT
+
+    df, X, y, ids = _sparse_pair(spark)
+    fit = train_sparse(df, rounds=4, loss=loss, penalty=penalty, reg_param=lam)
+    got = np.zeros(X.shape[1])
+    for r in fit.weights.collect():
+        got[r["idx"]] = r["w"]
+    w, hist = NT.sync(X, y, ids, loss, pen=penalty, lam=lam, T=4)
+    np.testing.assert_allclose(got, w, rtol=1e-9, atol=1e-12)
+    assert [h[2] for h in fit.history] == pytest.approx(hist, rel=1e-9)
+
+
+@pytest.mark.parametrize("trainer,opts", [("tiny_batch", dict(P=2, K=2, B=6)), ("local", dict(P=3, K=2))])
+def test_sparse_tiny_and_local_equal_numpy(spark, trainer, opts):
+    from tests import numpy_trainers as NT
+
+    df, X, y, ids = _sparse_pair(spark, seed=9)
+    fit = train_sparse(df, rounds=3, trainer=trainer, num_shards=opts["P"], local_steps=opts["K"],
+                       batch_size=opts.get("B", 20), loss="logistic")
+    got = np.zeros(X.shape[1])
+    for r in fit.weights.collect():
+        got[r["idx"]] = r["w"]
+    if trainer == "tiny_batch":
+        w, _ = NT.tiny(X, y, ids, "logistic", T=3, P=opts["P"], K=opts["K"], B=opts["B"])
+    else:
+        w, _ = NT.local(X, y, ids, "logistic", T=3, P=opts["P"], K=opts["K"])
+    np.testing.assert_allclose(got, w, rtol=1e-9, atol=1e-12)
