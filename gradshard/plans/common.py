@@ -85,7 +85,7 @@ def runs_by_task(data: CleanData, **settings) -> list[RunSpec]:
 
 
 def weights_frame(spark: SparkSession, weights: dict[int, np.ndarray], key: str = "dataset_id") -> DataFrame:
-    rows = [(int(k), int(i), float(v)) for k, w in sorted(weights.items()) for i, v in enumerate(w)]
+    rows = [(int(k), int(i), float(v) + 0.0) for k, w in sorted(weights.items()) for i, v in enumerate(w)]
     return spark.createDataFrame(rows, f"{key} bigint, feature_idx int, weight double")
 
 

@@ -311,14 +311,14 @@ def _single_fit(rows: DataFrame, d: int, trainer: str = "sync", **settings) -> F
 def embedding_logistic_sync(spark: SparkSession, root: str) -> DataFrame:
     """64-weight logistic model on embedding vectors: five synchronous rounds from zero."""
     res = _single_fit(_embedding_rows(spark, root), 64, loss="logistic", penalty="none", rounds=5)
-    return spark.createDataFrame([(i, float(v)) for i, v in enumerate(res.weights[0])], "feature_idx int, weight double")
+    return spark.createDataFrame([(i, float(v) + 0.0) for i, v in enumerate(res.weights[0])], "feature_idx int, weight double")
 
 
 def embedding_lasso_sparsity(spark: SparkSession, root: str) -> DataFrame:
     """Lasso (L1 0.003, five rounds) on embedding vectors; which of the 64 weights end at zero."""
     res = _single_fit(_embedding_rows(spark, root), 64, loss="squared", penalty="l1", reg_param=0.003, rounds=5)
     return spark.createDataFrame(
-        [(i, float(v), bool(v == 0.0)) for i, v in enumerate(res.weights[0])], "feature_idx int, weight double, is_zero boolean"
+        [(i, float(v) + 0.0, bool(v == 0.0)) for i, v in enumerate(res.weights[0])], "feature_idx int, weight double, is_zero boolean"
     )
 
 
@@ -339,7 +339,7 @@ def order_total_regression(spark: SparkSession, root: str) -> DataFrame:
     """Lasso (L1 0.001, 50 sync rounds) predicting each order's total from its lines."""
     rows = order_rows(read_table(spark, root, "lineitem").select("l_orderkey", "l_extendedprice", "l_quantity", "l_discount"))
     res = _single_fit(rows, 4, loss="squared", penalty="l1", reg_param=0.001, rounds=50)
-    return spark.createDataFrame([(i, float(v)) for i, v in enumerate(res.weights[0])], "feature_idx int, weight double")
+    return spark.createDataFrame([(i, float(v) + 0.0) for i, v in enumerate(res.weights[0])], "feature_idx int, weight double")
 
 
 def document_features(documents: DataFrame) -> DataFrame:

@@ -101,7 +101,7 @@ class FitResult:
         return rows[-1][4] if rows else None
 
     def weights_frame(self, spark: SparkSession, key_name: str = "run_key") -> DataFrame:
-        rows = [(int(k), int(i), float(v)) for k, w in sorted(self.weights.items()) for i, v in enumerate(w)]
+        rows = [(int(k), int(i), float(v) + 0.0) for k, w in sorted(self.weights.items()) for i, v in enumerate(w)]
         schema = T.StructType(
             [
                 T.StructField(key_name, T.LongType(), False),
