@@ -8,10 +8,11 @@ counts.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gradshard.operators.scoring import top_rounds
+from gradshard.operators.sharding import row_numbers
 
 VALUES = ["trainer", "loss", "penalty"]
 
@@ -36,24 +37,28 @@ def loss_tail(log: DataFrame, k: int = 10) -> DataFrame:
 
 
 def convergence_report(log: DataFrame, burn_in: int = 10) -> DataFrame:
-    """Per run, over rounds after the burn-in with a loss: net change and share of improving steps."""
+    """Per run, over rounds after the burn-in with a loss: net change and share of improving steps.
+
+    Consecutive kept rounds are paired through a distributed rank of the
+    rounds of each run and an equi-join on (run, rank), so a very long run is
+    spread over many tasks rather than sorted inside one.
+    """
     rows = latest_rounds(log).where((F.col("round") > burn_in) & F.col("loss").isNotNull())
-    w = Window.partitionBy("run_key").orderBy("round")
-    paired = rows.select(
-        "run_key", "trainer", "round", "loss", F.lag("loss").over(w).alias("_prev"),
-        F.row_number().over(w).alias("_pos"),
+    ranked = row_numbers(rows.select("run_key", "trainer", "round", "loss"), ["run_key"], ["round"], "_pos")
+    nxt = ranked.select("run_key", (F.col("_pos") - 1).alias("_pos"), F.col("loss").alias("_next"))
+    pairs = ranked.join(nxt, ["run_key", "_pos"]).groupBy("run_key").agg(
+        F.count(F.lit(1)).alias("_steps"),
+        F.sum(F.when(F.col("_next") < F.col("loss"), 1).otherwise(0)).alias("_better"),
     )
     bad = F.isnan("loss") | (F.abs("loss") == F.lit(float("inf")))
-    per = paired.groupBy("run_key").agg(
+    per = ranked.groupBy("run_key").agg(
         F.max_by("trainer", "round").alias("trainer"),
         F.min_by("loss", "round").alias("first_loss"),
         F.max_by("loss", "round").alias("last_loss"),
-        F.count(F.lit(1)).alias("_n"),
-        F.sum(F.when(F.col("_prev").isNotNull() & (F.col("loss") < F.col("_prev")), 1).otherwise(0)).alias("_better"),
         F.max(bad.cast("int")).alias("_bad"),
-    )
-    steps = F.col("_n") - 1
-    return per.where(F.col("_n") >= 2).select(
+    ).join(pairs, "run_key")
+    steps = F.col("_steps")
+    return per.select(
         "run_key", "trainer", "first_loss", "last_loss",
         (F.col("last_loss") - F.col("first_loss")).alias("net_change"),
         steps.cast("int").alias("steps"),
@@ -96,3 +101,23 @@ SELECT run_key, round, loss, CAST(rank AS INTEGER) AS rank FROM (
   SELECT run_key, round, loss, row_number() OVER (PARTITION BY run_key ORDER BY round DESC) AS rank FROM latest
 ) WHERE rank <= 10
 """
+
+
+# Reference SQL (DuckDB): convergence after a ten-round burn-in, per run.
+CONVERGENCE_SQL = """
+WITH latest AS (
+  SELECT * FROM round_log
+  QUALIFY row_number() OVER (PARTITION BY run_key, round ORDER BY logged_at DESC) = 1
+), kept AS (
+  SELECT run_key, trainer, round, loss, lag(loss) OVER (PARTITION BY run_key ORDER BY round) AS prev
+  FROM latest WHERE round > 10 AND loss IS NOT NULL
+), per AS (
+  SELECT run_key, arg_max(trainer, round) AS trainer, arg_min(loss, round) AS first_loss, arg_max(loss, round) AS last_loss,
+         count(*) - 1 AS steps, sum(CASE WHEN prev IS NOT NULL AND loss < prev THEN 1 ELSE 0 END) AS better,
+         bool_or(isnan(loss) OR isinf(loss)) AS diverged
+  FROM kept GROUP BY run_key
+)
+SELECT run_key, trainer, first_loss, last_loss, last_loss - first_loss AS net_change, CAST(steps AS INTEGER) AS steps,
+       better / steps AS improved_share, (last_loss - first_loss < 0 AND better / steps > 0.8) AS passed, diverged
+FROM per WHERE steps >= 1
+"""

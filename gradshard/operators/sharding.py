@@ -25,6 +25,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from gradshard.functions.hashing import uniform
+from gradshard.session import checkpoint_dir
 
 
 def shard_of(row_id: Column, num_shards: Column | int) -> Column:
@@ -99,8 +100,9 @@ def number_batches(
     """Add ``batch = floor((position - 1) / B)``, position being the rank by ``order_col`` within ``keys``.
 
     Exact and deterministic; see the module note on how the rank is computed
-    without gathering a group into one task.  The returned frame is persisted
-    by the caller when it is reused.
+    without gathering a group into one task.  The result is checkpointed to the
+    session's reliable checkpoint folder, so the positions never change when a
+    lost partition is recomputed.
     """
     spark = rows.sparkSession
     keys = list(keys)
@@ -122,7 +124,10 @@ def number_batches(
     out = tagged.join(F.broadcast(offsets), ["_pid", *keys]).withColumn(
         "batch", F.floor(pos0 / b.cast("bigint")).cast("bigint")
     )
-    return out.drop("_pid", "_mono", "_first", "_before")
+    checkpoint_dir(spark)
+    result = out.drop("_pid", "_mono", "_first", "_before").checkpoint(eager=True)
+    tagged.unpersist()
+    return result
 
 
 def tiny_batches(rows: DataFrame, num_shards: int = 2, batch_size: int = 20) -> DataFrame:
