@@ -9,7 +9,7 @@ from pyspark import StorageLevel
 from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
-from gradshard.operators.prepare import check_catalog_size, prepare_training_set
+from gradshard.operators.prepare import check_catalog_size, classify_examples
 from gradshard.plans.trainer import FitResult, RunSpec
 from gradshard.session import warehouse_root
 from gradshard.sources.store import TableStore
@@ -24,6 +24,7 @@ class CleanData:
     quarantine: DataFrame
     catalog: dict[int, Row]
     rows: dict[int, int]
+    cached: DataFrame | None = None
 
     def datasets(self, task: str | None = None) -> list[Row]:
         """Dense datasets of a task (all when ``task`` is None) that have clean rows."""
@@ -37,7 +38,8 @@ class CleanData:
         return out
 
     def release(self) -> None:
-        self.clean.unpersist()
+        if self.cached is not None:
+            self.cached.unpersist()
 
 
 def read_catalog(datasets: DataFrame) -> dict[int, Row]:
@@ -47,13 +49,20 @@ def read_catalog(datasets: DataFrame) -> dict[int, Row]:
 
 
 def load_clean(spark: SparkSession, root: str) -> CleanData:
-    """Prepare the clean training rows of ``root`` and cache them for the fits."""
+    """Prepare the clean training rows of ``root`` and cache them for the fits.
+
+    The classified examples are cached once, so the clean rows, the
+    quarantine and their writes all reuse one de-duplication pass.
+    """
     examples = read_table(spark, root, "examples")
     datasets = read_table(spark, root, "datasets")
-    clean, quarantine = prepare_training_set(examples, datasets)
-    clean = clean.persist(StorageLevel.MEMORY_AND_DISK)
+    classified = classify_examples(examples, datasets).persist(StorageLevel.MEMORY_AND_DISK)
+    clean = classified.where(F.col("reason") == "ok").select(
+        F.col("example_id").alias("id"), "dataset_id", "label", "features"
+    )
+    quarantine = classified.where(F.col("reason") != "ok").select("example_id", "reason")
     counts = {r["dataset_id"]: r["n"] for r in clean.groupBy("dataset_id").agg(F.count(F.lit(1)).alias("n")).collect()}
-    return CleanData(clean, quarantine, read_catalog(datasets), counts)
+    return CleanData(clean, quarantine, read_catalog(datasets), counts, classified)
 
 
 def preset_runs(data: CleanData, task: str, **settings) -> list[RunSpec]:

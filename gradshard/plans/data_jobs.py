@@ -28,12 +28,16 @@ def clean_rows(spark: SparkSession, root: str) -> DataFrame:
 
 def prepare_training_set(spark: SparkSession, root: str) -> DataFrame:
     """Clean training table (id, dataset_id, label, features); writes it and the quarantine."""
-    examples, datasets = _inputs(spark, root)
-    clean, quarantine = P.prepare_training_set(examples, datasets)
-    store = job_store(spark, "prepare_training_set")
-    path = store.write("clean", clean)
-    store.write("quarantine", quarantine)
-    return spark.read.parquet(path)
+    from gradshard.plans.common import load_clean
+
+    data = load_clean(spark, root)
+    try:
+        store = job_store(spark, "prepare_training_set")
+        path = store.write("clean", data.clean)
+        store.write("quarantine", data.quarantine)
+        return spark.read.parquet(path)
+    finally:
+        data.release()
 
 
 def validate_examples(spark: SparkSession, root: str) -> DataFrame:
