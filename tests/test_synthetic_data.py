@@ -1,4 +1,4 @@
-"""The loss-decrease check on synthetic logistic data, and the fixture's known figures."""
+"""The loss-decrease check on synthetic logistic data, and known figures of the generated rows."""
 
 import numpy as np
 import pytest
