@@ -228,3 +228,51 @@ per AS (
 SELECT p.dataset_id, CAST(p.feature_idx AS INTEGER) AS feature_idx, p.gradient_sum, t.loss_sum, t.rows
 FROM per p JOIN tot t USING (dataset_id)
 """
+
+
+def _scored_ctes(clean_sql: str) -> str:
+    """CTEs ``clean``, ``act``, ``w`` and ``terms`` (rows scored at the active weights, task loss)."""
+    body = gradient_sums_sql(clean_sql)
+    return body[: body.index("tot AS")].rstrip().rstrip(",")
+
+
+# Reference SQL (DuckDB): per-row margin, loss and residual of one loss on binary or regression rows.
+def row_loss_sql(clean_sql: str, loss: str) -> str:
+    task = "regression" if loss == "squared" else "binary"
+    exprs = {
+        "logistic": ("greatest(m, 0) + ln(1 + exp(-abs(m))) - label * m", "1 / (1 + exp(-m)) - label"),
+        "hinge": ("greatest(1 - (2 * label - 1) * m, 0)", "CASE WHEN (2 * label - 1) * m < 1 THEN -(2 * label - 1) ELSE 0.0 END"),
+        "squared": ("(m - label) * (m - label) / 2", "m - label"),
+    }[loss]
+    return _scored_ctes(clean_sql) + f"""
+SELECT id, m AS margin, {exprs[0]} AS loss, {exprs[1]} AS r FROM scored WHERE task = '{task}'
+"""
+
+
+# Reference SQL (DuckDB): mean task loss plus an L2 penalty of 0.1 at the active weights.
+def objective_sql(clean_sql: str, reg_param: float = 0.1) -> str:
+    return _scored_ctes(clean_sql) + f"""
+SELECT t.dataset_id, avg(t.loss) AS mean_loss, any_value({reg_param} * list_sum(list_transform(w.w, lambda x: x * x)) / 2) AS penalty,
+       avg(t.loss) + any_value({reg_param} * list_sum(list_transform(w.w, lambda x: x * x)) / 2) AS objective
+FROM terms t JOIN w USING (dataset_id) GROUP BY t.dataset_id
+"""
+
+
+# Reference SQL (DuckDB): one update step from the active weights (step 1, t = 1).
+def update_sql(clean_sql: str, penalty: str, reg_param: float = 0.1) -> str:
+    lam = reg_param
+    new = {
+        "none": "w_k - g",
+        "l2": f"(1 - {lam}) * w_k - g",
+        "l1": f"sign(w_k - g) * greatest(abs(w_k - g) - {lam}, 0)",
+    }[penalty]
+    pen = {"none": "0.0", "l2": f"{lam} * sum(weight * weight) OVER (PARTITION BY dataset_id) / 2",
+           "l1": f"{lam} * sum(abs(weight)) OVER (PARTITION BY dataset_id)"}[penalty]
+    cols = "dataset_id, feature_idx, weight" + ("" if penalty == "none" else f", {pen} AS penalty")
+    return _scored_ctes(clean_sql) + f""",
+g AS (
+  SELECT t.dataset_id, k AS feature_idx, sum(t.r * t.features[k + 1]) / count(*) AS g, any_value(w.w[k + 1]) AS w_k
+  FROM terms t JOIN w USING (dataset_id), range(len(t.features)) AS s(k) GROUP BY t.dataset_id, k
+), stepped AS (SELECT dataset_id, CAST(feature_idx AS INTEGER) AS feature_idx, {new} AS weight FROM g)
+SELECT {cols} FROM stepped
+"""

@@ -178,3 +178,29 @@ SELECT dataset_id, CAST(id % 2 AS INTEGER) AS shard,
        CAST((row_number() OVER (PARTITION BY dataset_id, id % 2 ORDER BY id) - 1) // 20 AS BIGINT) AS batch, id
 FROM clean
 """
+
+
+# Reference SQL (DuckDB): the draw u(salt, id) and the per-round mini-batch (fraction 0.5, 3 rounds, salt 42).
+def uniform_sql(salt_expr: str, id_expr: str) -> str:
+    return f"((('0x' || substr(md5({salt_expr} || ':' || CAST({id_expr} AS VARCHAR)), 1, 8))::BIGINT + 0.5) / 4294967296)"
+
+
+def minibatch_sample_sql(clean_sql: str, fraction: float = 0.5, rounds: int = 3, salt: str = "42") -> str:
+    return f"""
+WITH clean AS ({clean_sql})
+SELECT dataset_id, CAST(r AS INTEGER) AS round, id
+FROM clean, range(1, {rounds} + 1) AS t(r)
+WHERE {uniform_sql(f"'{salt}:' || CAST(r AS VARCHAR)", "id")} <= {fraction}
+"""
+
+
+# Reference SQL (DuckDB): rows per shard (P = 2) and the expected batch sizes (fraction 1).
+def batch_sizes_sql(clean_sql: str) -> str:
+    return f"""
+WITH clean AS ({clean_sql}),
+per AS (SELECT dataset_id, CAST(id % 2 AS INTEGER) AS shard, count(*) AS rows FROM clean GROUP BY ALL)
+SELECT dataset_id, shard, rows, sum(rows) OVER (PARTITION BY dataset_id) AS dataset_rows,
+       sum(rows) OVER (PARTITION BY dataset_id) * 1.0 AS expected_global,
+       sum(rows) OVER (PARTITION BY dataset_id) * 1.0 / count(*) OVER (PARTITION BY dataset_id) AS expected_shard
+FROM per
+"""
