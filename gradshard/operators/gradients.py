@@ -276,3 +276,15 @@ g AS (
 ), stepped AS (SELECT dataset_id, CAST(feature_idx AS INTEGER) AS feature_idx, {new} AS weight FROM g)
 SELECT {cols} FROM stepped
 """
+
+
+# Reference SQL (DuckDB): gradient sums per dataset, shard (P = 2) and feature.
+def gradient_by_shard_sql(clean_sql: str) -> str:
+    return _scored_ctes(clean_sql) + """,
+sh AS (SELECT *, CAST(id % 2 AS INTEGER) AS shard FROM terms),
+tot AS (SELECT dataset_id, shard, sum(loss) AS loss_sum, count(*) AS rows FROM sh GROUP BY ALL),
+per AS (SELECT dataset_id, shard, k AS feature_idx, sum(r * features[k + 1]) AS gradient_sum
+        FROM sh, range(len(features)) AS t(k) GROUP BY ALL)
+SELECT p.dataset_id, p.shard, CAST(p.feature_idx AS INTEGER) AS feature_idx, p.gradient_sum, t.loss_sum, t.rows
+FROM per p JOIN tot t USING (dataset_id, shard)
+"""

@@ -201,3 +201,16 @@ SELECT c.dataset_id, c.reason, count(*) AS examples, sum(r.n) AS raw_rows
 FROM cls c JOIN raw r USING (example_id)
 GROUP BY c.dataset_id, c.reason
 """
+
+
+# Reference SQL (DuckDB): clean rows with a leading 1.0 feature.
+ADD_INTERCEPT_SQL = f"""
+WITH clean AS ({CLEAN_EXAMPLES_SQL})
+SELECT id, dataset_id, label, list_prepend(1.0, features) AS features FROM clean
+"""
+
+# Reference SQL (DuckDB): clean rows of dataset 1001 as (id, label, features).
+LABELED_TABLE_SQL = f"""
+WITH clean AS ({CLEAN_EXAMPLES_SQL})
+SELECT id, label, features FROM clean WHERE dataset_id = 1001
+"""

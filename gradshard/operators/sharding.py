@@ -204,3 +204,19 @@ SELECT dataset_id, shard, rows, sum(rows) OVER (PARTITION BY dataset_id) AS data
        sum(rows) OVER (PARTITION BY dataset_id) * 1.0 / count(*) OVER (PARTITION BY dataset_id) AS expected_shard
 FROM per
 """
+
+
+# Reference SQL (DuckDB): shard of every clean row (P = 2).
+def assign_shards_sql(clean_sql: str) -> str:
+    return f"WITH clean AS ({clean_sql}) SELECT id, dataset_id, CAST(id % 2 AS INTEGER) AS shard FROM clean"
+
+
+# Reference SQL (DuckDB): per-shard samples of the local trainer (P = 2, fraction 0.5, 2 rounds, 2 steps).
+def shard_sample_sql(clean_sql: str, fraction: float = 0.5, rounds: int = 2, steps: int = 2, salt: str = "42") -> str:
+    salt_expr = f"'{salt}:' || CAST(r AS VARCHAR) || ':' || CAST(j AS VARCHAR)"
+    return f"""
+WITH clean AS ({clean_sql})
+SELECT dataset_id, CAST(id % 2 AS INTEGER) AS shard, CAST(r AS INTEGER) AS round, CAST(j AS INTEGER) AS step, id
+FROM clean, range(1, {rounds} + 1) AS t(r), range(1, {steps} + 1) AS s(j)
+WHERE {uniform_sql(salt_expr, "id")} <= {fraction}
+"""
