@@ -288,3 +288,44 @@ per AS (SELECT dataset_id, shard, k AS feature_idx, sum(r * features[k + 1]) AS
 SELECT p.dataset_id, p.shard, CAST(p.feature_idx AS INTEGER) AS feature_idx, p.gradient_sum, t.loss_sum, t.rows
 FROM per p JOIN tot t USING (dataset_id, shard)
 """
+
+
+# Reference SQL (DuckDB): per tiny batch (P = 2, B = 20) and feature, mean gradient and mean loss.
+def gradient_by_batch_sql(clean_sql: str) -> str:
+    return _scored_ctes(clean_sql) + """,
+b AS (SELECT *, CAST(id % 2 AS INTEGER) AS shard,
+             CAST((row_number() OVER (PARTITION BY dataset_id, id % 2 ORDER BY id) - 1) // 20 AS BIGINT) AS batch FROM terms),
+tot AS (SELECT dataset_id, shard, batch, sum(loss) AS loss_sum, count(*) AS rows FROM b GROUP BY ALL),
+per AS (SELECT dataset_id, shard, batch, k AS feature_idx, sum(r * features[k + 1]) AS gradient_sum
+        FROM b, range(len(features)) AS t(k) GROUP BY ALL)
+SELECT p.dataset_id, p.shard, p.batch, CAST(p.feature_idx AS INTEGER) AS feature_idx,
+       p.gradient_sum / t.rows AS gradient_mean, t.loss_sum / t.rows AS loss_mean, t.rows
+FROM per p JOIN tot t USING (dataset_id, shard, batch)
+"""
+
+
+# Reference SQL (DuckDB): per shard and feature, the plain mean over batches of one step (alpha 1, t 1).
+def average_batch_models_sql(clean_sql: str) -> str:
+    inner = gradient_by_batch_sql(clean_sql)
+    return f"""
+WITH gb AS ({inner}),
+act AS (
+  SELECT * FROM models WHERE lower(trim(status)) = 'active'
+  QUALIFY row_number() OVER (PARTITION BY dataset_id ORDER BY trained_at DESC, model_id DESC) = 1
+),
+wl AS (
+  SELECT d.dataset_id, k AS feature_idx, coalesce(a.weights[k + 1], 0.0) AS w
+  FROM datasets d LEFT JOIN act a USING (dataset_id), range(d.n_features) AS t(k) WHERE NOT d.is_sparse
+)
+SELECT gb.dataset_id, gb.shard, gb.feature_idx, avg(wl.w - gb.gradient_mean) AS weight, avg(gb.loss_mean) AS loss
+FROM gb JOIN wl ON gb.dataset_id = wl.dataset_id AND gb.feature_idx = wl.feature_idx
+GROUP BY gb.dataset_id, gb.shard, gb.feature_idx
+"""
+
+
+# Reference SQL (DuckDB): per dataset and feature, the plain mean of the shard models.
+def average_shard_models_sql(clean_sql: str) -> str:
+    return f"""
+WITH sm AS ({average_batch_models_sql(clean_sql)})
+SELECT dataset_id, feature_idx, avg(weight) AS weight FROM sm GROUP BY dataset_id, feature_idx
+"""

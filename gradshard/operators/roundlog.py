@@ -121,3 +121,20 @@ SELECT run_key, trainer, first_loss, last_loss, last_loss - first_loss AS net_ch
        better / steps AS improved_share, (last_loss - first_loss < 0 AND better / steps > 0.8) AS passed, diverged
 FROM per WHERE steps >= 1
 """
+
+
+# Reference SQL (DuckDB): compacted history, one row per run and round with its latest values.
+COMPACT_HISTORY_SQL = """
+SELECT run_key, round, trainer, loss, penalty, loss + penalty AS objective, logged_at FROM round_log
+QUALIFY row_number() OVER (PARTITION BY run_key, round ORDER BY logged_at DESC) = 1
+"""
+
+# Reference SQL (DuckDB): per-run state over the compacted history.
+RUN_STATE_SQL = f"""
+WITH h AS ({COMPACT_HISTORY_SQL})
+SELECT run_key, arg_max(trainer, round) AS trainer, CAST(count(*) AS INTEGER) AS rounds_seen, max(round) AS last_round,
+       arg_max(loss, round) AS last_loss,
+       min(CASE WHEN loss IS NOT NULL AND NOT isnan(loss) AND NOT isinf(loss) THEN loss END) AS best_loss,
+       coalesce(bool_or(isnan(loss) OR isinf(loss)), false) AS diverged, max(logged_at) AS last_logged_at
+FROM h GROUP BY run_key
+"""

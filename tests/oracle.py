@@ -1,5 +1,6 @@
 """Run reference SQL in DuckDB over a data folder and compare it with a Spark result."""
 
+import datetime as dt
 import math
 import os
 
@@ -30,7 +31,14 @@ def same_rows(spark_rows, duck_rows, columns):
     return a, b
 
 
+def _naive_utc(v):
+    if isinstance(v, dt.datetime) and v.tzinfo is not None:
+        return v.astimezone(dt.timezone.utc).replace(tzinfo=None)
+    return v
+
+
 def _close(x, y):
+    x, y = _naive_utc(x), _naive_utc(y)
     if isinstance(x, float) and isinstance(y, float):
         if math.isnan(x) or math.isnan(y):
             return math.isnan(x) and math.isnan(y)
