@@ -133,7 +133,7 @@ QUALIFY row_number() OVER (PARTITION BY run_key, round ORDER BY logged_at DESC)
 RUN_STATE_SQL = f"""
 WITH h AS ({COMPACT_HISTORY_SQL})
 SELECT run_key, arg_max(trainer, round) AS trainer, CAST(count(*) AS INTEGER) AS rounds_seen, max(round) AS last_round,
-       arg_max(loss, round) AS last_loss,
+       arg_max_null(loss, round) AS last_loss,
        min(CASE WHEN loss IS NOT NULL AND NOT isnan(loss) AND NOT isinf(loss) THEN loss END) AS best_loss,
        coalesce(bool_or(isnan(loss) OR isinf(loss)), false) AS diverged, max(logged_at) AS last_logged_at
 FROM h GROUP BY run_key
