@@ -295,3 +295,37 @@ def sparse_objective(valid: DataFrame, weights: DataFrame, loss: str | None, pen
     pen = _penalty_sum(weights, ["dataset_id"], penalty, reg_param)
     return {r["dataset_id"]: r["l"] + pen.get((r["dataset_id"],), 0.0)
             for r in scored.groupBy("dataset_id").agg(F.avg(lo).alias("l")).collect()}
+
+
+# Reference SQL (DuckDB): sparse gradient sums at w_k = 0.001·(k mod 7) − 0.003 over well-formed rows.
+SPARSE_GRADIENT_SQL = """
+WITH r AS (SELECT DISTINCT example_id, dataset_id, label, features FROM sparse_examples),
+j AS (
+  SELECT r.*, lower(trim(d.task)) AS task, d.n_features FROM r JOIN datasets d USING (dataset_id) WHERE d.is_sparse
+),
+ok AS (
+  SELECT example_id, dataset_id, task,
+         CASE WHEN task = 'binary' AND label = -1 THEN 0.0 ELSE label END AS y,
+         features.indices AS idx, features."values" AS val
+  FROM j
+  WHERE label IS NOT NULL AND features IS NOT NULL AND features.size IS NOT NULL AND features.size = n_features
+    AND features.indices IS NOT NULL AND features."values" IS NOT NULL
+    AND len(features."values") = len(features.indices)
+    AND list_sort(features.indices) = features.indices
+    AND len(list_distinct(features.indices)) = len(features.indices)
+    AND coalesce(list_bool_and(list_transform(features.indices, lambda i: i IS NOT NULL AND i >= 0 AND i < features.size)), true)
+    AND coalesce(list_bool_and(list_transform(features."values", lambda v: v IS NOT NULL AND isfinite(v))), true)
+),
+m AS (
+  SELECT *, coalesce(list_sum(list_transform(range(len(idx)), lambda p: (0.001 * (idx[p + 1] % 7) - 0.003) * val[p + 1])), 0.0) AS m
+  FROM ok
+),
+t AS (
+  SELECT *, CASE WHEN task = 'binary' THEN 1 / (1 + exp(-m)) - y ELSE m - y END AS r FROM m
+),
+g AS (
+  SELECT dataset_id, idx[p + 1] AS feature_idx, sum(r * val[p + 1]) AS gradient_sum
+  FROM t, range(len(idx)) AS s(p) GROUP BY ALL
+)
+SELECT dataset_id, CAST(feature_idx AS INTEGER) AS feature_idx, gradient_sum FROM g WHERE gradient_sum <> 0
+"""
