@@ -65,11 +65,11 @@ def parse_lines(lines: DataFrame) -> DataFrame:
     staged = lines.select(
         "*", skip.alias("skip"), label_tok.alias("_lt"), parts.alias("_parts"), shaped.alias("_shaped")
     )
-    idx1 = F.transform(F.col("_parts"), lambda p: F.get(p, 0).cast("int"))
-    vals = F.transform(F.col("_parts"), lambda p: F.get(p, 1).cast("double"))
+    idx1 = F.transform(F.col("_parts"), lambda p: F.get(p, 0).try_cast("int"))
+    vals = F.transform(F.col("_parts"), lambda p: F.get(p, 1).try_cast("double"))
     staged = staged.select(
         "*",
-        F.when(F.col("_lt").rlike(NUMBER), F.col("_lt").cast("double")).alias("label"),
+        F.when(F.col("_lt").rlike(NUMBER), F.col("_lt").try_cast("double")).alias("label"),
         F.when(F.col("_shaped"), idx1).alias("_idx1"),
         F.when(F.col("_shaped"), vals).alias("values"),
     )
@@ -121,3 +121,39 @@ def to_training(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
     )
     quarantine = staged.where(F.col("reason").isNotNull()).select("file", "line_no", "line", "reason")
     return training, quarantine
+
+
+# Reference SQL (DuckDB) over the table of lines (file, line_no, line): the accepted rows.
+LIBSVM_ROWS_SQL = r"""
+WITH b AS (
+  SELECT file, line_no, line,
+         regexp_replace(regexp_replace(regexp_replace(line, ' #.*$', ''), '[ \t\r]+$', ''), '^[ \t]+', '') AS body
+  FROM libsvm_lines
+), t AS (
+  SELECT *, string_split_regex(body, '[ \t]+') AS tok FROM b WHERE body <> '' AND NOT starts_with(line, '#')
+), q AS (
+  SELECT *, tok[1] AS lt,
+         list_transform(list_filter(tok[2:], lambda x: NOT starts_with(x, 'qid:')), lambda x: string_split(x, ':')) AS parts
+  FROM t
+), v AS (
+  SELECT *,
+    regexp_full_match(lt, '[+-]?([0-9]+[.]?[0-9]*|[.][0-9]+)([eE][+-]?[0-9]+)?') AS label_ok,
+    coalesce(list_bool_and(list_transform(parts, lambda x: len(x) = 2 AND regexp_full_match(x[1], '[0-9]+')
+      AND regexp_full_match(x[2], '[+-]?([0-9]+[.]?[0-9]*|[.][0-9]+)([eE][+-]?[0-9]+)?'))), true) AS shaped
+  FROM q
+), w AS (
+  SELECT *, CASE WHEN label_ok THEN TRY_CAST(lt AS DOUBLE) END AS label,
+         list_transform(parts, lambda x: TRY_CAST(x[1] AS INTEGER)) AS idx1,
+         list_transform(parts, lambda x: TRY_CAST(x[2] AS DOUBLE)) AS vals
+  FROM v WHERE shaped
+), ok AS (
+  SELECT * FROM w
+  WHERE label_ok AND isfinite(label)
+    AND coalesce(list_bool_and(list_transform(idx1, lambda i: i IS NOT NULL AND i >= 1)), true)
+    AND list_sort(idx1) = idx1 AND len(list_distinct(idx1)) = len(idx1)
+    AND coalesce(list_bool_and(list_transform(vals, lambda x: x IS NOT NULL AND isfinite(x))), true)
+)
+SELECT file, line_no, label, CAST((SELECT max(list_max(idx1)) FROM ok) AS INTEGER) AS size,
+       list_transform(idx1, lambda i: i - 1) AS indices, vals AS "values"
+FROM ok
+"""
