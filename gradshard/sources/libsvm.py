@@ -157,3 +157,21 @@ SELECT file, line_no, label, CAST((SELECT max(list_max(idx1)) FROM ok) AS INTEGE
        list_transform(idx1, lambda i: i - 1) AS indices, vals AS "values"
 FROM ok
 """
+
+_PARSED_CTES = LIBSVM_ROWS_SQL[: LIBSVM_ROWS_SQL.index("SELECT file, line_no, label, CAST(")].rstrip()
+
+# Reference SQL (DuckDB): the keyed training rows (ids by file and line, labels -1/1 as 0/1).
+LIBSVM_TRAINING_SQL = _PARSED_CTES + """, good AS (SELECT * FROM ok WHERE label IN (-1, 1))
+SELECT CAST(row_number() OVER (ORDER BY file, line_no) AS BIGINT) AS id,
+       CASE WHEN label = -1 THEN 0.0 ELSE 1.0 END AS label,
+       CAST((SELECT max(list_max(idx1)) FROM good) AS INTEGER) AS size,
+       list_transform(idx1, lambda i: i - 1) AS indices, vals AS "values"
+FROM good
+"""
+
+# Reference SQL (DuckDB): the streamed rows (no size), labels -1/1 as 0/1.
+LIBSVM_STREAM_ROWS_SQL = _PARSED_CTES + """
+SELECT file, line_no, CASE WHEN label = -1 THEN 0.0 ELSE 1.0 END AS label,
+       list_transform(idx1, lambda i: i - 1) AS indices, vals AS "values"
+FROM ok WHERE label IN (-1, 1)
+"""
