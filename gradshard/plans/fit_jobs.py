@@ -459,3 +459,47 @@ def objective_optimum(spark: SparkSession, root: str, reg_param: float = 0.01, m
         return spark.createDataFrame(rows, "dataset_id bigint, feature_idx int, weight double, objective double")
     finally:
         data.release()
+
+
+_EMBEDDING_ROWS_SQL = """
+SELECT 0 AS ds, vec_id AS id, CASE WHEN label < 5 THEN 1.0 ELSE 0.0 END AS y, k, CAST(embedding[k + 1] AS DOUBLE) AS x
+FROM embeddings, range(64) AS t(k)
+WHERE label IS NOT NULL AND embedding IS NOT NULL AND len(embedding) = 64
+  AND list_bool_and(list_transform(embedding, lambda v: v IS NOT NULL AND isfinite(v)))
+"""
+
+
+def _single(sql: str) -> str:
+    return f"SELECT feature_idx, weight FROM ({sql})"
+
+
+def embedding_logistic_sql() -> str:
+    """Reference SQL (DuckDB): five logistic sync rounds on the embedding vectors."""
+    from gradshard.plans.trainer import sync_descent_sql
+
+    return _single(sync_descent_sql(_EMBEDDING_ROWS_SQL, "logistic", "none", 0.0, rounds=5))
+
+
+def embedding_lasso_sql() -> str:
+    """Reference SQL (DuckDB): five lasso sync rounds (L1 0.003) on the embedding vectors."""
+    from gradshard.plans.trainer import sync_descent_sql
+
+    inner = sync_descent_sql(_EMBEDDING_ROWS_SQL, "squared", "l1", 0.003, rounds=5)
+    return f"SELECT feature_idx, weight, weight = 0.0 AS is_zero FROM ({inner})"
+
+
+def order_total_sql() -> str:
+    """Reference SQL (DuckDB): 50 lasso sync rounds (L1 0.001) on per-order totals."""
+    from gradshard.plans.trainer import sync_descent_sql
+
+    rows = """
+WITH o AS (
+  SELECT l_orderkey AS id, count(*) AS n, coalesce(sum(l_extendedprice), 0) AS price,
+         coalesce(sum(l_quantity), 0) AS qty, coalesce(avg(l_discount), 0) AS disc
+  FROM lineitem GROUP BY l_orderkey
+)
+SELECT 0 AS ds, id, CAST(price AS DOUBLE) / 1e6 AS y, k,
+       [1.0, n / 10.0, CAST(qty AS DOUBLE) / 250.0, CAST(disc AS DOUBLE)][k + 1] AS x
+FROM o, range(4) AS t(k)
+"""
+    return _single(sync_descent_sql(rows, "squared", "l1", 0.001, rounds=50))

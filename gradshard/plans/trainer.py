@@ -601,3 +601,39 @@ def fit(
 def with_settings(runs: list[RunSpec], **changes) -> list[RunSpec]:
     """Copies of ``runs`` with some settings changed."""
     return [replace(r, **changes) for r in runs]
+
+
+# Reference SQL (DuckDB) for synchronous full-batch descent from zero, rounds unrolled.
+def sync_descent_sql(rows_sql: str, loss: str, penalty: str, reg_param: float, rounds: int, step_size: float = 1.0) -> str:
+    """``rows_sql`` yields long-form rows (ds, id, y, k, x); returns (dataset_id, feature_idx, weight)."""
+    resid = {
+        "logistic": "1 / (1 + exp(-m)) - y",
+        "hinge": "CASE WHEN (2 * y - 1) * m < 1 THEN -(2 * y - 1) ELSE 0.0 END",
+        "squared": "m - y",
+    }[loss]
+    lam = float(reg_param)
+
+    def update(eta: float) -> str:
+        if penalty == "l2":
+            return f"(1 - {eta!r} * {lam!r}) * w - {eta!r} * g"
+        if penalty == "l1":
+            return f"sign(w - {eta!r} * g) * greatest(abs(w - {eta!r} * g) - {eta!r} * {lam!r}, 0)"
+        return f"w - {eta!r} * g"
+
+    ctes = [
+        f"r AS MATERIALIZED ({rows_sql})",
+        "n AS MATERIALIZED (SELECT ds, count(DISTINCT id) AS n FROM r GROUP BY ds)",
+        "w0 AS MATERIALIZED (SELECT DISTINCT ds, k, 0.0 AS w FROM r)",
+    ]
+    for i in range(1, rounds + 1):
+        eta = step_size / (i ** 0.5)
+        ctes.append(
+            f"m{i} AS MATERIALIZED (SELECT r.ds, r.id, any_value(r.y) AS yy, sum(r.x * w.w) AS m "
+            f"FROM r JOIN w{i - 1} w USING (ds, k) GROUP BY r.ds, r.id)"
+        )
+        ctes.append(
+            f"g{i} AS MATERIALIZED (SELECT r.ds, r.k, sum(({resid.replace('y', 'yy')}) * r.x) / any_value(n.n) AS g "
+            f"FROM r JOIN m{i} USING (ds, id) JOIN n USING (ds) GROUP BY r.ds, r.k)"
+        )
+        ctes.append(f"w{i} AS MATERIALIZED (SELECT ds, k, {update(eta)} AS w FROM w{i - 1} JOIN g{i} USING (ds, k))")
+    return "WITH " + ",\n".join(ctes) + f"\nSELECT ds AS dataset_id, CAST(k AS INTEGER) AS feature_idx, w + 0.0 AS weight FROM w{rounds}"

@@ -7,7 +7,7 @@ import os
 import duckdb
 
 
-def duck(root: str, sql: str, tables=("examples", "datasets", "models", "score_requests", "round_log", "fit_settings", "sparse_examples", "libsvm_lines")):
+def duck(root: str, sql: str, tables=("examples", "datasets", "models", "score_requests", "round_log", "fit_settings", "sparse_examples", "libsvm_lines", "embeddings", "lineitem")):
     con = duckdb.connect()
     con.execute("SET TimeZone = 'UTC'")
     for t in tables:
