@@ -54,7 +54,9 @@ def _cells(texts: pa.Array, size: int) -> tuple[np.ndarray, np.ndarray, np.ndarr
     anchors = sliding_min(parts, size - anchor + 1)
     text = np.repeat(np.arange(len(texts)), np.diff(bounds))[:n]
     whole = np.arange(n) + size <= bounds[text + 1]
-    begins = np.flatnonzero(np.r_[True, (anchors[1:] != anchors[:-1]) | (text[1:] != text[:-1]) | (whole[1:] != whole[:-1])])
+    # the leftmost anchor also changes where the last one drops out and an equal one follows, as in periodic texts
+    dropped = parts[: n - 1] == anchors[:-1]
+    begins = np.flatnonzero(np.r_[True, dropped | (anchors[1:] != anchors[:-1]) | (text[1:] != text[:-1]) | (whole[1:] != whole[:-1])])
     ends = np.r_[begins[1:], n]
     begins, ends = begins[whole[begins]], ends[whole[begins]]
     cell = mix(hashed(begins, ends + size - 1) + (ends - begins).astype(np.uint64))
