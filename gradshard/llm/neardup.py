@@ -7,7 +7,7 @@ sketches differ estimates high similarities precisely, so most chance pairs end
 there; the others are confirmed on the full shingle sets.
 
 Groups of copies may hold a third of the corpus.  Equal sets are one node, each
-bucket compares its members with one of them, and only members that this left
+bucket compares its members with a few of them, and only members that this left
 in different groups are compared with each other.
 """
 
@@ -17,7 +17,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gradshard.llm.bytewords import mix, randoms, windows, words
@@ -82,10 +82,13 @@ def _differing_bits(threshold: float) -> float:
     return bits * (1 - (1 - 2 / bits) ** (2 * SAMPLES * (1 - threshold))) / 2
 
 
-def _likely(a: Column, b: Column, threshold: float) -> Column:
-    differing = sum(F.bit_count(a["odd"][i].bitwiseXOR(b["odd"][i])) for i in range(SKETCH_LONGS))
-    smaller = F.least(a["n"], b["n"]) >= F.greatest(a["n"], b["n"]) * (threshold - 1e-9)
-    return smaller & (differing <= _differing_bits(threshold - MARGIN))
+def _likely(pairs: DataFrame, sketches: DataFrame, threshold: float) -> DataFrame:
+    """The pairs (a, b) whose sizes and odd sketches allow the similarity."""
+    sides = [sketches.select(F.col("id").alias(c), F.struct("n", "odd").alias(f"of_{c}")) for c in ("a", "b")]
+    both = pairs.join(sides[0], "a").join(sides[1], "b")
+    differing = sum(F.bit_count(F.col("of_a.odd")[i].bitwiseXOR(F.col("of_b.odd")[i])) for i in range(SKETCH_LONGS))
+    similar = F.least("of_a.n", "of_b.n") >= F.greatest("of_a.n", "of_b.n") * (threshold - 1e-9)
+    return both.where(similar & (differing <= _differing_bits(threshold - MARGIN))).select("a", "b")
 
 
 def _confirm(pairs: DataFrame, documents: DataFrame, percent: int) -> DataFrame:
@@ -131,22 +134,31 @@ def group_near_duplicates(documents: DataFrame, percent: int = 85) -> DataFrame:
     sets = signed.where("n_shingles > 0 AND doc_id IS NOT NULL").groupBy("digest").agg(
         F.min_by(F.struct("doc_id", "n_shingles", "odd", "bands"), "doc_id").alias("s")
     )
-    rows = sets.select(F.struct(F.col("s.doc_id").alias("id"), F.col("s.n_shingles").alias("n"), F.col("s.odd").alias("odd")).alias("own"), F.explode("s.bands").alias("bucket"))
-    pivots = rows.groupBy("bucket").agg(F.min_by("own", "own.id").alias("pivot"), F.count("*").alias("size")).where("size > 1").drop("size").checkpoint()
+    sketches = sets.select(F.col("s.doc_id").alias("id"), F.col("s.n_shingles").alias("n"), F.col("s.odd").alias("odd"))
+    rows = sets.select(F.col("s.doc_id").alias("id"), F.explode("s.bands").alias("bucket"))
+    pivots = rows.groupBy("bucket").agg(F.min("id").alias("pivot"), F.count("*").alias("size")).where("size > 1").drop("size")
     members = rows.join(pivots, "bucket").checkpoint()
-    near = members.where(_likely(F.col("own"), F.col("pivot"), threshold)).where("own.id <> pivot.id")
-    links = _confirm(near.select(F.col("pivot.id").alias("a"), F.col("own.id").alias("b")).distinct().checkpoint(), documents, percent).checkpoint()
-    groups = connected_components(links)
-
-    # members of a bucket that are not in the group of its pivot are compared with those of other groups
-    named = members.join(groups.select(F.col("id").alias("own_id"), F.col("component").alias("own_group")), F.col("own.id") == F.col("own_id"), "left")
-    named = named.join(groups.select(F.col("id").alias("pivot_id"), F.col("component").alias("pivot_group")), F.col("pivot.id") == F.col("pivot_id"), "left")
-    named = named.select("bucket", "own", F.coalesce("own_group", "own.id").alias("own_group"), F.coalesce("pivot_group", "pivot.id").alias("pivot_group"), F.col("pivot.id").alias("pivot_id"))
-    apart = named.where("own_group <> pivot_group").select("bucket", F.col("own").alias("other"), F.col("own_group").alias("other_group"))
-    across = named.where("own.id <> pivot_id").join(apart, "bucket").where("own_group <> other_group").where(_likely(F.col("own"), F.col("other"), threshold))
-    pairs = across.select(F.least("own.id", "other.id").alias("a"), F.greatest("own.id", "other.id").alias("b")).distinct().checkpoint()
-    if not pairs.isEmpty():
-        groups = connected_components(links.unionByName(_confirm(pairs, documents, percent)))
+
+    def links_of(pairs: DataFrame) -> DataFrame:
+        ordered = pairs.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).where("a <> b").distinct()
+        return _confirm(_likely(ordered, sketches, threshold).checkpoint(), documents, percent).checkpoint()
+
+    links = links_of(members.select(F.col("pivot").alias("a"), F.col("id").alias("b")))
+    # members that are not in one group yet are compared with a second and a third one of their bucket, then with each other
+    for last in (False, False, True):
+        groups = connected_components(links)
+        named = members.select("bucket", "id").join(groups, "id", "left").select("bucket", "id", F.coalesce("component", "id").alias("own"))
+        split = named.groupBy("bucket").agg(F.min("own").alias("low"), F.max("own").alias("high"), F.max(F.struct("own", "id"))["id"].alias("pivot")).where("low < high")
+        apart = named.join(split, "bucket")
+        if last:
+            others = apart.where("own <> low").select("bucket", F.col("id").alias("b"), F.col("own").alias("other"))
+            pairs = apart.select("bucket", F.col("id").alias("a"), "own").join(others, "bucket").where("own <> other").select("a", "b")
+        else:
+            pairs = apart.where("own <> high").select(F.col("pivot").alias("a"), F.col("id").alias("b"))
+        new = links_of(pairs)
+        if not new.isEmpty():
+            links = links.unionByName(new)
+            groups = connected_components(links) if last else groups
 
     grouped = sets.select("digest", F.col("s.doc_id").alias("id")).join(groups, "id", "left").select("digest", F.coalesce("component", "id").alias("component"))
     found = signed.select("doc_id", "n_shingles", "digest").join(grouped, "digest", "left")
