@@ -2,7 +2,7 @@
 
 A first pass counts in a count-min sketch how many documents hold each window of
 words.  To keep the sketch small, a window is counted under the least hash of
-its five-word parts, which neighbouring windows share; equal windows have equal
+its seven-word parts, which neighbouring windows share; equal windows have equal
 parts, so the count is never too low.  The second pass groups exactly only the
 windows estimated as repeated.
 """
@@ -13,15 +13,14 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from gradshard.llm.bytewords import Words, windows, words
 from gradshard.llm.sketch import maybe_repeated, repeated_keys, sliding_min
-from gradshard.session import checkpoint_dir
 from gradshard.sources.tables import read_table
 
-PART_WORDS = 5
+PART_WORDS = 7
 
 
 def _windows(found: Words, size: int) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
@@ -44,7 +43,6 @@ def remove_repeated_passages(documents: DataFrame, size: int = 13) -> DataFrame:
     that repeat a doc_id do not count against each other; a null doc_id takes no
     part and keeps its words.
     """
-    checkpoint_dir(documents.sparkSession)
     documents = documents.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
 
     def keys(batch: pa.RecordBatch) -> np.ndarray:
@@ -68,8 +66,9 @@ def remove_repeated_passages(documents: DataFrame, size: int = 13) -> DataFrame:
                 yield pa.RecordBatch.from_arrays([pa.array(hashes[new]), pa.array(ids[new])], names=["hash", "doc_id"])
 
     found = documents.where("doc_id IS NOT NULL").mapInArrow(candidates, "hash long, doc_id long")
-    firsts = found.groupBy("hash").agg(F.min("doc_id").alias("first"), F.max("doc_id").alias("last")).where("first < last").select("hash", "first").checkpoint()
-    later = found.join(firsts, "hash").where("doc_id > first").groupBy("doc_id").agg(F.collect_set("hash").alias("repeated"))
+    # sorted by document, so a frequent window streams through its task and is never held
+    first = F.first("doc_id").over(Window.partitionBy("hash").orderBy("doc_id"))
+    later = found.withColumn("first", first).where("doc_id > first").groupBy("doc_id").agg(F.collect_list("hash").alias("repeated"))
 
     def remove(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
