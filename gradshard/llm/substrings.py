@@ -10,11 +10,12 @@ where an anchor occurs in different cells are single strings compared.
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from gradshard.llm.bytewords import mix, randoms, utf8
@@ -63,6 +64,18 @@ def _cells(texts: pa.Array, size: int) -> tuple[np.ndarray, np.ndarray, np.ndarr
     return text[begins], begins - bounds[text[begins]], ends - begins, anchors[begins], cell
 
 
+def _place(rows: np.ndarray, starts: np.ndarray) -> np.ndarray:
+    """A hash of a place in the corpus."""
+    return mix(rows.view(np.uint64) + starts.astype(np.uint64) * randoms(1, 9)[0])
+
+
+def _written(df: DataFrame) -> DataFrame:
+    """The rows, written to a new folder beside the checkpoints: Parquet takes a third of a checkpoint's space."""
+    path = f"{checkpoint_dir(df.sparkSession)}/{uuid.uuid4()}"
+    df.write.parquet(path)
+    return df.sparkSession.read.parquet(path)
+
+
 def remove_repeated_strings(documents: DataFrame, size: int = 400) -> DataFrame:
     """Remove the bytes covered by a string of `size` bytes that also starts elsewhere, in any document.
 
@@ -72,7 +85,6 @@ def remove_repeated_strings(documents: DataFrame, size: int = 400) -> DataFrame:
     on the input, never across documents; overlapping ones count.  A null text
     is empty.  Rows that repeat an id or a whole document count as documents.
     """
-    checkpoint_dir(documents.sparkSession)
     documents = documents.select(F.col("doc_id").cast("long").alias("doc_id"), "text", F.xxhash64("doc_id", "text").alias("row"))
     bitmap = repeated_keys(documents.select("text"), lambda batch: _cells(batch["text"], size)[3])
 
@@ -85,35 +97,34 @@ def remove_repeated_strings(documents: DataFrame, size: int = 400) -> DataFrame:
                 columns = [part["row"].to_numpy()[text[maybe]], begin[maybe].astype(np.int32), strings[maybe].astype(np.int32), anchor[maybe].view(np.int64), cell[maybe].view(np.int64)]
                 yield pa.RecordBatch.from_arrays([pa.array(c) for c in columns], names=["row", "start", "strings", "anchor", "cell"])
 
-    cells = documents.select("row", "text").mapInArrow(find, "row long, start int, strings int, anchor long, cell long").checkpoint()
-    distinct = cells.groupBy("anchor", "cell").agg(F.count("*").alias("n"), F.min(F.struct("row", "start", "strings")).alias("one")).checkpoint()
+    cells = documents.select("row", "text").mapInArrow(find, "row long, start int, strings int, anchor long, cell long")
+    distinct = cells.groupBy("anchor", "cell").agg(F.count("*").alias("n"), F.min(F.struct("row", "start")).alias("one"))
+    distinct = _written(distinct)
     whole = cells.join(distinct.where("n > 1").select("cell"), "cell").select("row", "start", (F.col("start") + F.col("strings") + (size - 1)).alias("end"))
 
     # anchors in several cells: their strings are compared one by one, from one place for each cell
     mixed = distinct.groupBy("anchor").agg(F.count("*").alias("cells")).where("cells > 1").select("anchor")
-    places = distinct.join(mixed, "anchor").select("one.*").groupBy("row").agg(F.collect_list(F.struct("start", "strings")).alias("places"))
+    places = distinct.join(mixed, "anchor").select("one.*")
+    chosen = repeated_keys(places, lambda batch: np.repeat(_place(batch["row"].to_numpy(), batch["start"].to_numpy()), 2))
 
     def spell(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for start in range(0, len(batch), 300):
                 part = batch.slice(start, 300)
+                text, begins, strings, _, _ = _cells(part["text"], size)
+                rows = part["row"].to_numpy()
+                own = maybe_repeated(chosen.value, _place(rows[text], begins))
+                text, begins, strings = text[own], begins[own], strings[own]
                 data, bounds = utf8(part["text"])
-                hashed, at, rows = _Hasher(data), [np.zeros(0, np.int64)], [np.zeros(0, np.int64)]
-                for i, places in enumerate(part["places"]):
-                    own = places.values
-                    begins, strings = own.field("start").to_numpy(), own.field("strings").to_numpy()
-                    offsets = np.repeat(begins - np.cumsum(strings) + strings, strings) + np.arange(strings.sum())
-                    at.append(offsets)
-                    rows.append(np.full(len(offsets), i))
-                starts, rows = np.concatenate(at), np.concatenate(rows)
-                absolute = starts + bounds[rows]
-                columns = [hashed(absolute, absolute + size).view(np.int64), part["row"].to_numpy()[rows], starts.astype(np.int32)]
+                starts = np.repeat(begins - np.cumsum(strings) + strings, strings) + np.arange(strings.sum())
+                text = np.repeat(text, strings)
+                absolute = starts + bounds[text]
+                columns = [_Hasher(data)(absolute, absolute + size).view(np.int64), rows[text], starts.astype(np.int32)]
                 yield pa.RecordBatch.from_arrays([pa.array(c) for c in columns], names=["hash", "row", "start"])
 
-    texts = documents.select("row", "text").join(places, "row").dropDuplicates(["row"])
-    strings = texts.select("row", "text", "places").mapInArrow(spell, "hash long, row long, start int").checkpoint()
-    twice = strings.groupBy("hash").agg(F.count("*").alias("n")).where("n > 1").select("hash")
-    single = strings.join(twice, "hash").select("row", "start", (F.col("start") + size).alias("end"))
+    strings = documents.select("row", "text").mapInArrow(spell, "hash long, row long, start int")
+    often = F.count("*").over(Window.partitionBy("hash"))
+    single = strings.withColumn("n", often).where("n > 1").select("row", "start", (F.col("start") + size).alias("end"))
     spans = whole.unionByName(single).groupBy("row").agg(F.collect_list(F.struct("start", "end")).alias("spans"))
     schema = "doc_id long, n_bytes long, n_removed long, n_spans long, kept binary"
     return documents.join(spans, "row", "left").select("doc_id", "text", "spans").mapInArrow(_cut, schema)
