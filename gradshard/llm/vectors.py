@@ -102,21 +102,22 @@ def _deal(vectors: DataFrame) -> DataFrame:
     total = vectors.count()
     drawn = min(MOST_CENTRES, total // (BLOCK // 2) + 1)
     sample = vectors.select("label", "vec").orderBy(F.xxhash64("vec_id")).limit(drawn * 8).collect()
-    by_label: dict[int, list[list[float]]] = {}
+    by_kind: dict[tuple[int, int], list[list[float]]] = {}
     for row in sample[: drawn * 8 : 8] + sample:
-        own = by_label.setdefault(row["label"], [])
+        own = by_kind.setdefault((row["label"], len(row["vec"])), [])
         if len(own) < max(1, drawn // 8 + 1):
             own.append(row["vec"])
-    centres = vectors.sparkSession.sparkContext.broadcast({k: (lambda c: c / np.linalg.norm(c, axis=1, keepdims=True))(np.array(v, float)) for k, v in by_label.items()})
+    centres = vectors.sparkSession.sparkContext.broadcast({k: (lambda c: c / np.linalg.norm(c, axis=1, keepdims=True))(np.array(v, float)) for k, v in by_kind.items()})
 
     def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             if len(batch):
-                x, labels, shards = _unit(batch["vec"]), batch["label"].to_numpy(), [[0]] * len(batch)
-                for label in np.unique(labels):
-                    own = np.flatnonzero(labels == label)
-                    if label in centres.value:
-                        near = np.argsort(-(x[own] @ centres.value[label].T), axis=1, kind="stable")[:, :OVERLAP]
+                labels, lengths, shards = batch["label"].to_numpy(), np.array([len(v) for v in batch["vec"]]), [[0]] * len(batch)
+                for label, length in set(zip(labels.tolist(), lengths.tolist())):
+                    own = np.flatnonzero((labels == label) & (lengths == length))
+                    if (label, length) in centres.value:
+                        x = _unit(batch["vec"].take(pa.array(own)))
+                        near = np.argsort(-(x @ centres.value[label, length].T), axis=1, kind="stable")[:, :OVERLAP]
                         for i, s in zip(own.tolist(), near.tolist()):
                             shards[i] = sorted(s)
                 yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(shards, pa.list_(pa.int32()))], names=[*batch.schema.names, "shards"])
