@@ -38,3 +38,12 @@ def round_salt(base: Column | str, round_no: int, step: int | None = None) -> Co
     if step is not None:
         parts.append(F.lit(f":{step}"))
     return F.concat(*parts)
+
+
+def content_hash(columns: list[str], array: str) -> Column:
+    """Hash of a row's columns that tells nulls apart by their place, also inside the column ``array``.
+
+    The plain hash skips nulls, so (null, 1) and (1, null) would look equal.
+    """
+    flags = [F.col(c).isNull() for c in columns]
+    return F.xxhash64(*columns, *flags, F.transform(array, lambda v: v.isNull()))

@@ -20,6 +20,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from gradshard.functions.hashing import content_hash
+
 REASONS = ("conflict", "unknown_dataset", "bad_label", "bad_features")
 
 CATALOG_BROADCAST_ROWS = 1_000_000
@@ -61,7 +63,7 @@ def latest_examples(examples: DataFrame) -> DataFrame:
     """One row per ``example_id``: the latest delivery, a conflict flag and raw row count."""
     content = ["dataset_id", "source", "label", "features", "event_time"]
     copies = examples.groupBy("example_id", "ingested_at", *content).agg(F.count(F.lit(1)).alias("_copies"))
-    h = F.xxhash64(*[F.col(c) for c in content])
+    h = content_hash(content, "features")
     ts = F.unix_micros("ingested_at")
     staged = copies.select(
         "example_id",

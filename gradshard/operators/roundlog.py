@@ -20,11 +20,10 @@ VALUES = ["trainer", "loss", "penalty"]
 def latest_rounds(log: DataFrame) -> DataFrame:
     """One row per (run_key, round): the latest logged values.
 
-    Ties on ``logged_at`` are exact repeats or re-logs of equal content; the
-    larger content hash wins so the choice never depends on row order.
+    Of rows with an equal ``logged_at`` the first to arrive counts, then the
+    one with the smaller ``log_id``, so the choice never depends on row order.
     """
-    h = F.xxhash64("trainer", "loss", "penalty")
-    order = F.struct(F.col("logged_at"), h.alias("h"))
+    order = F.struct(F.col("logged_at"), (-F.unix_micros("arrived_at")).alias("a"), (-F.col("log_id")).alias("i"))
     per = log.groupBy("run_key", "round").agg(
         F.max(order).alias("_o"), *[F.max_by(v, order).alias(v) for v in VALUES]
     )

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import hashlib
+
 import numpy as np
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -391,7 +393,8 @@ def train_resume_after_stop(spark: SparkSession, root: str, rounds: int = 30, st
     data = load_clean(spark, root)
     try:
         runs = runs_by_task(data, penalty="none", step_size=1.0, rounds=rounds)
-        tag = fingerprint(data.clean).replace(":", "-")
+        settings = hashlib.sha256(repr(runs).encode()).hexdigest()[:16]
+        tag = fingerprint(data.clean).replace(":", "-") + "-" + settings
         store = job_store(spark, f"train_resume_after_stop/input-{tag}-T{rounds}")
         trainer = Trainer(data.clean, runs, "sync", state=RoundState(spark, store), stop_after=stop_after)
         result = trainer.fit()

@@ -193,9 +193,9 @@ class Trainer:
         self.losses: list[Loss] = []
         for r in runs:
             lo = loss_override or get_loss(r.loss)
-            if lo.name not in [x.name for x in self.losses]:
+            if lo not in self.losses:
                 self.losses.append(lo)
-        self.loss_code = {r.key: [x.name for x in self.losses].index((loss_override or get_loss(r.loss)).name) for r in runs}
+        self.loss_code = {r.key: self.losses.index(loss_override or get_loss(r.loss)) for r in runs}
         self.d_max = max(r.d for r in runs)
         width = sum(r.d * (r.num_shards if trainer == "local" else 1) for r in runs) * 8
         if width > WEIGHTS_BROADCAST_BYTES:
@@ -414,8 +414,12 @@ class Trainer:
 
     # -- tiny batches --------------------------------------------------------
 
+    def _rules(self) -> list[Updater]:
+        """The distinct update rules of the runs; two rules may share a name."""
+        return list(dict.fromkeys(get_updater(s.penalty) for s in self.runs.values()))
+
     def _tiny_settings_frame(self, active: list[int], i: int, w: dict) -> DataFrame:
-        names = ["none", "l2", "l1"]
+        rules = self._rules()
         data = []
         for k in active:
             s = self.runs[k]
@@ -429,7 +433,7 @@ class Trainer:
                     int(s.local_steps),
                     float(i * s.rounds),
                     s.clock == "steps",
-                    names.index(upd.name) if upd.name in names else -1,
+                    rules.index(upd),
                     int(i),
                 )
             )
@@ -440,14 +444,11 @@ class Trainer:
         return F.broadcast(values_frame(self.spark, cols, data))
 
     def _update_expr(self, v: Column, g: Column, eta: Column, lam: Column) -> Column:
-        updaters = {get_updater(s.penalty).name: get_updater(s.penalty) for s in self.runs.values()}
-        names = ["none", "l2", "l1"]
-        if len(updaters) == 1:
-            only = next(iter(updaters.values()))
-            return only.column(v, g, eta, lam)
+        rules = self._rules()
+        if len(rules) == 1:
+            return rules[0].column(v, g, eta, lam)
         expr = None
-        for name, upd in updaters.items():
-            code = names.index(name) if name in names else -1
+        for code, upd in enumerate(rules):
             piece = upd.column(v, g, eta, lam)
             expr = F.when(F.col("_upd") == code, piece) if expr is None else expr.when(F.col("_upd") == code, piece)
         return expr

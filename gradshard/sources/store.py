@@ -3,9 +3,7 @@
 A table is a folder of versions ``v=000001``, ``v=000002``, ...; a version
 counts once Spark's commit marker ``_SUCCESS`` is in it, and readers take
 the highest committed one.  A write never touches existing files: it goes to a
-fresh version folder.  Every version records a content fingerprint (row count
-and an order-independent sum of row hashes), and writing content equal to the
-latest version is a no-op, so re-running a job leaves its tables unchanged.
+fresh version folder, so re-running a job leaves a table with the same rows.
 Old versions stay for readers that still use them; removing them is the
 owner's choice.
 """
@@ -15,12 +13,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-FINGERPRINT_FILE = "_FINGERPRINT"
-
 
 def fingerprint(df: DataFrame) -> str:
-    """Order-independent content hash of a DataFrame: ``rows:sum(xxhash64(row))``."""
-    cols = [F.col(c) for c in df.columns]
+    """Order-independent content hash of a DataFrame: ``rows:sum(xxhash64(row))``.
+
+    Nulls count by their place, as a hash of the values alone skips them.
+    """
+    cols = [part for c in df.columns for part in (F.col(c), F.col(c).isNull())]
     row = df.select(
         F.count(F.lit(1)).alias("n"),
         F.coalesce(F.sum(F.xxhash64(*cols).cast("decimal(20,0)")), F.lit(0)).cast("string").alias("h"),
@@ -70,35 +69,9 @@ class TableStore:
         path = self.latest(name)
         return self.spark.read.parquet(path) if path else None
 
-    def _read_fingerprint(self, version_path: str) -> str | None:
-        p, fs = self._fs(version_path + "/" + FINGERPRINT_FILE)
-        if not fs.exists(p):
-            return None
-        stream = fs.open(p)
-        try:
-            reader = self.spark.sparkContext._jvm.java.io.BufferedReader(
-                self.spark.sparkContext._jvm.java.io.InputStreamReader(stream)
-            )
-            return reader.readLine()
-        finally:
-            stream.close()
-
-    def _write_fingerprint(self, version_path: str, fp: str) -> None:
-        p, fs = self._fs(version_path + "/" + FINGERPRINT_FILE)
-        out = fs.create(p, False)
-        try:
-            out.write(bytearray(fp.encode("utf-8")))
-        finally:
-            out.close()
-
     def write(self, name: str, df: DataFrame) -> str:
-        """Write ``df`` as the next version of ``name`` unless it equals the latest; return the path."""
-        fp = fingerprint(df)
-        latest = self.latest(name)
-        if latest is not None and self._read_fingerprint(latest) == fp:
-            return latest
+        """Write ``df`` as the next version of ``name`` and return the path of that version."""
         taken = [num for num, _, _ in self._version_dirs(name)]
         target = f"{self.path(name)}/v={(max(taken) + 1 if taken else 1):06d}"
         df.write.mode("errorifexists").parquet(target)
-        self._write_fingerprint(target, fp)
-        return self.latest(name) or target
+        return target

@@ -12,6 +12,7 @@ from gradshard.operators.sparse import train_sparse, valid_sparse_rows
 from gradshard.plans.trainer import RunSpec, Trainer
 from gradshard.sources import libsvm as L
 from gradshard.sources.store import TableStore
+from gradshard.streaming.sinks import EpochTable
 
 
 def test_sparse_sync_equals_dense(spark):
@@ -92,14 +93,44 @@ def test_libsvm_folder_line_numbers(spark):
                    ("train/p1.svm", 4, "-1 2:2")]
 
 
-def test_store_rewrite_of_same_content_is_a_no_op(spark):
+def test_store_keeps_every_change(spark):
     store = TableStore(spark, tempfile.mkdtemp(prefix="run-store-", dir="/tmp"))
     df = spark.createDataFrame([(1, "a"), (2, "b")], "k int, v string")
     p1 = store.write("t", df)
     p2 = store.write("t", df.orderBy(F.desc("k")))
-    assert p1 == p2
+    assert store.latest("t").endswith(p2) and p2 != p1 and sorted(store.read("t").collect()) == [(1, "a"), (2, "b")]
     p3 = store.write("t", df.where("k = 1"))
-    assert p3 != p1 and store.read("t").count() == 1
+    assert p3 not in (p1, p2) and store.read("t").count() == 1
+    losses = "loss double, penalty double"
+    store.write("u", spark.createDataFrame([(0.5, None)], losses))
+    store.write("u", spark.createDataFrame([(None, 0.5)], losses))
+    assert store.read("u").collect() == [(None, 0.5)]
+    store.write("u", store.read("u").toDF("a", "b"))
+    assert store.read("u").columns == ["a", "b"]
+    store.write("u", spark.createDataFrame([], "c int"))
+    assert store.read("u").columns == ["c"]
+
+
+def test_replayed_epoch_is_read_once(spark):
+    """A batch whose first attempt stopped before its commit is neither lost nor repeated."""
+    folder = tempfile.mkdtemp(prefix="run-sink-", dir="/tmp")
+    sink, df = EpochTable(spark, folder), spark.range(3)
+    df.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "false").parquet(f"{folder}/epoch={0:012d}/attempt=stopped")
+    assert sink.read() is None
+    for _ in range(2):
+        sink.append(df, 0)
+    sink.append(spark.range(3, 5), 1)
+    assert sorted(r.id for r in sink.read().collect()) == [0, 1, 2, 3, 4]
+
+
+def test_log_ties_keep_the_first_arrival(spark):
+    import datetime as dt
+
+    t = lambda h: dt.datetime(2026, 1, 1, h)
+    rows = [(1, "r", "sync", 1, 0.2, 0.0, t(1), t(2)), (2, "r", "sync", 1, 0.1, 0.0, t(1), t(3))]
+    whole = RL.merge_round_logs(None, _log(spark, rows)).first()
+    parts = RL.merge_round_logs(RL.merge_round_logs(None, _log(spark, rows[:1])), _log(spark, rows[1:])).first()
+    assert whole["loss"] == parts["loss"] == 0.2
 
 
 def _log(spark, rows):

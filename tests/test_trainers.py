@@ -151,3 +151,27 @@ def test_margins_of_a_thousand_stay_finite(spark):
     res = tr.fit(score_final=False)
     assert np.isfinite(res.history[0][2])
     assert abs(res.history[0][2] - 1000.0 / 3) < 1e-9
+
+
+def test_custom_losses_and_rules_of_one_name_stay_apart(spark):
+    """Runs with different rules or losses that share a name get the weights they get alone."""
+    from dataclasses import replace as changed
+
+    from gradshard.functions.losses import BUILTIN_LOSSES
+    from gradshard.functions.updaters import BUILTIN_UPDATERS
+    from gradshard.plans.trainer import RunSpec, Trainer
+
+    rows = spark.createDataFrame(
+        [(i, 1, float(i % 3 == 0), [1.0, i / 40 - 0.5]) for i in range(40)], "id long, dataset_id long, label double, features array<double>"
+    )
+    base = dict(dataset_id=1, n_features=2, rounds=2, num_shards=2, local_steps=1, batch_size=5, reg_param=0.5)
+    rules = [changed(BUILTIN_UPDATERS[k], name="mine") for k in ("none", "l2")]
+    losses = [changed(BUILTIN_LOSSES[k], name="mine") for k in ("logistic", "squared")]
+    for runs in (
+        [RunSpec(key=i, loss="logistic", penalty=r, **base) for i, r in enumerate(rules)],
+        [RunSpec(key=i, loss=x, penalty="none", **base) for i, x in enumerate(losses)],
+    ):
+        together = Trainer(rows, runs, "tiny_batch").fit().weights
+        assert abs(together[0] - together[1]).max() > 1e-6
+        for run in runs:
+            assert abs(Trainer(rows, [run], "tiny_batch").fit().weights[run.key] - together[run.key]).max() < 1e-12
