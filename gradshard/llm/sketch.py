@@ -9,11 +9,18 @@ import pyarrow as pa
 from pyspark import Broadcast
 from pyspark.sql import DataFrame
 
+from gradshard.llm.bytewords import mix
+
 #: Counters of the sketch.  It is broadcast with one bit for each: 32 MB, whatever the input's size.
 COUNTERS = 1 << 28
 _SLICE = 1 << 20
 
 
+def _slots(keys: np.ndarray) -> np.ndarray:
+    """The counter of every key; mixed once more, as keys that are least hashes crowd at the low end."""
+    return mix(keys) >> np.uint64(36)
+
+
 def repeated_keys(texts: DataFrame, keys: Callable[[pa.RecordBatch], np.ndarray]) -> Broadcast[np.ndarray]:
     """Broadcast a bitmap with a 1 for every counter that reached two.
 
@@ -26,7 +33,7 @@ def repeated_keys(texts: DataFrame, keys: Callable[[pa.RecordBatch], np.ndarray]
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for start in range(0, len(batch), 500):
-                slots = np.sort(keys(batch.slice(start, 500)) >> np.uint64(36))
+                slots = np.sort(_slots(keys(batch.slice(start, 500))))
                 cuts = np.searchsorted(slots, np.arange(0, COUNTERS + 1, _SLICE).astype(np.uint64))
                 own = [(slots[a:b] & np.uint64(_SLICE - 1)).astype(np.uint32).tobytes() for a, b in zip(cuts[:-1], cuts[1:])]
                 yield pa.RecordBatch.from_arrays([pa.array(range(len(own)), pa.int32()), pa.array(own, pa.binary())], names=["part", "slots"])
@@ -52,7 +59,7 @@ def repeated_keys(texts: DataFrame, keys: Callable[[pa.RecordBatch], np.ndarray]
 
 def maybe_repeated(bitmap: np.ndarray, keys: np.ndarray) -> np.ndarray:
     """Whether each key may have been seen twice."""
-    slots = keys >> np.uint64(36)
+    slots = _slots(keys)
     return (bitmap[slots >> np.uint64(3)] >> (slots & np.uint64(7)).astype(np.uint8) & 1).astype(bool)
 
 
