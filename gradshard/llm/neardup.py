@@ -145,20 +145,23 @@ def group_near_duplicates(documents: DataFrame, percent: int = 85) -> DataFrame:
 
     links = links_of(members.select(F.col("pivot").alias("a"), F.col("id").alias("b")))
     # members that are not in one group yet are compared with a second and a third one of their bucket, then with each other
-    for last in (False, False, True):
-        groups = connected_components(links)
+    groups, pivoting = connected_components(links), 2
+    while pivoting >= 0:
         named = members.select("bucket", "id").join(groups, "id", "left").select("bucket", "id", F.coalesce("component", "id").alias("own"))
         split = named.groupBy("bucket").agg(F.min("own").alias("low"), F.max("own").alias("high"), F.max(F.struct("own", "id"))["id"].alias("pivot")).where("low < high")
         apart = named.join(split, "bucket")
-        if last:
+        if pivoting:
+            pairs = apart.where("own <> high").select(F.col("pivot").alias("a"), F.col("id").alias("b"))
+        else:
             others = apart.where("own <> low").select("bucket", F.col("id").alias("b"), F.col("own").alias("other"))
             pairs = apart.select("bucket", F.col("id").alias("a"), "own").join(others, "bucket").where("own <> other").select("a", "b")
-        else:
-            pairs = apart.where("own <> high").select(F.col("pivot").alias("a"), F.col("id").alias("b"))
         new = links_of(pairs)
-        if not new.isEmpty():
-            links = links.unionByName(new)
-            groups = connected_components(links) if last else groups
+        if new.isEmpty():
+            # the same groups would give the same pivots again
+            pivoting = min(pivoting, 1)
+        else:
+            groups = connected_components(groups.select(F.col("id").alias("a"), F.col("component").alias("b")).unionByName(new))
+        pivoting -= 1
 
     grouped = sets.select("digest", F.col("s.doc_id").alias("id")).join(groups, "id", "left").select("digest", F.coalesce("component", "id").alias("component"))
     found = signed.select("doc_id", "n_shingles", "digest").join(grouped, "digest", "left")
