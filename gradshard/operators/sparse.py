@@ -5,7 +5,9 @@ with zero-based indices.  Training keeps three distributed tables:
 
 * ``rows``    (dataset_id, id, label) - one per example;
 * ``entries`` (dataset_id, id, idx, val) - the exploded non-zeros;
-* ``weights`` (dataset_id, [shard,] idx, w) - the non-zero model entries.
+* ``weights`` (run, dataset_id, [shard,] idx, w) - the non-zero model entries.
+
+Runs that differ only in what they minimise share these rows and one loop of rounds.
 
 Both row tables are hash-partitioned by (dataset_id, id) once and cached, so
 the per-round margin aggregate and the joins back to rows need no exchange.
@@ -19,6 +21,7 @@ table with the gradient table, checkpointed every round.
 from __future__ import annotations
 
 from dataclasses import dataclass, field
+from typing import NamedTuple
 
 from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame
@@ -113,11 +116,32 @@ def _terms(loss: str | None, task: Column, m: Column, y: Column) -> tuple[Column
     return get_loss(loss).columns(m, y)
 
 
-def _penalty_sum(w: DataFrame, keys: list[str], penalty: str, lam: float) -> dict:
-    if penalty == "none" or lam == 0.0:
+class Objective(NamedTuple):
+    """What a run minimises; `loss=None` is logistic for binary and squared for regression datasets."""
+
+    loss: str | None = None
+    penalty: str = "none"
+    reg_param: float = 0.0
+
+
+def _by_run(values: list[Column]) -> Column:
+    """The value of the row's run."""
+    if len(values) == 1:
+        return values[0]
+    return F.coalesce(*[F.when(F.col("run") == i, v) for i, v in enumerate(values)])
+
+
+def _run_terms(objectives: list[Objective]) -> tuple[Column, Column]:
+    terms = [_terms(o.loss, F.col("_task"), F.col("_m"), F.col("label")) for o in objectives]
+    return _by_run([lo for lo, _ in terms]), _by_run([r for _, r in terms])
+
+
+def _penalty_sums(w: DataFrame, keys: list[str], objectives: list[Objective]) -> dict:
+    if all(o.penalty == "none" or o.reg_param == 0.0 for o in objectives):
         return {}
-    term = F.col("w") * F.col("w") / 2 if penalty == "l2" else F.abs("w")
-    return {tuple(r[k] for k in keys): lam * r["s"] for r in w.groupBy(*keys).agg(F.sum(term).alias("s")).collect()}
+    size = {"none": F.lit(0.0), "l1": F.abs("w"), "l2": F.col("w") * F.col("w") / 2}
+    term = _by_run([F.lit(float(o.reg_param)) * size[o.penalty] for o in objectives])
+    return {tuple(r[k] for k in keys): r["s"] for r in w.groupBy(*keys).agg(F.sum(term).alias("s")).collect()}
 
 
 def _stepped(w: Column, g: Column, eta: float, penalty: str, lam: float) -> Column:
@@ -153,8 +177,23 @@ def train_sparse(
     shard)`` averaged over shards.  ``loss=None`` uses logistic loss for
     binary and squared loss for regression datasets.
     """
+    objectives = [Objective(loss, penalty, reg_param)]
+    return train_sparse_together(valid, objectives, rounds, step_size, trainer, num_shards, local_steps, batch_size)[0]
+
+
+def train_sparse_together(
+    valid: DataFrame,
+    objectives: list[Objective],
+    rounds: int,
+    step_size: float = 1.0,
+    trainer: str = "sync",
+    num_shards: int = 1,
+    local_steps: int = 1,
+    batch_size: int = 20,
+) -> list[SparseFit]:
+    """One fit for each objective, as `train_sparse` makes it; a round is one set of jobs for all of them."""
     if trainer == "tiny_batch":
-        return _train_sparse_tiny(valid, rounds, step_size, num_shards, local_steps, loss, penalty, reg_param, batch_size)
+        return _train_sparse_tiny(valid, objectives, rounds, step_size, num_shards, local_steps, batch_size)
     spark = valid.sparkSession
     nparts = int(spark.conf.get("spark.sql.shuffle.partitions"))
     p = num_shards if trainer == "local" else 1
@@ -177,56 +216,68 @@ def train_sparse(
          for (ds, sh) in counts], "dataset_id bigint, shard int, _c double, _p int"
     ))
     # Weights are non-zero only at indices present in the data: a proven bound on the weight table.
-    bound = entries.select("dataset_id", "shard", "idx").distinct().count()
+    bound = entries.select("dataset_id", "shard", "idx").distinct().count() * len(objectives)
     shard_list = F.broadcast(denom.select("dataset_id", "shard"))
-    w_df = spark.createDataFrame([], "dataset_id bigint, idx int, w double")
-    fit = SparseFit(weights=w_df)
+    w_df = spark.createDataFrame([], "run int, dataset_id bigint, idx int, w double")
+    history: dict[int, list[tuple[int, int, float]]] = {k: [] for k in range(len(objectives))}
+    run_rows = _rows_of_runs(rows, objectives)
     steps = local_steps if trainer == "local" else 1
     try:
         for i in range(1, rounds + 1):
-            terms: dict[int, list[float]] = {}
+            terms: dict[tuple[int, int], list[float]] = {}
             # Every non-empty shard starts the round from the shared model.
-            shard_w = w_df.join(shard_list, "dataset_id").select("dataset_id", "shard", "idx", "w")
+            shard_w = w_df.join(shard_list, "dataset_id").select("run", "dataset_id", "shard", "idx", "w")
             for j in range(1, steps + 1):
                 t = (i - 1) + rounds + j if trainer == "local" else i
                 eta = step_size / (t ** 0.5)
                 wt = F.broadcast(shard_w) if bound <= BROADCAST_WEIGHT_ROWS else shard_w
-                margins = entries.join(wt, ["dataset_id", "shard", "idx"]).groupBy("dataset_id", "id").agg(
+                margins = entries.join(wt, ["dataset_id", "shard", "idx"]).groupBy("run", "dataset_id", "id").agg(
                     F.sum(F.col("w") * F.col("val")).alias("_m")
                 )
-                scored = rows.join(margins, ["dataset_id", "id"], "left").withColumn("_m", F.coalesce("_m", F.lit(0.0)))
-                lo, r = _terms(loss, F.col("_task"), F.col("_m"), F.col("label"))
-                scored = scored.select("dataset_id", "id", "shard", lo.alias("_lo"), r.alias("_r")).persist()
-                pen = _penalty_sum(shard_w, ["dataset_id", "shard"], penalty, reg_param)
-                grad = entries.join(scored.select("dataset_id", "id", "_r"), ["dataset_id", "id"]).groupBy(
-                    "dataset_id", "shard", "idx"
+                scored = run_rows.join(margins, ["run", "dataset_id", "id"], "left").withColumn("_m", F.coalesce("_m", F.lit(0.0)))
+                lo, r = _run_terms(objectives)
+                scored = scored.select("run", "dataset_id", "id", "shard", lo.alias("_lo"), r.alias("_r")).persist()
+                pen = _penalty_sums(shard_w, ["run", "dataset_id", "shard"], objectives)
+                grad = entries.join(scored.select("run", "dataset_id", "id", "_r"), ["dataset_id", "id"]).groupBy(
+                    "run", "dataset_id", "shard", "idx"
                 ).agg(F.sum(F.col("_r") * F.col("val")).alias("_g"))
-                for row in scored.groupBy("dataset_id", "shard").agg(F.sum("_lo").alias("l")).collect():
-                    c = n[row["dataset_id"]] / shards[row["dataset_id"]] if trainer == "local" else n[row["dataset_id"]]
-                    terms.setdefault(row["dataset_id"], []).append(
-                        row["l"] / c + pen.get((row["dataset_id"], row["shard"]), 0.0)
-                    )
-                upd = shard_w.join(grad, ["dataset_id", "shard", "idx"], "full_outer").join(denom, ["dataset_id", "shard"])
-                new_w = _stepped(F.coalesce("w", F.lit(0.0)), F.coalesce("_g", F.lit(0.0)) / F.col("_c"), eta, penalty, reg_param)
-                shard_w = _cut(upd.select("dataset_id", "shard", "idx", new_w.alias("w")).where(F.col("w") != 0.0))
+                for row in scored.groupBy("run", "dataset_id", "shard").agg(F.sum("_lo").alias("l")).collect():
+                    k, ds, sh = row["run"], row["dataset_id"], row["shard"]
+                    c = n[ds] / shards[ds] if trainer == "local" else n[ds]
+                    terms.setdefault((k, ds), []).append(row["l"] / c + pen.get((k, ds, sh), 0.0))
+                upd = shard_w.join(grad, ["run", "dataset_id", "shard", "idx"], "full_outer").join(denom, ["dataset_id", "shard"])
+                w, g = F.coalesce("w", F.lit(0.0)), F.coalesce("_g", F.lit(0.0)) / F.col("_c")
+                new_w = _by_run([_stepped(w, g, eta, o.penalty, o.reg_param) for o in objectives])
+                shard_w = _cut(upd.select("run", "dataset_id", "shard", "idx", new_w.alias("w")).where(F.col("w") != 0.0))
                 scored.unpersist()
-            for ds, vals in sorted(terms.items()):
-                fit.history.append((ds, i, sum(vals) / len(vals)))
-            averaged = shard_w.join(denom.select("dataset_id", "shard", "_p"), ["dataset_id", "shard"]).groupBy(
-                "dataset_id", "idx"
-            ).agg((F.sum("w") / F.first("_p")).alias("w"))
-            w_df = _cut(averaged.where(F.col("w") != 0.0))
-        fit.weights = w_df
-        return fit
+            for (k, ds), vals in sorted(terms.items()):
+                history[k].append((ds, i, sum(vals) / len(vals)))
+            if trainer == "local":
+                averaged = shard_w.join(denom.select("dataset_id", "shard", "_p"), ["dataset_id", "shard"]).groupBy(
+                    "run", "dataset_id", "idx"
+                ).agg((F.sum("w") / F.first("_p")).alias("w"))
+                w_df = _cut(averaged.where(F.col("w") != 0.0))
+            else:
+                w_df = shard_w.drop("shard")
+        return _fits(w_df, history)
     finally:
         rows.unpersist()
         entries.unpersist()
 
 
-def _train_sparse_tiny(valid, rounds, step_size, num_shards, local_steps, loss, penalty, reg_param, batch_size) -> SparseFit:
+def _rows_of_runs(rows: DataFrame, objectives: list[Objective]) -> DataFrame:
+    """The rows once for each run; only the runs' margins are kept, not these copies."""
+    return rows.select("*", F.explode(F.array(*[F.lit(k) for k in range(len(objectives))])).alias("run"))
+
+
+def _fits(weights: DataFrame, history: dict[int, list[tuple[int, int, float]]]) -> list[SparseFit]:
+    return [SparseFit(weights.where(F.col("run") == k).drop("run"), losses) for k, losses in history.items()]
+
+
+def _train_sparse_tiny(valid, objectives, rounds, step_size, num_shards, local_steps, batch_size) -> list[SparseFit]:
     from gradshard.operators.sharding import number_batches
 
-    if penalty == "l1" and reg_param > 0:
+    if any(o.penalty == "l1" and o.reg_param > 0 for o in objectives):
         raise ValueError("sparse tiny-batch training supports no penalty or L2")
     spark = valid.sparkSession
     nparts = int(spark.conf.get("spark.sql.shuffle.partitions"))
@@ -248,35 +299,35 @@ def _train_sparse_tiny(valid, rounds, step_size, num_shards, local_steps, loss,
     ).persist(StorageLevel.MEMORY_AND_DISK)
     used = {r["dataset_id"]: r["p"] for r in per_shard.groupBy("dataset_id").agg(F.count(F.lit(1)).alias("p")).collect()}
     used_df = F.broadcast(spark.createDataFrame([(int(k), float(v)) for k, v in used.items()], "dataset_id bigint, _p double"))
-    w_df = spark.createDataFrame([], "dataset_id bigint, idx int, w double")
-    fit = SparseFit(weights=w_df)
-    bound = entries.select("dataset_id", "idx").distinct().count()
+    w_df = spark.createDataFrame([], "run int, dataset_id bigint, idx int, w double")
+    history: dict[int, list[tuple[int, int, float]]] = {k: [] for k in range(len(objectives))}
+    run_rows = _rows_of_runs(rows, objectives)
+    bound = entries.select("dataset_id", "idx").distinct().count() * len(objectives)
     try:
         for i in range(1, rounds + 1):
             eta = step_size / ((i * rounds) ** 0.5)
-            a = 1.0 - eta * reg_param if penalty == "l2" else 1.0
-            shrink = a ** local_steps
-            scale = eta * sum(a ** j for j in range(local_steps))
+            keeps = [1.0 - eta * o.reg_param if o.penalty == "l2" else 1.0 for o in objectives]
+            shrink = _by_run([F.lit(a ** local_steps) for a in keeps])
+            scale = _by_run([F.lit(eta * sum(a ** j for j in range(local_steps))) for a in keeps])
             wt = F.broadcast(w_df) if bound <= BROADCAST_WEIGHT_ROWS else w_df
-            margins = entries.join(wt, ["dataset_id", "idx"]).groupBy("dataset_id", "id").agg(
+            margins = entries.join(wt, ["dataset_id", "idx"]).groupBy("run", "dataset_id", "id").agg(
                 F.sum(F.col("w") * F.col("val")).alias("_m")
             )
-            scored = rows.join(margins, ["dataset_id", "id"], "left").withColumn("_m", F.coalesce("_m", F.lit(0.0)))
-            lo, r = _terms(loss, F.col("_task"), F.col("_m"), F.col("label"))
-            scored = scored.select("dataset_id", "id", (lo * F.col("_a")).alias("_lo"), (r * F.col("_a")).alias("_r")).persist()
-            pen = _penalty_sum(w_df, ["dataset_id"], penalty, reg_param)
-            for row in scored.groupBy("dataset_id").agg(F.sum("_lo").alias("l")).collect():
-                ds = row["dataset_id"]
-                fit.history.append((ds, i, row["l"] / used[ds] + pen.get((ds,), 0.0)))
-            grad = entries.join(scored.select("dataset_id", "id", "_r"), ["dataset_id", "id"]).groupBy("dataset_id", "idx").agg(
+            scored = run_rows.join(margins, ["run", "dataset_id", "id"], "left").withColumn("_m", F.coalesce("_m", F.lit(0.0)))
+            lo, r = _run_terms(objectives)
+            scored = scored.select("run", "dataset_id", "id", (lo * F.col("_a")).alias("_lo"), (r * F.col("_a")).alias("_r")).persist()
+            pen = _penalty_sums(w_df, ["run", "dataset_id"], objectives)
+            for row in scored.groupBy("run", "dataset_id").agg(F.sum("_lo").alias("l")).collect():
+                k, ds = row["run"], row["dataset_id"]
+                history[k].append((ds, i, row["l"] / used[ds] + pen.get((k, ds), 0.0)))
+            grad = entries.join(scored.select("run", "dataset_id", "id", "_r"), ["dataset_id", "id"]).groupBy("run", "dataset_id", "idx").agg(
                 F.sum(F.col("_r") * F.col("val")).alias("_g")
             )
-            upd = w_df.join(grad, ["dataset_id", "idx"], "full_outer").join(used_df, "dataset_id")
-            new_w = F.lit(shrink) * F.coalesce("w", F.lit(0.0)) - F.lit(scale) * F.coalesce("_g", F.lit(0.0)) / F.col("_p")
-            w_df = _cut(upd.select("dataset_id", "idx", new_w.alias("w")).where(F.col("w") != 0.0))
+            upd = w_df.join(grad, ["run", "dataset_id", "idx"], "full_outer").join(used_df, "dataset_id")
+            new_w = shrink * F.coalesce("w", F.lit(0.0)) - scale * F.coalesce("_g", F.lit(0.0)) / F.col("_p")
+            w_df = _cut(upd.select("run", "dataset_id", "idx", new_w.alias("w")).where(F.col("w") != 0.0))
             scored.unpersist()
-        fit.weights = w_df
-        return fit
+        return _fits(w_df, history)
     finally:
         rows.unpersist()
         entries.unpersist()
@@ -292,7 +343,7 @@ def sparse_objective(valid: DataFrame, weights: DataFrame, loss: str | None, pen
         "_m", F.coalesce("_m", F.lit(0.0))
     )
     lo, _ = _terms(loss, F.col("_task"), F.col("_m"), F.col("label"))
-    pen = _penalty_sum(weights, ["dataset_id"], penalty, reg_param)
+    pen = _penalty_sums(weights, ["dataset_id"], [Objective(loss, penalty, reg_param)])
     return {r["dataset_id"]: r["l"] + pen.get((r["dataset_id"],), 0.0)
             for r in scored.groupBy("dataset_id").agg(F.avg(lo).alias("l")).collect()}
 

@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from gradshard.operators import roundlog as RL
-from gradshard.operators.sparse import train_sparse, valid_sparse_rows
+from gradshard.operators.sparse import Objective, train_sparse, train_sparse_together, valid_sparse_rows
 from gradshard.plans.trainer import RunSpec, Trainer
 from gradshard.sources import libsvm as L
 from gradshard.sources.store import TableStore
@@ -221,3 +221,15 @@ def test_sparse_tiny_and_local_equal_numpy(spark, trainer, opts):
     else:
         w, _ = NT.local(X, y, ids, "logistic", T=3, P=opts["P"], K=opts["K"])
     np.testing.assert_allclose(got, w, rtol=1e-9, atol=1e-12)
+
+
+@pytest.mark.parametrize("trainer,penalty", [("sync", "l1"), ("local", "l2"), ("tiny_batch", "l2")])
+def test_sparse_fits_in_one_loop_equal_single_fits(spark, trainer, penalty):
+    df, _, _, _ = _sparse_pair(spark, seed=4)
+    objectives = [Objective("logistic", "none", 0.0), Objective("hinge", penalty, 0.3), Objective("squared", "none", 0.0)]
+    together = train_sparse_together(df, objectives, rounds=3, trainer=trainer, num_shards=2, batch_size=6)
+    for fit, objective in zip(together, objectives):
+        alone = train_sparse(df, 3, trainer=trainer, num_shards=2, batch_size=6, **objective._asdict())
+        weights = [{r["idx"]: r["w"] for r in f.weights.collect()} for f in (fit, alone)]
+        assert weights[0] == pytest.approx(weights[1], rel=1e-9)
+        assert [h[2] for h in fit.history] == pytest.approx([h[2] for h in alone.history], rel=1e-9)
