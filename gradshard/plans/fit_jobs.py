@@ -260,34 +260,35 @@ def custom_updater_fit(spark: SparkSession, root: str, updater=ELASTIC_NET, reg_
 
 
 def holdout_evaluation(spark: SparkSession, root: str, rounds: int = 100) -> DataFrame:
-    """Logistic fit on a hashed 80% of each binary dataset, measured on the other 20%."""
+    """Logistic fit on a hashed 80% of each binary dataset, measured on the other 20%.
+
+    A dataset without rows on either side keeps its row: accuracy and log_loss
+    are null, and so is majority_rate if there are no test rows.
+    """
     data = load_clean(spark, root)
     try:
+        binary = {int(r["dataset_id"]): int(r["n_features"]) for r in data.datasets("binary")}
         clean = data.clean.withColumn("_test", uniform(F.lit("holdout"), F.col("id")) >= F.lit(0.8))
-        train = clean.where(~F.col("_test")).drop("_test")
-        test = clean.where(F.col("_test")).drop("_test")
-        runs = [RunSpec(key=int(r["dataset_id"]), dataset_id=int(r["dataset_id"]), n_features=int(r["n_features"]),
-                        loss="logistic", penalty="none", step_size=1.0, rounds=rounds, fit_intercept=True)
-                for r in data.datasets("binary")]
-        trainer = Trainer(train, runs, "sync")
-        result = trainer.fit()
-        wts = weights_frame(spark, result.weights).groupBy("dataset_id").agg(
-            F.sort_array(F.collect_list(F.struct("feature_idx", "weight"))).alias("_ws")
-        ).select("dataset_id", F.transform("_ws", lambda s: s["weight"]).alias("w"))
+        sizes = {r["dataset_id"]: r for r in clean.groupBy("dataset_id").agg(
+            F.count_if(~F.col("_test")).alias("train"), F.count_if("_test").alias("test")
+        ).collect()}
+        runs = [RunSpec(key=k, dataset_id=k, n_features=d, loss="logistic", penalty="none", step_size=1.0, rounds=rounds, fit_intercept=True)
+                for k, d in binary.items() if sizes[k]["train"]]
+        weights = Trainer(clean.where(~F.col("_test")).drop("_test"), runs, "sync").fit().weights if runs else {}
+        wts = spark.createDataFrame([(k, [float(v) for v in w]) for k, w in weights.items()], "dataset_id bigint, w array<double>")
         x = F.concat(F.array(F.lit(1.0)), F.col("features"))
         m = F.aggregate(F.zip_with(F.col("w"), x, lambda a, b: a * b), F.lit(0.0), lambda acc, v: acc + v)
-        scored = test.join(F.broadcast(wts), "dataset_id").select("dataset_id", "label", m.alias("m"))
+        scored = clean.where("_test").join(wts, "dataset_id", "left").select("dataset_id", "label", m.alias("m"))
         lo, _ = LOGISTIC.columns(F.col("m"), F.col("label"))
         hit = ((F.col("m") > 0).cast("double") == F.col("label")).cast("double")
-        metrics = scored.groupBy("dataset_id").agg(
-            F.count(F.lit(1)).alias("test_rows"), F.avg("label").alias("_p1"), F.avg(hit).alias("accuracy"),
-            F.avg(lo).alias("log_loss"),
+        measured = {r["dataset_id"]: r for r in scored.groupBy("dataset_id").agg(
+            F.greatest(F.avg("label"), 1 - F.avg("label")).alias("majority"), F.avg(hit).alias("accuracy"),
+            F.avg(F.when(F.col("m").isNotNull(), lo)).alias("log_loss"),
+        ).collect()}
+        out = [(k, sizes[k]["train"], sizes[k]["test"], *(measured[k][1:] if k in measured else (None, None, None))) for k in binary]
+        return spark.createDataFrame(
+            out, "dataset_id bigint, train_rows bigint, test_rows bigint, majority_rate double, accuracy double, log_loss double"
         )
-        counts = train.groupBy("dataset_id").agg(F.count(F.lit(1)).alias("train_rows"))
-        return counts.join(metrics, "dataset_id").select(
-            "dataset_id", "train_rows", "test_rows", F.greatest(F.col("_p1"), 1 - F.col("_p1")).alias("majority_rate"),
-            "accuracy", "log_loss",
-        ).join(F.broadcast(spark.createDataFrame([(k,) for k in result.weights], "dataset_id bigint")), "dataset_id")
     finally:
         data.release()
 
