@@ -1,13 +1,12 @@
-"""Link near-duplicate vectors over a pruned neighbour graph.
-
-Vectors of one label are dealt to the shards of their three nearest centres, so
-shards overlap.  A task builds the graph of one shard: every vector keeps those
-of its nearest neighbours that no kept one is closer to (robust pruning).  Each
-vector then searches: it starts at the nearest medoids and at its own
-neighbours, and widens the search over everything found in range.  What it finds
-is verified in double precision.  Shards beyond `BLOCK` vectors are cut into
-blocks, each with a graph of its own, and every block is searched from all
-blocks of its shard, so no task holds more than two of them.
+"""Link near-duplicate vectors by comparing every pair that can be close enough.
+
+Vectors of one label are dealt to the cell of their nearest centre.  Each vector
+then asks every cell that can hold a vector in range of it.  A vector of cell s
+is at least as close to the centre of s as to any other, so by the triangle
+inequality a cell is left out only if it holds no link of the asking vector: no
+link is lost, however the centres lie.  Cells and their askers are cut into blocks,
+and a task compares one block of askers with one block of vectors, in double
+precision.
 """
 
 from __future__ import annotations
@@ -16,6 +15,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -23,106 +23,73 @@ from gradshard.llm.components import connected_components
 from gradshard.session import checkpoint_dir
 from gradshard.sources.tables import read_table
 
-#: Vectors of a block; a centre is drawn for every half block.
-BLOCK = 2000
-#: Shards of a vector, neighbours kept in the graph, candidates looked at for them, and medoids to start from.
-OVERLAP, DEGREE, CANDIDATES, MEDOIDS = 3, 24, 64, 16
-#: Centres that are drawn at most; beyond, shards have more blocks.
+#: Least and largest number of vectors of a block; larger ones make fewer copies of the vectors move.
+BLOCK, LARGEST_BLOCK = 2000, 16_000
+#: Centres that are drawn at most; beyond, cells have more blocks.
 MOST_CENTRES = 4096
+#: Cosines that a task holds at a time.
+HELD_COSINES = 4_000_000
 
 
-def _unit(rows: pa.Array) -> np.ndarray:
-    x = np.stack([np.asarray(v, np.float64) for v in rows.to_numpy(zero_copy_only=False)])
+def _unit(rows: pa.ListArray) -> np.ndarray:
+    """Vectors of one length, scaled to length 1."""
+    x = rows.flatten().to_numpy(zero_copy_only=False).reshape(len(rows), -1)
     return x / np.linalg.norm(x, axis=1, keepdims=True)
 
 
-def build_graph(x: np.ndarray) -> np.ndarray:
-    """Neighbours of every row, padded with the row itself."""
-    n, near = len(x), min(CANDIDATES, len(x) - 1)
-    graph = np.tile(np.arange(n)[:, None], (1, DEGREE))
-    if near < 1:
-        return graph
-    close = x @ x.T
-    np.fill_diagonal(close, -2)
-    order = np.argpartition(-close, near - 1, axis=1)[:, :near]
-    order = np.take_along_axis(order, np.argsort(-np.take_along_axis(close, order, 1), axis=1, kind="stable"), 1)
-    np.fill_diagonal(close, 1)
-    alive, count = np.ones(order.shape, bool), np.zeros(n, int)
-    mine = np.take_along_axis(close, order, 1)
-    for j in range(near):
-        take = np.flatnonzero(alive[:, j] & (count < DEGREE))
-        graph[take, count[take]] = order[take, j]
-        count[take] += 1
-        # a candidate that is much closer to the kept neighbour than to the row can be reached over it
-        alive[take] &= (1 - close[order[take, j]][np.arange(len(take))[:, None], order[take]]) * 1.2 > 1 - mine[take]
-    return graph
-
-
-def search(graph: np.ndarray, x: np.ndarray, queries: np.ndarray, own: np.ndarray | None, least: float) -> tuple[np.ndarray, np.ndarray]:
-    """Pairs (query, row) with a cosine of at least `least`; `own` gives the queries' rows if they are in the graph."""
-    medoids = np.unique(np.linspace(0, len(x) - 1, MEDOIDS).astype(int))
-    best = medoids[np.argmax(queries @ x[medoids].T, axis=1)]
-    at = np.einsum("ij,ij->i", queries, x[best])
-    moving = np.arange(len(queries))
-    while len(moving):
-        around = graph[best[moving]]
-        close = np.einsum("ikj,ij->ik", x[around], queries[moving])
-        step = close.argmax(1)
-        better = close[np.arange(len(moving)), step] > at[moving] + 1e-12
-        moving, around, close, step = moving[better], around[better], close[better], step[better]
-        best[moving], at[moving] = around[np.arange(len(moving)), step], close[np.arange(len(moving)), step]
-    seen = np.zeros((len(queries), len(x)), bool)
-    q, r = np.arange(len(queries)), best
-    if own is not None:
-        q, r = np.r_[q, np.repeat(np.arange(len(queries)), DEGREE)], np.r_[r, graph[own].ravel()]
-    # in range the search also goes from a vector to those that keep it as a neighbour: some are kept by no one
-    ends = np.unique(np.r_[np.repeat(np.arange(len(x)), DEGREE) * len(x) + graph.ravel(), graph.ravel() * len(x) + np.repeat(np.arange(len(x)), DEGREE)])
-    begins = np.searchsorted(ends, np.arange(len(x) + 1) * len(x))
-    ends %= len(x)
-    found: list[tuple[np.ndarray, np.ndarray]] = []
-    while len(q):
-        flat = np.unique(q * len(x) + r)
-        q, r = flat // len(x), flat % len(x)
-        new = ~seen[q, r]
-        q, r = q[new], r[new]
-        seen[q, r] = True
-        close = np.concatenate([np.einsum("ij,ij->i", queries[q[i : i + 100_000]], x[r[i : i + 100_000]]) for i in range(0, len(q), 100_000)] or [np.zeros(0)])
-        inside = close >= least
-        found.append((q[inside], r[inside]))
-        # the range is a little wider for going on than for the result
-        on = close >= least - 0.05
-        degrees = begins[r[on] + 1] - begins[r[on]]
-        places = np.repeat(begins[r[on]] - np.cumsum(degrees) + degrees, degrees) + np.arange(degrees.sum())
-        q, r = np.repeat(q[on], degrees), ends[places]
-    return np.concatenate([a for a, _ in found]), np.concatenate([b for _, b in found])
-
-
-def _deal(vectors: DataFrame) -> DataFrame:
-    """Add `shards` and `shard`, one row for each of a vector's nearest centres of its label."""
-    total = vectors.count()
-    drawn = min(MOST_CENTRES, total // (BLOCK // 2) + 1)
-    sample = vectors.select("label", "vec").orderBy(F.xxhash64("vec_id")).limit(drawn * 8).collect()
+def _deal(vectors: DataFrame, least: float, n_centres: int) -> DataFrame:
+    """Add `home`, the cell of a vector, and `asked`, the cells that can hold vectors in range of it."""
     by_kind: dict[tuple[int, int], list[list[float]]] = {}
-    for row in sample[: drawn * 8 : 8] + sample:
-        own = by_kind.setdefault((row["label"], len(row["vec"])), [])
-        if len(own) < max(1, drawn // 8 + 1):
-            own.append(row["vec"])
-    centres = vectors.sparkSession.sparkContext.broadcast({k: (lambda c: c / np.linalg.norm(c, axis=1, keepdims=True))(np.array(v, float)) for k, v in by_kind.items()})
+    for row in vectors.select("label", "vec").orderBy(F.xxhash64("vec_id")).limit(n_centres).collect():
+        by_kind.setdefault((row["label"], len(row["vec"])), []).append(row["vec"])
+    units = {k: (lambda c: c / np.linalg.norm(c, axis=1, keepdims=True))(np.array(v, float)) for k, v in by_kind.items()}
+    shared = vectors.sparkSession.sparkContext.broadcast(units)
+    reach = np.sqrt(2 - 2 * least)
 
     def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            if len(batch):
-                labels, lengths, shards = batch["label"].to_numpy(), np.array([len(v) for v in batch["vec"]]), [[0]] * len(batch)
+        for whole in batches:
+            for start in range(0, len(whole), 1000):
+                batch = whole.slice(start, 1000)
+                labels, lengths = batch["label"].to_numpy(), np.array([len(v) for v in batch["vec"]])
+                homes, asked = np.zeros(len(batch), np.int32), [[0]] * len(batch)
                 for label, length in set(zip(labels.tolist(), lengths.tolist())):
-                    own = np.flatnonzero((labels == label) & (lengths == length))
-                    if (label, length) in centres.value:
-                        x = _unit(batch["vec"].take(pa.array(own)))
-                        near = np.argsort(-(x @ centres.value[label, length].T), axis=1, kind="stable")[:, :OVERLAP]
-                        for i, s in zip(own.tolist(), near.tolist()):
-                            shards[i] = sorted(s)
-                yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(shards, pa.list_(pa.int32()))], names=[*batch.schema.names, "shards"])
-
-    return vectors.mapInArrow(deal, "vec_id long, label long, vec array<double>, shards array<int>").withColumn("shard", F.explode("shards"))
+                    if (label, length) not in shared.value:
+                        continue
+                    own, centres = np.flatnonzero((labels == label) & (lengths == length)), shared.value[label, length]
+                    close = _unit(batch["vec"].take(pa.array(own))) @ centres.T
+                    home = close.argmax(1)
+                    apart = np.sqrt(np.maximum(2 - 2 * centres[home] @ centres.T, 0))
+                    near = close.max(1, keepdims=True) - close <= reach * apart + 1e-6
+                    homes[own] = home
+                    for i, n in zip(own.tolist(), near):
+                        asked[i] = np.flatnonzero(n).tolist()
+                yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(homes), pa.array(asked, pa.list_(pa.int32()))], names=[*batch.schema.names, "home", "asked"])
+
+    return vectors.mapInArrow(deal, "vec_id long, label long, vec array<double>, home int, asked array<int>")
+
+
+def _links(ids: np.ndarray, q: np.ndarray, held: np.ndarray, x: np.ndarray, least: float) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """(id, number of its links, another id of its group) for the vectors q asking the vectors x."""
+    counts, ends = np.zeros(len(ids), np.int64), []
+    step = max(1, HELD_COSINES // len(x))
+    for start in range(0, len(q), step):
+        own = ids[start : start + step]
+        hit = (q[start : start + step] @ x.T >= least) & (own[:, None] != held)
+        counts[start : start + step] = hit.sum(1)
+        rows, columns = np.flatnonzero(hit.any(1)), np.flatnonzero(hit.any(0))
+        if len(rows):
+            # everyone's first partner joins most of a group; only links between what is still apart are listed one by one
+            a, b = np.r_[own[rows], own[hit[:, columns].argmax(0)]], np.r_[held[hit[rows].argmax(1)], held[columns]]
+            names, roots = _spanning(a, b)
+            root = lambda of: roots[np.minimum(np.searchsorted(names, of), len(names) - 1)]
+            i, j = np.nonzero(hit & (root(own)[:, None] != root(held)))
+            ends.append(_spanning(np.r_[a, own[i]], np.r_[b, held[j]]))
+    if not ends:
+        return (np.zeros(0, np.int64),) * 3
+    names, roots = _spanning(*(np.concatenate(e) for e in zip(*ends)))
+    n, asking = np.zeros(len(names), np.int64), counts > 0
+    n[np.searchsorted(names, ids[asking])] = counts[asking]
+    return names, n, roots
 
 
 def link_near_duplicates(vectors: DataFrame, least: float = 0.93) -> DataFrame:
@@ -140,44 +107,29 @@ def link_near_duplicates(vectors: DataFrame, least: float = 0.93) -> DataFrame:
     unique = clean.where("vec_id IS NOT NULL").groupBy("vec_id").agg(F.min(F.struct("vec", "label")).alias("v")).select("vec_id", "v.label", "v.vec").unionByName(clean.where("vec_id IS NULL")).checkpoint()
     finite = F.forall("vec", lambda v: v.isNotNull() & ~F.isnan(v) & (F.abs(v) < float("inf"))) & F.exists("vec", lambda v: v != 0)
     usable = unique.where("vec_id IS NOT NULL AND label IS NOT NULL AND vec IS NOT NULL").where(finite)
-    dealt = _deal(usable).withColumn("length", F.size("vec")).checkpoint()
-    blocks = dealt.groupBy("label", "shard", "length").agg(F.ceil(F.count("*") / BLOCK).cast("int").alias("blocks"))
-    placed = dealt.join(blocks, ["label", "shard", "length"]).withColumn("block", F.pmod(F.xxhash64("vec_id"), "blocks").cast("int"))
-    every = F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))
-    tasks = placed.select("*", every.alias("other")).select("*", F.explode(F.array(F.struct(F.col("block").alias("asks"), F.col("other").alias("holds"), F.lit(True).alias("query")), F.struct(F.col("other").alias("asks"), F.col("block").alias("holds"), F.lit(False).alias("query")))).alias("t"))
-    tasks = tasks.select("label", "shard", "length", "t.*", "vec_id", "vec", "shards")
+    total = usable.count()
+    size = max(BLOCK, min(LARGEST_BLOCK, total // 64))
+    kind = ["label", "length", "cell"]
+    dealt = _deal(usable, least, min(MOST_CENTRES, total // size + 1)).withColumn("length", F.size("vec")).checkpoint()
+    sides = [dealt.select("label", "length", cell.alias("cell"), "vec_id", "vec") for cell in (F.explode("asked"), F.col("home"))]
+    parts = [side.groupBy(kind).agg(F.ceil(F.count("*") / size).cast("int").alias(name)) for side, name in zip(sides, ("asks", "holds"))]
+    sizes = parts[0].join(parts[1], kind).checkpoint()
+
+    def blocks(side: DataFrame, own: str, other: str) -> DataFrame:
+        """Every vector once for each block of the other side."""
+        block = F.pmod(F.xxhash64("vec_id"), own).cast("int").alias(own)
+        return side.join(sizes, kind).select(*kind, "vec_id", "vec", F.lit(own == "asks").alias("asking"), block, F.explode(F.sequence(F.lit(0), F.col(other) - 1)).alias(other))
 
     def link(key: tuple[pa.Scalar, ...], table: pa.Table) -> pa.Table:
-        query = table["query"].to_numpy()
-        asking, holding = table.filter(pa.array(query)), table.filter(pa.array(~query))
-        out = {"vec_id": np.zeros(0, np.int64), "n": np.zeros(0, np.int64), "other": np.zeros(0, np.int64)}
+        asking, holding = table.filter(table["asking"]), table.filter(pc.invert(table["asking"]))
+        found = (np.zeros(0, np.int64),) * 3
         if len(asking) and len(holding):
-            order = np.argsort(holding["vec_id"].to_numpy())
-            holding = holding.take(pa.array(order))
-            q, x = _unit(asking["vec"].combine_chunks()), _unit(holding["vec"].combine_chunks())
-            ids, held = asking["vec_id"].to_numpy(), holding["vec_id"].to_numpy()
-            own = np.searchsorted(held, ids) if key[3] == key[4] else None
-            a, b = search(build_graph(x), x, q, own, least)
-            other = ids[a] != held[b]
-            a, b = a[other], b[other]
-            # a pair that meets in several shards counts in the first one
-            mine, theirs = (_padded(t["shards"].combine_chunks()) for t in (asking, holding))
-            first = np.full(len(a), np.iinfo(np.int64).max)
-            for i in range(OVERLAP):
-                for j in range(OVERLAP):
-                    first = np.where((mine[a, i] == theirs[b, j]) & (mine[a, i] >= 0), np.minimum(first, mine[a, i]), first)
-            a, b = (v[first == key[1].as_py()] for v in (a, b))
-            count = np.bincount(a, minlength=len(ids))
-            least_other = np.full(len(ids), np.iinfo(np.int64).max)
-            np.minimum.at(least_other, a, held[b])
-            hit = count > 0
-            # links to each vector's least partner and, for what that leaves apart, to one more of every group
-            out = {"vec_id": ids[hit], "n": count[hit], "other": least_other[hit]}
-            extra = _spanning(ids[a], held[b])
-            out = {"vec_id": np.r_[out["vec_id"], extra[0]], "n": np.r_[out["n"], np.zeros(len(extra[0]), np.int64)], "other": np.r_[out["other"], extra[1]]}
-        return pa.table(out)
-
-    linked = tasks.groupBy("label", "shard", "length", "asks", "holds").applyInArrow(link, "vec_id long, n long, other long").checkpoint()
+            q, x = (_unit(t["vec"].combine_chunks()) for t in (asking, holding))
+            found = _links(asking["vec_id"].to_numpy(), q, holding["vec_id"].to_numpy(), x, least)
+        return pa.table(dict(zip(("vec_id", "n", "other"), found)))
+
+    tasks = blocks(sides[0], "asks", "holds").unionByName(blocks(sides[1], "holds", "asks"))
+    linked = tasks.groupBy(*kind, "asks", "holds").applyInArrow(link, "vec_id long, n long, other long").checkpoint()
     counts = linked.groupBy("vec_id").agg(F.sum("n").alias("n_links"))
     groups = connected_components(linked.select(F.col("vec_id").alias("a"), F.col("other").alias("b")))
     result = unique.select("vec_id").join(counts, "vec_id", "left").join(groups.withColumnRenamed("id", "vec_id"), "vec_id", "left")
@@ -185,13 +137,6 @@ def link_near_duplicates(vectors: DataFrame, least: float = 0.93) -> DataFrame:
     return result.select("vec_id", F.coalesce("n_links", F.lit(0)).cast("long").alias("n_links"), component.alias("component_id"), component.eqNullSafe(F.col("vec_id")).alias("kept"))
 
 
-def _padded(shards: pa.ListArray) -> np.ndarray:
-    out = np.full((len(shards), OVERLAP), -1, np.int64)
-    for i, s in enumerate(shards.to_pylist()):
-        out[i, : len(s)] = s
-    return out
-
-
 def _spanning(a: np.ndarray, b: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Links (id, least id reachable) that join the same groups as the links given."""
     ids, ends = np.unique(np.r_[a, b], return_inverse=True)
