@@ -28,8 +28,8 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
-    """Keep one document of every group of near duplicates."""
-    return _without(docs, group_near_duplicates(docs).where("NOT kept"))
+    """Keep one document of every group of near duplicates, linked from a similarity of 0.8."""
+    return _without(docs, group_near_duplicates(docs, percent=80).where("NOT kept"))
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
