@@ -3,7 +3,7 @@
 A surrogate follows from a secret key and the entity alone, so an entity has the
 same surrogate wherever it occurs (coreference).  Digits and letters are
 replaced by digits and letters of the same script and case, and separators stay.
-Names keep their gender, and a title before them stays.
+Names from the lists keep their gender, and a title before a name stays.
 
 Distinctness: a format's characters pass a keyed permutation (a Feistel network
 over their combined number), which never maps two entities of one format to one
@@ -16,6 +16,7 @@ from __future__ import annotations
 import hashlib
 import hmac
 import re
+import unicodedata
 from collections.abc import Callable, Iterator
 from functools import lru_cache
 
@@ -29,9 +30,23 @@ from gradshard.sources.tables import read_table
 FEMALE = "Alice Amelia Anna Carla Carmen Chloe Clara Elena Emily Emma Eva Hannah Ines Julia Laura Lea Lena Lucia Marie Maria Mia Nina Nora Olivia Paula Sarah Sofia Sophie".split()
 MALE = "Adam Alex Antonio Ben Carlos Daniel David Diego Felix Henry Hugo Jack James Jan John Jonas Juan Leo Louis Lucas Luis Mark Max Michael Paul Peter Thomas Tom".split()
 SURNAMES = "Bauer Becker Bernard Brown Clark Davis Dubois Fischer Garcia Gonzalez Hall Hoffmann Johnson Jones Klein Lambert Laurent Lewis Lopez Martin Martinez Meyer Miller Moreau Perez Petit Richter Robert Romero Sanchez Schmidt Schneider Simon Smith Taylor Thompson Torres Wagner Walker Weber Williams Wilson Wolf Young".split()
-TITLES = {"Mr": "m", "Mister": "m", "Herr": "m", "Monsieur": "m", "Señor": "m", "Sr": "m", "Mrs": "f", "Ms": "f", "Miss": "f", "Frau": "f", "Madame": "f", "Mme": "f", "Señora": "f", "Sra": "f"}
+TITLES = {"Mr": "m", "Mister": "m", "Herr": "m", "Monsieur": "m", "Señor": "m", "Sr": "m", "Mrs": "f", "Ms": "f", "Miss": "f", "Frau": "f", "Madame": "f", "Mme": "f", "Señora": "f", "Sra": "f", "Mx": "", "Dr": "", "Prof": "", "Professor": "", "господин": "m", "госпожа": "f", "г-н": "m", "г-жа": "f", "κύριος": "m", "κυρία": "f", "السيد": "m", "السيدة": "f", "श्री": "m", "श्रीमती": "f"}
 _NAMES = "|".join(sorted({*FEMALE, *MALE}))
-_LAST = "|".join(SURNAMES)
+
+
+def _class(*categories: str) -> str:
+    """The characters of these Unicode categories, as the inside of a pattern's brackets."""
+    found = [c for c in range(0x10000) if unicodedata.category(chr(c)) in categories]
+    starts = [c for c, before in zip(found, [-2, *found]) if c != before + 1]
+    ends = [c for c, after in zip(found, [*found[1:], -2]) if c != after - 1]
+    return "".join(f"\\u{a:04x}-\\u{b:04x}" for a, b in zip(starts, ends))
+
+
+_LETTERS = _class("Lu", "Ll", "Lt", "Lm", "Lo", "Mn", "Mc")
+_REST = rf"[{_LETTERS}]*(?:[-'’][{_LETTERS}]+)*"
+#: A capitalised word, and a word of a script without capitals.
+_CAPITAL, _CASELESS = rf"[{_class('Lu', 'Lt')}]{_REST}", rf"[{_class('Lo')}]{_REST}"
+_PARTICLES = r"(?:(?:von|van|der|den|de|la|del|di|da|le|zu|bin|ibn) ){0,3}"
 #: What is detected, in the order in which types claim a passage.  Group `v` is the part to replace.
 PATTERNS = (
     ("secret", r"(?i:\b(?:token|secret|passw(?:or)?d|pwd|api[_-]?key|access[_-]?key)\b)[\"']?\s{0,3}[:=]\s{0,3}[\"']?(?P<v>[A-Za-z0-9_+/.\-]{6,}=*)"),
@@ -43,16 +58,27 @@ PATTERNS = (
     ("phone", r"(?<![\w+])(?:\+\d{1,3}[ .-]?)?(?P<v>(?:\(\d{2,4}\)[ .-]?|\d{2,4}[ .-])\d{3,4}[ .-]\d{3,4})(?!\d)"),
     ("phone", r"(?<![\w+])\+(?P<v>\d{8,15})(?!\d)"),
     ("social_number", r"(?<![\d-])(?P<v>\d{3}-\d{2}-\d{4})(?![\d-])"),
-    ("name", rf"\b(?:{'|'.join(TITLES)})\b\.? (?P<v>(?:(?:{_NAMES}) )?(?:{_LAST}))\b"),
-    ("name", rf"\b(?P<v>(?:{_NAMES}) (?:{_LAST}))\b"),
+    ("name", rf"(?<!\w)(?:(?:{'|'.join(sorted(TITLES, key=len, reverse=True))})(?:\. ?| ))+(?P<v>{_PARTICLES}{_CAPITAL}(?: {_PARTICLES}{_CAPITAL}){{0,2}}|{_CASELESS}(?: {_CASELESS})?)"),
+    ("name", rf"\b(?P<v>(?:{_NAMES}) {_PARTICLES}{_CAPITAL})"),
 )
 _FIND = [(kind, re.compile(pattern)) for kind, pattern in PATTERNS]
 #: Signs that every passage of a type holds; the search skips the types whose signs a text lacks.
-_SIGNS = {"secret": ":=", "email": "@"}
+_SIGNS = {"secret": (":", "="), "access_key": ("AKIA", "ASIA"), "email": ("@",), "name": (*TITLES, *FEMALE, *MALE)}
 _DIGITS = re.compile(r"\d\d\d|\d\.\d")
 _HEX = re.compile(r"(?=.*\d)(?=.*[a-f])[0-9a-f]{8,}|(?=.*\d)(?=.*[A-F])[0-9A-F]{8,}")
 _ALPHABETS = ("0123456789", "abcdefghijklmnopqrstuvwxyz", "ABCDEFGHIJKLMNOPQRSTUVWXYZ")
 _OF = {c: a for a in _ALPHABETS for c in a}
+_LISTED = frozenset([*FEMALE, *MALE, *SURNAMES])
+
+
+@lru_cache(10_000)
+def _alphabet(sign: str) -> str | None:
+    """The characters that may replace a letter or digit: those of its script and case that are near it in Unicode."""
+    if sign in _OF or not sign.isalpha():
+        return _OF.get(sign)
+    kind = lambda c: (unicodedata.category(c), unicodedata.name(c, "").split(" ")[0].split("-")[0])
+    page = ord(sign) & ~0xFF
+    return "".join(c for c in map(chr, range(page, page + 256)) if c not in _OF and c.isalpha() and kind(c) == kind(sign))
 
 
 def permute(value: int, size: int, key: bytes, label: str) -> int:
@@ -70,7 +96,7 @@ def permute(value: int, size: int, key: bytes, label: str) -> int:
 
 
 def _scrambled(text: str, key: bytes, label: str) -> str:
-    """The text with its digits and Latin letters replaced by others of their kind; one to one for a format.
+    """The text with its digits and letters replaced by others of their kind; one to one for a format.
 
     Hexadecimal numbers stay such, and other texts do not become one.
     """
@@ -82,7 +108,7 @@ def _scrambled(text: str, key: bytes, label: str) -> str:
 
 
 def _step(text: str, key: bytes, label: str, only: str | None) -> str:
-    places = [only or _OF.get(c) for c in text]
+    places = [only or _alphabet(c) for c in text]
     number, size = 0, 1
     for c, alphabet in zip(text, places):
         if alphabet:
@@ -102,6 +128,11 @@ def _listed(name: str, key: bytes) -> str:
     for label, names in (("f", FEMALE), ("m", MALE), ("s", SURNAMES)):
         if name in names:
             return names[permute(names.index(name), len(names), key, label)]
+    if not name[:1].isupper() and name[:1].lower() != name[:1].upper():
+        return name  # a particle, as in "van der Meer"
+    # no name outside the lists becomes one of them, so surrogates stay distinct
+    while (name := _scrambled(name, key, "name")) in _LISTED:
+        pass
     return name
 
 
@@ -118,10 +149,10 @@ def surrogate(kind: str, value: str, key: bytes) -> str:
 
 def find_entities(text: str) -> list[tuple[int, int, str]]:
     """(start, end, type) of the parts to replace, in order and without overlaps."""
-    digits, names = _DIGITS.search(text), any(n in text for n in SURNAMES)
+    digits = _DIGITS.search(text)
     taken: list[tuple[int, int, str]] = []
     for kind, pattern in _FIND:
-        if not (names if kind == "name" else any(c in text for c in _SIGNS[kind]) if kind in _SIGNS else digits):
+        if not (any(c in text for c in _SIGNS[kind]) if kind in _SIGNS else digits):
             continue
         found = [(*m.span("v"), kind) for m in pattern.finditer(text)]
         taken += [x for x in found if all(x[1] <= a or b <= x[0] for a, b, _ in taken)] if len(taken) < 50 else _free(found, taken)
