@@ -35,7 +35,10 @@ LEAST_EVIDENCE = 28.0
 KEPT_WORDS = 500_000
 _EDGE = re.compile(r"^[\W_]+|[\W_]+$")
 _SPACED = re.compile(r"(?<!\S)[^\W_](?:\s[\w@$!]){3,}(?!\S)")
-_REPEATED = re.compile(r"(.)\1\1")
+_REPEATED = re.compile(r"(.)\1")
+_HELD = re.compile(r"(.)\1{3,}")
+#: Letters of a token that are decoded; the rest of a longer one is kept as it is.
+DECODED = 60
 
 
 def fold(text: str) -> str:
@@ -81,10 +84,12 @@ class Restorer:
 
     def restore(self, token: str) -> str:
         """The likeliest plain word behind a token, in lower case without accents."""
-        token = fold(token)
-        token = _EDGE.sub("", token) if token and not token.isalnum() else token
-        if token.isalpha() and not _REPEATED.search(token) or not any(c.isalpha() for c in token) or len(token) > 60:
+        token = self.plain(token)
+        if token.isalpha() and not _REPEATED.search(token) or not any(c.isalpha() for c in token):
             return token
+        # a letter held down says no more than three of it
+        token = _HELD.sub(r"\1\1\1", token)
+        token, rest = token[:DECODED], token[DECODED:]
         # state: the last two letters; value: log probability and the word so far
         states: dict[tuple[int, int], tuple[float, str]] = {(0, 0): (0.0, "")}
         for sign in token:
@@ -98,7 +103,18 @@ class Restorer:
                     if state not in found or v > found[state][0]:
                         found[state] = (v, w)
             states = found
-        return max((v + self.logs[a][b][0], w) for (a, b), (v, w) in states.items())[1]
+        return max((v + self.logs[a][b][0], w) for (a, b), (v, w) in states.items())[1] + rest
+
+    @staticmethod
+    def plain(token: str) -> str:
+        """A token as it is spelt, in lower case without accents and signs around it."""
+        token = fold(token)
+        return _EDGE.sub("", token) if token and not token.isalnum() else token
+
+    def features(self, token: str) -> list[str]:
+        """Features of the restored word, and of the plain spelling where that may be a word with a doubled letter."""
+        word, plain = self.restore(token), self.plain(token)
+        return features(word) if word == plain or not plain.isalpha() else [*{*features(word), *features(plain)}]
 
     def words(self, text: str) -> set[str]:
         """The distinct tokens of a text, and the letters that are written apart, joined."""
@@ -133,7 +149,7 @@ def learn_evidence(labelled: DataFrame, restorer: Restorer) -> tuple[dict[str, f
                     if token not in known:
                         if len(known) >= KEPT_WORDS:
                             known.clear()
-                        known[token] = features(restorer.restore(token))
+                        known[token] = restorer.features(token)
                     own.update(known[token])
                 for f in own:
                     seen.setdefault(f, [0, 0])[toxic] += 1
@@ -187,7 +203,7 @@ def _strongest(documents: DataFrame, restorer: Restorer, weights: dict[str, floa
                     if (value := known.get(token)) is None:
                         if len(known) >= KEPT_WORDS:
                             known.clear()
-                        value = known[token] = max((weights.get(f, 0.0) for f in features(restorer.restore(token))), default=0.0)
+                        value = known[token] = max((weights.get(f, 0.0) for f in restorer.features(token)), default=0.0)
                     if value > best:
                         best = value
                 out.append(best)
