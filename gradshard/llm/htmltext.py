@@ -49,6 +49,7 @@ LABELLED = (
     (0, "div", "header footer cookie cookies consent gdpr notice alert popup modal overlay newsletter subscribe signup login search share sharing social related"),
     (0, "div", "comment comments comment-list commentlist respond replies reply disqus discussion breadcrumb breadcrumbs pagination tags copyright toolbar recommended"),
     (0, "section", "comment comments related recommended newsletter promo sidebar ads"),
+    (0, "div", "related-posts related-articles related-stories recommended-posts recommended-articles more-articles comments-area comments-section"),
     (0, "p", "ad notice copyright cookie comment"),
     (0, "dialog", "modal popup consent"),
     (0, "button", "btn button"),
@@ -60,6 +61,8 @@ LABELLED = (
 HIDDEN = "script style noscript template svg math iframe object textarea title head select option button datalist canvas audio video"
 #: Elements that do not end a block, and elements without content.
 INLINE = frozenset("a abbr acronym b bdi bdo big cite code data del dfn em font i ins kbd label mark q rp rt ruby s samp small span strike strong sub sup time tt u var wbr".split())
+#: Elements that hold the article by definition, and those around the whole page.
+ARTICLE, PAGE = frozenset(("article", "main")), frozenset(("html", "body"))
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 #: A word in the article scores 1.  The others are cheap, so that an advert doesn't cut an article in two.
 TAG_SCORE, OUTSIDE_SCORE = -0.02, -0.1
@@ -88,8 +91,13 @@ class Extractor:
     def __init__(self) -> None:
         self.weights, self.hidden, self.seen = learn_weights(), frozenset(HIDDEN.split()), {}
 
-    def weight(self, element: str, attributes: str) -> float:
-        """What an opened element adds to the score of the words in it; minus infinity hides them."""
+    def weight(self, element: str, attributes: str) -> tuple[float, float]:
+        """What an opened element adds to the score of the words in it; minus infinity hides them.
+
+        The second number is for words of an article in it.  Around an article a
+        name such as "has-sidebar" speaks of the page's layout, so only whole
+        names count there, not their parts.
+        """
         key = (element, attributes)
         if key not in self.seen:
             names, hidden = [], element in self.hidden
@@ -97,16 +105,21 @@ class Extractor:
                 name, value = m[1].lower(), (m[2] or m[3] or m[4] or "").lower()
                 hidden |= name == "hidden" or name == "aria-hidden" and value == "true" or name == "style" and re.search(r"display\s*:\s*none", value) is not None
                 names += value.split() if name in ("class", "id", "role") else []
-            known = [w for n in names for w in ([self.weights[n]] if n in self.weights else [self.weights[x] for x in re.split(r"[-_]+", n) if x in self.weights])]
-            own = min(known, default=0.0) if min(known, default=0.0) < 0 else max(known, default=0.0)
+            whole = [self.weights[n] for n in names if n in self.weights]
+            parts = [self.weights[x] for n in names if n not in self.weights for x in re.split(r"[-_]+", n) if x in self.weights]
+            around = self._own(element, hidden, whole)
             if len(self.seen) > 100_000:
                 self.seen.clear()
-            self.seen[key] = float("-inf") if hidden else own or self.weights.get(f"<{element}", 0.0)
+            self.seen[key] = (around if element in PAGE else self._own(element, hidden, whole + parts), around)
         return self.seen[key]
 
+    def _own(self, element: str, hidden: bool, known: list[float]) -> float:
+        own = min(known, default=0.0) if min(known, default=0.0) < 0 else max(known, default=0.0)
+        return float("-inf") if hidden else own or self.weights.get(f"<{element}", 0.0)
+
     def extract(self, html: str) -> str:
         """The article's blocks in page order, joined by spaces; empty if no region scores above zero."""
-        open_elements: list[tuple[str, float]] = []
+        open_elements: list[tuple[str, tuple[float, float]]] = []
         parts: list[tuple[float, str]] = []  # score and text; tags have no text but a space where a block ends
         at, around = 0, 0.0
         for m in _PART.finditer(html):
@@ -128,7 +141,8 @@ class Extractor:
                 open_elements.append((element, self.weight(element, m[4])))
             else:
                 continue
-            here = [w for _, w in open_elements]
+            inner = max((i for i, (e, _) in enumerate(open_elements) if e in ARTICLE), default=0)
+            here = [w[i < inner] for i, (_, w) in enumerate(open_elements)]
             around = low if (low := min(here, default=0.0)) < 0 else max(here, default=0.0)
         if at < len(html):
             parts.append((around, html[at:]))
