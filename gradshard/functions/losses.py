@@ -2,7 +2,7 @@
 
 Each loss gives the row loss and the residual ``r``; the row gradient is
 ``r·x``.  Every loss exists as a Column expression (used in Spark jobs) and
-as a NumPy function (used by the per-shard Arrow path and by tests).
+as a NumPy function (used by the trainers).
 
 * logistic: ``loss = log(1 + e^m) - y·m``, ``r = sigmoid(m) - y``; written as
   ``max(m, 0) + log1p(e^-|m|) - y·m`` so that margins of ±1000 stay finite.
@@ -91,24 +91,6 @@ def get_loss(loss: str | Loss) -> Loss:
     return BUILTIN_LOSSES[key]
 
 
-def custom_loss(name: str, column: ColumnLoss, numpy: NumpyLoss | None = None) -> Loss:
-    """Wrap a caller's loss ``(m, y) -> (loss, r)`` given on Columns (and NumPy)."""
+def custom_loss(name: str, column: ColumnLoss | None, numpy: NumpyLoss | None = None) -> Loss:
+    """Wrap a caller's loss ``(m, y) -> (loss, r)``; trainers use the NumPy form, row-wise jobs the Column form."""
     return Loss(name, column, numpy, binary=None)
-
-
-def loss_by_code(codes: list[Loss], code: Column, m: Column, y: Column) -> tuple[Column, Column]:
-    """Row loss and residual when each row names its loss by index into ``codes``.
-
-    Lets runs with different losses share one Spark job.
-    """
-    if len(codes) == 1:
-        return codes[0].columns(m, y)
-    loss_expr = None
-    r_expr = None
-    for i, item in enumerate(codes):
-        lo, r = item.columns(m, y)
-        if loss_expr is None:
-            loss_expr, r_expr = F.when(code == i, lo), F.when(code == i, r)
-        else:
-            loss_expr, r_expr = loss_expr.when(code == i, lo), r_expr.when(code == i, r)
-    return loss_expr, r_expr

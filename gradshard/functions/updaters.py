@@ -6,9 +6,8 @@ With step size ``eta`` and regularisation ``lam``:
 * l2:   ``w' = (1 - eta·lam)·w - eta·g``; ``R = lam·Σw'^2/2``.
 * l1:   ``v = w - eta·g``; ``w' = sign(v)·max(0, |v| - eta·lam)``; ``R = lam·Σ|w'|``.
 
-Weights of ``sync`` and ``local`` fits are updated on the driver, so every
-rule has a NumPy form.  ``tiny_batch`` steps run inside Spark, one per batch
-row, so the built-in rules also have a Column form over ``array<double>``.
+Trainers use the NumPy form.  The built-in rules also have a Column form over
+``array<double>``, for single steps of many stored models.
 """
 
 from __future__ import annotations
@@ -76,20 +75,28 @@ class Updater:
     numpy: NumpyStep
     column: ColumnStep | None = None
     column_penalty: ColumnPenalty | None = None
+    #: Whether every weight's step depends on its own entries alone.
+    by_entry: bool = False
 
     def step(self, w: np.ndarray, g: np.ndarray, eta: float, lam: float) -> tuple[np.ndarray, float]:
         new, pen = self.numpy(np.asarray(w, dtype=float), np.asarray(g, dtype=float), float(eta), float(lam))
         return np.asarray(new, dtype=float), float(pen)
 
+    def step_each(self, w: np.ndarray, g: np.ndarray, eta: float, lam: float) -> np.ndarray:
+        """One step of every row of ``w`` with the same row of ``g``."""
+        if self.by_entry:
+            return self.step(w.ravel(), g.ravel(), eta, lam)[0].reshape(w.shape)
+        return np.array([self.step(a, b, eta, lam)[0] for a, b in zip(w, g)])
+
     def penalty(self, w: np.ndarray, lam: float) -> float:
         """Penalty at ``w``: the rule applied with a zero gradient and zero step."""
         w = np.asarray(w, dtype=float)
         return self.step(w, np.zeros_like(w), 0.0, lam)[1]
 
 
-NONE = Updater("none", _none_np, _none_col, _none_pen_col)
-L2 = Updater("l2", _l2_np, _l2_col, _l2_pen_col)
-L1 = Updater("l1", _l1_np, _l1_col, _l1_pen_col)
+NONE = Updater("none", _none_np, _none_col, _none_pen_col, by_entry=True)
+L2 = Updater("l2", _l2_np, _l2_col, _l2_pen_col, by_entry=True)
+L1 = Updater("l1", _l1_np, _l1_col, _l1_pen_col, by_entry=True)
 
 BUILTIN_UPDATERS: dict[str, Updater] = {x.name: x for x in (NONE, L2, L1)}
 
@@ -107,7 +114,7 @@ def get_updater(penalty: str | Updater) -> Updater:
 def custom_updater(name: str, numpy: NumpyStep, column: ColumnStep | None = None) -> Updater:
     """Wrap a caller's rule ``(w, g, eta, lam) -> (w', R)``.
 
-    The NumPy form serves ``sync`` and ``local``; ``tiny_batch`` also needs
-    the Column form ``(v, g, eta, lam) -> v'`` over arrays.
+    The trainers need the NumPy form only; the Column form is
+    ``(v, g, eta, lam) -> v'`` over arrays.
     """
     return Updater(name, numpy, column, None)

@@ -1,79 +1,11 @@
-"""Vector arithmetic on ``array<double>`` columns that stays inside the JVM.
-
-* The dot product is ``aggregate(zip_with(w, x, *), 0, +)``: two expressions
-  whatever the width, so plans stay small and quick to build every round.
-* A grouped vector sum explodes each row's ``factor · x`` (plus a few scalar
-  columns carried in front) into ``(position, value)`` pairs and sums them by
-  ``(keys, position)``.  The aggregate combines map-side, so only one row per
-  key and position is shuffled, however many rows a key holds.
-"""
+"""Vector arithmetic on ``array<double>`` columns that stays inside the JVM."""
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-
-import numpy as np
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
-def dot(w: Column, x: Column, d_max: int | None = None) -> Column:
-    """``Σ_k w[k]·x[k]`` for arrays of the same length."""
+def dot(w: Column, x: Column) -> Column:
+    """``Σ_k w[k]·x[k]`` for arrays of the same length: two expressions whatever the width."""
     return F.aggregate(F.zip_with(w, x, lambda a, b: a * b), F.lit(0.0), lambda acc, v: acc + v)
-
-
-class VectorSum:
-    """A grouped vector sum whose expressions are built once and reused.
-
-    Calling it on a DataFrame returns ``{key tuple: (vector of length d_max,
-    {scalar name: value})}``: per key, the element-wise sum (or mean) of
-    ``factor · x`` and of a few scalar columns.  Positions past a row's length
-    count as absent; absent everywhere gives 0.  One small row per key and
-    position reaches the driver.
-    """
-
-    def __init__(
-        self,
-        keys: Sequence[str],
-        x: Column,
-        factor: Column,
-        d_max: int,
-        scalars: dict[str, Column] | None = None,
-        mean: bool = False,
-    ):
-        scalars = scalars or {}
-        self.names = list(scalars)
-        self.keys = list(keys)
-        self.d_max = d_max
-        ns = len(self.names)
-        arr = F.concat(F.array(*[c.cast("double") for c in scalars.values()]), x) if ns else x
-        self._cols = [*self.keys, factor.cast("double").alias("_r"), F.posexplode(arr).alias("_pos", "_x")]
-        val = F.when(F.col("_pos") < F.lit(ns), F.col("_x")).otherwise(F.col("_x") * F.col("_r"))
-        self._agg = (F.avg if mean else F.sum)(val).alias("_s")
-
-    def __call__(self, df: DataFrame) -> dict[tuple, tuple[np.ndarray, dict]]:
-        ns = len(self.names)
-        out: dict[tuple, tuple[np.ndarray, dict]] = {}
-        for row in df.select(*self._cols).groupBy(*self.keys, "_pos").agg(self._agg).collect():
-            key = tuple(row[k] for k in self.keys)
-            if key not in out:
-                out[key] = (np.zeros(self.d_max), {n: None for n in self.names})
-            pos, s = row["_pos"], row["_s"]
-            if pos < ns:
-                out[key][1][self.names[pos]] = s
-            elif s is not None:
-                out[key][0][pos - ns] = s
-        return out
-
-
-def vector_sums(
-    df: DataFrame,
-    keys: Sequence[str],
-    x: Column,
-    factor: Column,
-    d_max: int,
-    scalars: dict[str, Column] | None = None,
-    mean: bool = False,
-) -> dict[tuple, tuple[np.ndarray, dict]]:
-    """One-off :class:`VectorSum` over ``df``."""
-    return VectorSum(keys, x, factor, d_max, scalars, mean)(df)

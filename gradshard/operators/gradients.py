@@ -20,8 +20,6 @@ from gradshard.functions.losses import BUILTIN_LOSSES, Loss, get_loss
 from gradshard.functions.vectors import dot
 from gradshard.operators.sharding import number_batches, shard_of
 
-WEIGHT_TABLE_MAX_ROWS = 1_000_000
-
 
 def active_models(models: DataFrame) -> DataFrame:
     """Per dataset, its active model: latest ``trained_at``, ties to the larger ``model_id``.
@@ -94,16 +92,14 @@ def per_row_loss(scored: DataFrame) -> DataFrame:
 
 
 def gradient_sums(scored: DataFrame, keys: list[str]) -> DataFrame:
-    """Per key and feature: Σ r·x_k, and per key Σ loss and the row count."""
-    per_feature = (
-        scored.select(*keys, "r", F.posexplode("features").alias("feature_idx", "_x"))
-        .groupBy(*keys, "feature_idx")
-        .agg(F.sum(F.col("r") * F.col("_x")).alias("gradient_sum"))
-    )
-    totals = scored.groupBy(*keys).agg(F.sum("loss").alias("loss_sum"), F.count(F.lit(1)).alias("rows"))
-    # totals holds one row per key (datasets x shards): small next to the rows.
-    return per_feature.join(F.broadcast(totals), keys).select(
-        *keys, F.col("feature_idx").cast("int").alias("feature_idx"), "gradient_sum", "loss_sum", "rows"
+    """Per key and feature: Σ r·x_k, and per key Σ loss and the row count.
+
+    Every row of a key has the same features, so loss and count are summed along
+    with each feature instead of being joined to it.
+    """
+    each = scored.select(*keys, "r", "loss", F.posexplode("features").alias("feature_idx", "_x"))
+    return each.groupBy(*keys, F.col("feature_idx").cast("int").alias("feature_idx")).agg(
+        F.sum(F.col("r") * F.col("_x")).alias("gradient_sum"), F.sum("loss").alias("loss_sum"), F.count(F.lit(1)).alias("rows")
     )
 
 

@@ -3,8 +3,8 @@
 Raw deliveries repeat (exact copies), are re-delivered (same content, later
 ``ingested_at``) and corrected (same ``example_id``, new content, later
 ``ingested_at``).  Per ``example_id`` the row with the greatest
-``ingested_at`` wins; if several different rows share that time the id is
-set aside as a ``conflict``.  The winner is valid when its dataset exists and
+``ingested_at`` wins; if rows of different dataset, label or features share that
+time the id is set aside as a ``conflict``.  The winner is valid when its dataset exists and
 is dense, its label is finite and fits the dataset's coding ('01': 0/1,
 'pm1': -1/+1 mapped to 0/1, 'real': any) and its features are a full-length
 array of finite numbers.
@@ -60,31 +60,42 @@ def check_catalog_size(datasets: DataFrame) -> None:
 
 
 def latest_examples(examples: DataFrame) -> DataFrame:
-    """One row per ``example_id``: the latest delivery, a conflict flag and raw row count."""
-    content = ["dataset_id", "source", "label", "features", "event_time"]
-    copies = examples.groupBy("example_id", "ingested_at", *content).agg(F.count(F.lit(1)).alias("_copies"))
+    """One row per ``example_id``: the latest delivery, a conflict flag and raw row count.
+
+    Latest deliveries that differ only in source or event_time are one delivery,
+    with the least source and the earliest event_time.
+    """
+    content = ["dataset_id", "label", "features"]
+    copies = examples.groupBy("example_id", "ingested_at", *content).agg(
+        F.count(F.lit(1)).alias("_copies"), F.min("source").alias("source"), F.min("event_time").alias("event_time")
+    )
     h = content_hash(content, "features")
     ts = F.unix_micros("ingested_at")
+    latest_first = lambda c: F.struct((-ts).alias("t"), c.alias("v"))
     staged = copies.select(
         "example_id",
         "_copies",
         F.struct(ts.alias("t"), h.alias("h")).alias("_hi"),
-        F.struct((-ts).alias("t"), h.alias("h")).alias("_lo"),
-        F.struct(*[F.col(c) for c in ("dataset_id", "label", "features")]).alias("_row"),
+        latest_first(h).alias("_lo"),
+        latest_first(F.col("source")).alias("_source"),
+        latest_first(F.col("event_time")).alias("_event_time"),
+        F.struct(*content).alias("_row"),
     )
     per_id = staged.groupBy("example_id").agg(
         F.sum("_copies").alias("raw_rows"),
         F.max("_hi").alias("_hi"),
-        F.min("_lo").alias("_lo"),
+        *(F.min(c).alias(c) for c in ("_lo", "_source", "_event_time")),
         F.max_by("_row", "_hi").alias("_row"),
     )
     return per_id.select(
         "example_id",
         "raw_rows",
-        (F.col("_hi.h") != F.col("_lo.h")).alias("conflict"),
+        (F.col("_hi.h") != F.col("_lo.v")).alias("conflict"),
         F.col("_row.dataset_id").alias("dataset_id"),
         F.col("_row.label").alias("label"),
         F.col("_row.features").alias("features"),
+        F.col("_source.v").alias("source"),
+        F.col("_event_time.v").alias("event_time"),
     )
 
 
@@ -92,7 +103,7 @@ def classify_examples(examples: DataFrame, datasets: DataFrame) -> DataFrame:
     """Latest row per example id with its validation ``reason`` ('ok' when clean).
 
     Columns: example_id, dataset_id, raw_rows, reason, label (in 0/1 coding for
-    binary data), features.
+    binary data), features, source and event_time.
     """
     return classify_latest(latest_examples(examples), dataset_catalog(datasets))
 
@@ -127,6 +138,7 @@ def classify_latest(latest: DataFrame, cat: DataFrame) -> DataFrame:
         reason.alias("reason"),
         mapped.cast("double").alias("label"),
         "features",
+        *(c for c in ("source", "event_time") if c in latest.columns),
     )
 
 
@@ -172,7 +184,7 @@ WITH top AS (
   QUALIFY ingested_at = max(ingested_at) OVER (PARTITION BY example_id)
 ), per AS (
   SELECT example_id,
-         count(DISTINCT struct_pack(d := dataset_id, s := source, l := label, f := features, e := event_time)) AS variants,
+         count(DISTINCT struct_pack(d := dataset_id, l := label, f := features)) AS variants,
          any_value(dataset_id) AS dataset_id, any_value(label) AS label, any_value(features) AS features
   FROM top GROUP BY example_id
 ), cls AS (

@@ -28,6 +28,10 @@ from gradshard.functions.hashing import uniform
 from gradshard.session import checkpoint_dir
 
 
+#: Most (partition, group) counts that are broadcast to number rows.
+BROADCAST_GROUPS = 500_000
+
+
 def shard_of(row_id: Column, num_shards: Column | int) -> Column:
     """``pmod(id, P)`` as int."""
     p = F.lit(num_shards) if isinstance(num_shards, int) else num_shards
@@ -121,7 +125,9 @@ def number_batches(
     )
     b = F.lit(batch_size) if isinstance(batch_size, int) else batch_size
     pos0 = F.col("_mono") - F.col("_first") + F.col("_before")
-    out = tagged.join(F.broadcast(offsets), ["_pid", *keys]).withColumn(
+    # groups can be as many as the data has runs or shards, so their table is only broadcast while it is small
+    few = offsets.limit(BROADCAST_GROUPS + 1).count() <= BROADCAST_GROUPS
+    out = tagged.join(F.broadcast(offsets) if few else offsets.hint("shuffle_hash"), ["_pid", *keys]).withColumn(
         "batch", F.floor(pos0 / b.cast("bigint")).cast("bigint")
     )
     checkpoint_dir(spark)

@@ -333,6 +333,14 @@ def _train_sparse_tiny(valid, objectives, rounds, step_size, num_shards, local_s
         entries.unpersist()
 
 
+def sparse_margins(rows: DataFrame, weights: DataFrame) -> DataFrame:
+    """The rows with their margin `m` at weights (dataset_id, feature_idx, weight); indices without a weight count 0."""
+    entry = F.explode(F.arrays_zip("indices", "values")).alias("e")
+    entries = rows.select("dataset_id", "id", entry).select("dataset_id", "id", F.col("e.indices").alias("feature_idx"), F.col("e.values").alias("value"))
+    sums = entries.join(weights, ["dataset_id", "feature_idx"]).groupBy("dataset_id", "id").agg(F.sum(F.col("weight") * F.col("value")).alias("m"))
+    return rows.join(sums, ["dataset_id", "id"], "left").withColumn("m", F.coalesce("m", F.lit(0.0)))
+
+
 def sparse_objective(valid: DataFrame, weights: DataFrame, loss: str | None, penalty: str, reg_param: float) -> dict:
     """Per dataset: mean loss over all rows at ``weights`` plus the penalty there."""
     ent = valid.select("dataset_id", "id", F.explode(F.arrays_zip("indices", "values")).alias("_e")).select(

@@ -48,17 +48,20 @@ def read_catalog(datasets: DataFrame) -> dict[int, Row]:
     return {r["dataset_id"]: r for r in datasets.collect()}
 
 
-def load_clean(spark: SparkSession, root: str) -> CleanData:
+def load_clean(spark: SparkSession, root: str, keep: tuple[str, ...] = ()) -> CleanData:
     """Prepare the clean training rows of ``root`` and cache them for the fits.
 
+    keep: further columns of the clean rows, `source` or `event_time`.
+
     The classified examples are cached once, so the clean rows, the
     quarantine and their writes all reuse one de-duplication pass.
     """
     examples = read_table(spark, root, "examples")
     datasets = read_table(spark, root, "datasets")
-    classified = classify_examples(examples, datasets).persist(StorageLevel.MEMORY_AND_DISK)
+    needed = ("example_id", "dataset_id", "reason", "label", "features", *keep)
+    classified = classify_examples(examples, datasets).select(*needed).persist(StorageLevel.MEMORY_AND_DISK)
     clean = classified.where(F.col("reason") == "ok").select(
-        F.col("example_id").alias("id"), "dataset_id", "label", "features"
+        F.col("example_id").alias("id"), "dataset_id", "label", "features", *keep
     )
     quarantine = classified.where(F.col("reason") != "ok").select("example_id", "reason")
     counts = {r["dataset_id"]: r["n"] for r in clean.groupBy("dataset_id").agg(F.count(F.lit(1)).alias("n")).collect()}
@@ -93,6 +96,12 @@ def runs_by_task(data: CleanData, **settings) -> list[RunSpec]:
     return runs
 
 
+def task_run(row: Row, **settings) -> RunSpec:
+    """A run of a catalog row's dataset, keyed by its id, with the task's default loss unless settings name another."""
+    named = {"key": int(row["dataset_id"]), "loss": task_loss_name(row["task"])} | settings
+    return RunSpec(dataset_id=int(row["dataset_id"]), n_features=int(row["n_features"]), **named)
+
+
 def weights_frame(spark: SparkSession, weights: dict[int, np.ndarray], key: str = "dataset_id") -> DataFrame:
     rows = [(int(k), int(i), float(v) + 0.0) for k, w in sorted(weights.items()) for i, v in enumerate(w)]
     return spark.createDataFrame(rows, f"{key} bigint, feature_idx int, weight double")

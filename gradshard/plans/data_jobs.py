@@ -181,15 +181,18 @@ def gradient_sparse(spark: SparkSession, root: str) -> DataFrame:
 
 
 def _sparse_fit(spark: SparkSession, root: str, job: str, **settings) -> DataFrame:
-    from gradshard.operators.sparse import train_sparse, valid_sparse_rows
+    from gradshard.operators.sparse import valid_sparse_rows
+    from gradshard.plans.sparse_fits import fit_by_task
 
     valid, rejected = valid_sparse_rows(read_table(spark, root, "sparse_examples"), read_table(spark, root, "datasets"))
-    fit = train_sparse(valid, **settings)
-    out = fit.weights.select("dataset_id", F.col("idx").cast("int").alias("feature_idx"), F.col("w").alias("weight"))
+    rows = valid.persist()
+    weights, history = fit_by_task(rows, **settings)
     store = job_store(spark, job)
     store.write("rejected", rejected)
-    store.write("loss_history", spark.createDataFrame(fit.history, "dataset_id bigint, round int, loss double"))
-    return spark.read.parquet(store.write("model", out))
+    store.write("loss_history", history)
+    model = spark.read.parquet(store.write("model", weights))
+    rows.unpersist()
+    return model
 
 
 def sparse_train_sync(spark: SparkSession, root: str) -> DataFrame:

@@ -12,7 +12,8 @@ from gradshard.functions.hashing import uniform
 from gradshard.functions.losses import LOGISTIC, custom_loss
 from gradshard.functions.updaters import custom_updater
 from gradshard.operators.gradients import active_models
-from gradshard.plans.common import CleanData, load_clean, runs_by_task, weights_frame, write_fit_outputs
+from gradshard.plans.common import CleanData, load_clean, runs_by_task, task_run, weights_frame, write_fit_outputs
+from gradshard.plans.optimum import logistic_optimum
 from gradshard.plans.presets import PRESETS, fit_preset
 from gradshard.plans.trainer import FitResult, RunSpec, Trainer
 from gradshard.sources.tables import read_table
@@ -405,66 +406,31 @@ def train_resume_after_stop(spark: SparkSession, root: str, rounds: int = 30, st
         data.release()
 
 
-def objective_optimum(spark: SparkSession, root: str, reg_param: float = 0.01, max_iter: int = 50) -> DataFrame:
-    """Exact minimiser of the L2-penalised logistic objective per binary dataset, by Newton's method.
-
-    Each iteration is one Spark job that sums, per dataset, the gradient and
-    the Hessian ``Σ p(1-p)·x·xᵀ`` over its rows (intercept feature first, all
-    weights penalised); the d×d system is solved on the driver.
-    """
+def objective_optimum(spark: SparkSession, root: str, reg_param: float = 0.01) -> DataFrame:
+    """Exact minimiser of the L2-penalised logistic objective per binary dataset (intercept first, penalised too)."""
     data = load_clean(spark, root)
     try:
-        runs = [RunSpec(key=int(r["dataset_id"]), dataset_id=int(r["dataset_id"]), n_features=int(r["n_features"]),
-                        loss="logistic", penalty="l2", reg_param=reg_param, rounds=0, fit_intercept=True)
-                for r in data.datasets("binary")]
-        tr = Trainer(data.clean, runs, "sync")
-        table = tr.table()
-        n = tr.n
-        w = {k: np.zeros(s.d) for k, s in tr.runs.items()}
-        m = F.aggregate(F.zip_with(F.col("_w"), F.col("x"), lambda a, b: a * b), F.lit(0.0), lambda acc, v: acc + v)
-        p = F.lit(1.0) / (F.lit(1.0) + F.exp(-F.col("_m")))
-        pairs = F.inline(F.flatten(F.transform(
-            F.col("x"), lambda xi, i: F.transform(F.col("x"), lambda xj, j: F.struct(i.alias("i"), j.alias("j"), (xi * xj).alias("v")))
-        )))
-        active = set(w)
-        for _ in range(max_iter):
-            if not active:
-                break
-            base = table.join(tr._weights_frame({k: w[k] for k in active}, False), "_g").select(
-                "_g", "x", "label", m.alias("_m")
-            ).select("_g", "x", (p - F.col("label")).alias("_r"), (p * (F.lit(1.0) - p)).alias("_h"))
-            grad_rows = base.select("_g", "_r", F.posexplode("x").alias("i", "v")).groupBy("_g", "i").agg(
-                F.sum(F.col("_r") * F.col("v")).alias("s")
-            ).collect()
-            hess_rows = base.select("_g", "_h", pairs).groupBy("_g", "i", "j").agg(
-                F.sum(F.col("_h") * F.col("v")).alias("s")
-            ).collect()
-            g = {k: np.zeros(tr.runs[k].d) for k in active}
-            h = {k: np.zeros((tr.runs[k].d, tr.runs[k].d)) for k in active}
-            for r in grad_rows:
-                g[r["_g"]][r["i"]] = r["s"]
-            for r in hess_rows:
-                h[r["_g"]][r["i"], r["j"]] = r["s"]
-            done = set()
-            for k in active:
-                gk = g[k] / n[k] + reg_param * w[k]
-                hk = h[k] / n[k] + reg_param * np.eye(len(w[k]))
-                step = np.linalg.solve(hk, gk)
-                w[k] = w[k] - step
-                if np.max(np.abs(step)) < 1e-13:
-                    done.add(k)
-            active -= done
-        losses = tr.mean_loss(w)
-        rows = []
-        for k in sorted(w):
-            obj = losses[k] + reg_param * float(np.dot(w[k], w[k])) / 2
-            rows.extend((k, i, float(v), obj) for i, v in enumerate(w[k]))
-        tr.close()
+        runs = [task_run(r, penalty="l2", reg_param=reg_param, rounds=0, fit_intercept=True) for r in data.datasets("binary")]
+        trainer = Trainer(data.clean, runs, "sync")
+        weights, objective = logistic_optimum(trainer)
+        trainer.close()
+        rows = [(k, i, float(v), float(objective[k])) for k, w in sorted(weights.items()) for i, v in enumerate(w)]
         return spark.createDataFrame(rows, "dataset_id bigint, feature_idx int, weight double, objective double")
     finally:
         data.release()
 
 
+def train_local_by_source(spark: SparkSession, root: str, rounds: int = 20, local_steps: int = 5) -> DataFrame:
+    """Logistic models with every data feed as a shard of its own; feeds count equally, however few rows they have."""
+    data = load_clean(spark, root, keep=("source",))
+    try:
+        rows = data.clean.withColumn("part", F.xxhash64("source")).drop("source")
+        runs = [task_run(r, rounds=rounds, local_steps=local_steps, shard_by_part=True) for r in data.datasets("binary")]
+        return write_fit_outputs(spark, "train_local_by_source", data, Trainer(rows, runs, "local").fit())
+    finally:
+        data.release()
+
+
 _EMBEDDING_ROWS_SQL = """
 SELECT 0 AS ds, vec_id AS id, CASE WHEN label < 5 THEN 1.0 ELSE 0.0 END AS y, k, CAST(embedding[k + 1] AS DOUBLE) AS x
 FROM embeddings, range(64) AS t(k)

@@ -2,9 +2,17 @@
 
 from __future__ import annotations
 
+import time
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from gradshard.functions.hashing import uniform
+from gradshard.operators.sparse import sparse_margins
 from gradshard.plans.common import job_store
+from gradshard.plans.sparse_fits import MOST_INDICES, named_weights, occurring_indices, sparse_run
+from gradshard.plans.trainer import Trainer
+from gradshard.session import checkpoint_dir
 from gradshard.sources import libsvm as L
 
 
@@ -46,39 +54,55 @@ MODEL_LOSS = {"logistic": "logistic", "svm": "hinge", "lasso": "squared"}
 def strategy_benchmark(spark: SparkSession, folder: str, step_size: float = 1.0, n_rounds: int = 5) -> DataFrame:
     """Load a LIBSVM folder once, fit logistic, SVM and lasso with each trainer, report final objectives.
 
-    The parsed rows are checkpointed and cached for all ten fits.  Fits with the
-    same trainer and number of rounds share one loop, and `seconds` is the wall
-    time of that loop; the load time goes to the job's table.
+    The parsed rows are cached for all ten fits.  `seconds` is a fit's wall time,
+    packing its rows included; the load time goes to the job's table.
     """
-    import time
-
-    from pyspark.sql import functions as F
-
-    from gradshard.operators.sparse import Objective, sparse_objective, train_sparse_together
-    from gradshard.session import checkpoint_dir
-
     start = time.time()
-    training, quarantine = L.to_training(L.read_lines(spark, folder))
-    checkpoint_dir(spark)
-    rows = training.select(
-        "id", F.lit(0).cast("bigint").alias("dataset_id"), F.lit("binary").alias("_task"), "label", "indices", "values"
-    ).checkpoint(eager=True).persist()
-    rows.count()
+    rows, quarantine = _single_dataset(spark, folder)
     load_seconds = time.time() - start
-    loops: dict[tuple[str, int], list[tuple]] = {}
-    for fit in BENCHMARK_FITS:
-        kind = "sync" if fit[1] == "stock" else fit[1]
-        loops.setdefault((kind, fit[2] * n_rounds), []).append(fit)
     out = []
-    for (kind, rounds), members in loops.items():
-        t0 = time.time()
-        objectives = [Objective(MODEL_LOSS[model], penalty, lam) for model, _, _, penalty, lam in members]
-        fits = train_sparse_together(rows, objectives, rounds, step_size, kind, num_shards=2, local_steps=1, batch_size=20)
-        seconds = time.time() - t0
-        for (model, trainer, *_), objective, fit in zip(members, objectives, fits):
-            out.append((model, trainer, rounds, sparse_objective(rows, fit.weights, *objective).get(0), seconds))
+    indices = occurring_indices(rows, most=MOST_INDICES)
+    for model, kind, times, penalty, lam in BENCHMARK_FITS if indices else []:
+        start = time.time()
+        run = sparse_run(0, "binary", indices, loss=MODEL_LOSS[model], penalty=penalty, reg_param=lam, step_size=step_size, rounds=times * n_rounds)
+        fit = Trainer(rows, [run], "sync" if kind == "stock" else kind, indices=indices).fit(score_final=True)
+        out.append((model, kind, run.rounds, fit.final_loss[0] + fit.final_penalty(0), time.time() - start))
     store = job_store(spark, "strategy_benchmark")
     store.write("timings", spark.createDataFrame([("load", load_seconds)], "step string, seconds double"))
     store.write("quarantine", quarantine)
     rows.unpersist()
     return spark.createDataFrame(out, "model string, trainer string, rounds int, final_objective double, seconds double")
+
+
+def _single_dataset(spark: SparkSession, folder: str) -> tuple[DataFrame, DataFrame]:
+    """The accepted rows of a LIBSVM folder as one cached dataset, and its rejected lines."""
+    training, quarantine = L.to_training(L.read_lines(spark, folder))
+    checkpoint_dir(spark)
+    return training.select("id", F.lit(0).cast("bigint").alias("dataset_id"), "label", "indices", "values").checkpoint().persist(), quarantine
+
+
+def libsvm_train_and_score(spark: SparkSession, folder: str, rounds: int = 50, fraction: float = 0.1) -> DataFrame:
+    """Train a logistic model on a hashed 80% of the rows of a LIBSVM folder and score the other 20%.
+
+    Returns id, label, probability and prediction of every test row.  Indices that
+    no training row has weigh 0.  Rejected lines, the model and its accuracy next
+    to the majority rate are written as tables.
+    """
+    rows, quarantine = _single_dataset(spark, folder)
+    test = uniform(F.lit("holdout"), F.col("id")) >= 0.8
+    train = rows.where(~test)
+    indices = occurring_indices(train, most=MOST_INDICES)
+    weights = spark.createDataFrame([], "dataset_id bigint, feature_idx int, weight double")
+    if indices:
+        run = sparse_run(0, "binary", indices, penalty="l2", reg_param=0.01, rounds=rounds, fraction=fraction)
+        weights = named_weights(spark, Trainer(train, [run], "sync", indices=indices).fit(), indices).drop("run")
+    store = job_store(spark, "libsvm_train_and_score")
+    store.write("quarantine", quarantine)
+    model = spark.read.parquet(store.write("model", weights))
+    probability = 1 / (1 + F.exp(-F.col("m")))
+    scored = sparse_margins(rows.where(test), model).select("id", "label", probability.alias("probability"), (probability > 0.5).cast("double").alias("prediction"))
+    scores = spark.read.parquet(store.write("scores", scored))
+    rate = F.avg("label")
+    store.write("metrics", scores.agg(F.count("*").alias("rows"), F.avg((F.col("prediction") == F.col("label")).cast("double")).alias("accuracy"), F.greatest(rate, 1 - rate).alias("majority_rate")))
+    rows.unpersist()
+    return scores

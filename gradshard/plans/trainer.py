@@ -1,12 +1,10 @@
 """The round loop shared by the three training strategies.
 
 Many independent runs (one per dataset, or one per requested setting) are
-trained together: the training table carries a run key ``_g`` and every
-round is a single Spark job over the cached table for all active runs.  The
-current weights travel as a small broadcast table (one row per run, or per
-run and shard); the job returns one aggregated row per run (per shard, per
-shard for tiny batches), and the update rule is applied to those few vectors
-on the driver.  No training row leaves the executors.
+trained together: rows are stored once per dataset, and every round is a single
+Spark job that carries the current weights of all active runs to the rows and
+returns sums (per run, or per run and shard).  The update rule is applied to those
+few vectors on the driver.  No training row leaves the executors.
 
 Per round ``i`` (``eta_t = alpha / sqrt(t)``, ``U`` the update rule, ``R`` its
 penalty, ``n`` the run's rows, ``f`` the fraction):
@@ -17,45 +15,45 @@ penalty, ``n`` the run's rows, ``f`` the fraction):
   ``v = U(v, Σ_S r·x / c, eta_t)`` with ``S = {u(salt:i:j, id) <= f}``,
   ``c = n·f / P'`` (``P'`` non-empty shards) and ``t = (i-1)+T+j`` (or
   ``(i-1)·K+j`` with the ``steps`` clock); ``w`` is the plain mean of the shard
-  models.  Each local step is one aggregate grouped by shard, so a shard is
-  never gathered into one task.
+  models.  A local step is one sum per shard, so a shard is never gathered into
+  one task.
 * tiny_batch: every batch of B consecutive sampled rows (by id, per shard)
   gets ``g_b`` = mean ``r·x`` at the shared ``w`` and ``v_j = U(v_{j-1}, g_b,
   eta_t)`` with ``t = i·T`` (or ``(i-1)·K+j``); the shard model is the plain
   mean of the batch models ``v_K`` and ``w`` the plain mean over shards with a
   non-empty sample.  With ``refresh_gradient`` each step recomputes the batch
-  gradient at ``v_{j-1}``.  Batches hold at most B rows, so the per-batch work
-  is bounded.
+  gradient at ``v_{j-1}``.
 """
 
 from __future__ import annotations
 
 import math
-from dataclasses import dataclass, field, replace
+from collections.abc import Iterable, Iterator
+from dataclasses import dataclass, field
 
 import numpy as np
-from pyspark import StorageLevel
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from gradshard.functions.literals import values_frame
-from gradshard.functions.losses import Loss, get_loss, loss_by_code
+from gradshard.functions.hashing import uniform_py
+from gradshard.functions.losses import Loss, get_loss
 from gradshard.functions.updaters import Updater, get_updater
-from gradshard.functions.vectors import VectorSum, dot
-from gradshard.operators.prepare import all_finite, finite
 from gradshard.operators.sharding import in_sample, number_batches, shard_of
-from gradshard.session import checkpoint_dir
+from gradshard.plans.blocks import Block, RowBlocks, Shape, row_struct
 
 TRAINERS = ("sync", "local", "tiny_batch")
 CLOCKS = ("reference", "steps")
-# Broadcast budget for the per-round weight table (runs x shards x features).
-WEIGHTS_BROADCAST_BYTES = 256 * 1024 * 1024
 
 
 @dataclass
 class RunSpec:
-    """Settings of one training run over the rows of one dataset."""
+    """Settings of one training run over the rows of one dataset.
+
+    Rows may be dealt to parts by a column `part`.  A run then uses all of them,
+    only those of `only_part`, or all but those of `left_out_part`; with
+    `shard_by_part` the parts are the shards of local training.
+    """
 
     key: int
     dataset_id: int
@@ -74,11 +72,37 @@ class RunSpec:
     refresh_gradient: bool = False
     fit_intercept: bool = False
     initial: np.ndarray | None = None
+    only_part: int | None = None
+    left_out_part: int | None = None
+    shard_by_part: bool = False
 
     @property
     def d(self) -> int:
         return self.n_features + (1 if self.fit_intercept else 0)
 
+    def eta(self, t: float) -> float:
+        return self.step_size / math.sqrt(t)
+
+    def uses(self, part: int, held_out: bool = False) -> bool:
+        """Whether rows of a part are trained on; with `held_out`, whether they are left out."""
+        if self.left_out_part is not None:
+            return (part == self.left_out_part) == held_out
+        return not held_out and self.only_part in (None, part)
+
+    def margins(self, x: np.ndarray, w: np.ndarray) -> np.ndarray:
+        return w[0] + x @ w[1:] if self.fit_intercept else x @ w
+
+    def shards(self, block: Block) -> list[tuple[int, np.ndarray]]:
+        """The rows of a block by shard."""
+        if self.shard_by_part:
+            return [(block.part, np.arange(len(block.labels)))]
+        shard = block.ids % self.num_shards
+        return [(p, np.flatnonzero(shard == p)) for p in np.unique(shard).tolist()]
+
+    def gradient(self, x: np.ndarray, r: np.ndarray) -> np.ndarray:
+        """Sum of r·x, the intercept's constant 1 first."""
+        return np.r_[r.sum(), r @ x] if self.fit_intercept else r @ x
+
 
 @dataclass
 class FitResult:
@@ -91,6 +115,8 @@ class FitResult:
     sampled: dict[tuple[int, int], int] = field(default_factory=dict)
     final_loss: dict[int, float] = field(default_factory=dict)
     runs: dict[int, RunSpec] = field(default_factory=dict)
+    #: Objective of the shared weights before each round, by (run, round); known where every row is used.
+    shared: dict[tuple[int, int], float] = field(default_factory=dict)
 
     def final_penalty(self, key: int) -> float:
         spec = self.runs[key]
@@ -129,11 +155,22 @@ def _f(x):
     return None if x is None else float(x)
 
 
+@dataclass(frozen=True)
+class Measure:
+    """Rows scored, their summed loss, those whose class is right, and the sum of their labels."""
+
+    rows: int
+    loss: float
+    hits: int
+    labels: float
+
+
 def validate_run(spec: RunSpec, trainer: str) -> None:
     """Raise ``ValueError`` for settings the trainers cannot run."""
     if trainer not in TRAINERS:
         raise ValueError(f"unknown trainer {trainer!r}")
-    get_loss(spec.loss)
+    if get_loss(spec.loss).numpy is None:
+        raise ValueError("training needs the NumPy form of a loss")
     get_updater(spec.penalty)
     if spec.step_size is None or not spec.step_size > 0:
         raise ValueError("step_size must be positive")
@@ -155,163 +192,94 @@ def validate_run(spec: RunSpec, trainer: str) -> None:
         raise ValueError("n_features must be at least 1")
     if spec.initial is not None and len(spec.initial) != spec.d:
         raise ValueError(f"initial weights of run {spec.key} have length {len(spec.initial)}, expected {spec.d}")
-    if trainer == "tiny_batch" and get_updater(spec.penalty).column is None:
-        raise ValueError("tiny_batch needs an update rule with a Column form")
+    if trainer == "tiny_batch" and spec.shard_by_part:
+        raise ValueError("tiny batches are cut from shards by id")
 
 
 class Trainer:
     """Fits a set of runs with one strategy over one clean training table.
 
-    ``rows`` has (id, dataset_id, label, features).  Rows are joined to the
-    runs of their dataset (a broadcast of the small run table), checked in one
-    pass, and cached for the rounds.
+    ``rows`` has (id, dataset_id, label, features) and, where runs name parts,
+    part.  Rows are packed and checked once; runs of one dataset share them.  With
+    ``empty_runs``, runs without rows keep their starting weights.
+
+    Sparse rows have indices and values instead of features.  ``indices`` then
+    holds each dataset's indices in ascending order; weights follow that order.
     """
 
-    def __init__(
-        self,
-        rows: DataFrame,
-        runs: list[RunSpec],
-        trainer: str,
-        loss_override: Loss | None = None,
-        state=None,
-        stop_after: int | None = None,
-    ):
-        self.state = state
-        self.stop_after = stop_after
+    def __init__(self, rows: DataFrame, runs: list[RunSpec], trainer: str, state=None, stop_after: int | None = None, empty_runs: bool = False,
+                 indices: dict[int, np.ndarray] | None = None):
         if state is not None and trainer != "sync":
             raise ValueError("saving state each round is supported for the sync trainer")
+        if empty_runs and trainer != "sync":
+            raise ValueError("runs without rows are supported for the sync trainer")
         if not runs:
             raise ValueError("no runs to fit")
-        keys = [r.key for r in runs]
-        if len(set(keys)) != len(keys):
+        if len({r.key for r in runs}) != len(runs):
             raise ValueError("run keys must be unique")
         for r in runs:
             validate_run(r, trainer)
-        self.spark = rows.sparkSession
-        self.trainer = trainer
+            if r.n_features != next(o.n_features for o in runs if o.dataset_id == r.dataset_id):
+                raise ValueError(f"runs of dataset {r.dataset_id} differ in their number of features")
+        self.indices = indices or {}
+        if indices and trainer == "tiny_batch" and any(r.fit_intercept or not get_updater(r.penalty).by_entry for r in runs):
+            raise ValueError("tiny batches of sparse rows need a rule that works on single weights, and no intercept")
+        self.state, self.stop_after, self.empty_runs = state, stop_after, empty_runs
+        self.rows, self.trainer = rows, trainer
         self.runs = {r.key: r for r in runs}
-        self.losses: list[Loss] = []
-        for r in runs:
-            lo = loss_override or get_loss(r.loss)
-            if lo not in self.losses:
-                self.losses.append(lo)
-        self.loss_code = {r.key: self.losses.index(loss_override or get_loss(r.loss)) for r in runs}
-        self.d_max = max(r.d for r in runs)
-        width = sum(r.d * (r.num_shards if trainer == "local" else 1) for r in runs) * 8
-        if width > WEIGHTS_BROADCAST_BYTES:
-            raise ValueError(f"weight table of {width} bytes exceeds the broadcast budget")
-        self.rows = rows
-        self._table: DataFrame | None = None
         self.n: dict[int, int] = {}
         self.shards: dict[int, list[int]] = {}
-
-    # -- preparation -------------------------------------------------------
-
-    def _runs_frame(self) -> DataFrame:
-        data = [
-            (
-                r.key,
-                int(r.dataset_id),
-                self.loss_code[r.key],
-                float(r.fraction),
-                str(r.salt),
-                int(r.num_shards),
-                bool(r.fit_intercept),
-                int(r.d),
-                bool(get_loss(r.loss).binary) if get_loss(r.loss).binary is not None else False,
-            )
-            for r in self.runs.values()
-        ]
-        cols = [
-            ("_g", "bigint"), ("_ds", "bigint"), ("_loss", "int"), ("_f", "double"), ("_salt", "string"),
-            ("_P", "int"), ("_icpt", "boolean"), ("_d", "int"), ("_bin", "boolean"),
-        ]
-        return F.broadcast(values_frame(self.spark, cols, data))
-
-    def table(self) -> DataFrame:
-        """The cached training table: (_g, id, label, x, shard, _loss, _f, _salt)."""
-        if self._table is not None:
-            return self._table
-        runs = self._runs_frame()
-        j = self.rows.join(runs, self.rows["dataset_id"] == runs["_ds"])
-        x = F.when(F.col("_icpt"), F.concat(F.array(F.lit(1.0)), F.col("features"))).otherwise(F.col("features"))
-        t = j.select(
-            "_g",
-            "id",
-            F.col("label").cast("double").alias("label"),
-            x.cast("array<double>").alias("x"),
-            shard_of(F.col("id"), F.col("_P")).alias("shard"),
-            "_loss",
-            "_f",
-            "_salt",
-            "_d",
-            "_bin",
-        )
-        t = _cut_lineage(t)
-        self._check(t)
-        self._table = t.drop("_d", "_bin")
-        return self._table
-
-    def _check(self, t: DataFrame) -> None:
-        bad = (
-            ~finite(F.col("label"))
-            | F.col("id").isNull()
-            | ~all_finite(F.col("x"))
-            | (F.size("x") != F.col("_d"))
-            | (F.col("_bin") & ~F.col("label").isin(0.0, 1.0))
-        )
-        stats = t.groupBy("_g", "shard").agg(
-            F.count(F.lit(1)).alias("n"), F.sum(F.when(bad, 1).otherwise(0)).alias("bad")
-        ).collect()
-        for row in stats:
-            if row["bad"]:
-                raise ValueError(f"run {row['_g']} has {row['bad']} rows with null, NaN, ragged or badly coded values")
-            self.n[row["_g"]] = self.n.get(row["_g"], 0) + row["n"]
-            self.shards.setdefault(row["_g"], []).append(row["shard"])
+        self._blocks: RowBlocks | None = None
+
+    # -- rows ----------------------------------------------------------------
+
+    def blocks(self) -> RowBlocks:
+        """The packed rows; counts and checks them on the first call."""
+        if self._blocks is not None:
+            return self._blocks
+        shapes = self._shapes()
+        blocks = RowBlocks(self.rows, shapes)
+        self._blocks = blocks
+        for dataset, bad in blocks.bad_rows().items():
+            raise ValueError(f"dataset {dataset} has {bad} rows with null, NaN, ragged or badly coded values")
+        counted = blocks.sums(self.work(lambda s, block: [(p, np.array([float(len(rows))])) for p, rows in s.shards(block)]), len(self.runs))
+        for (key, shard), rows in sorted(counted.items()):
+            self.n[key] = self.n.get(key, 0) + int(rows[0])
+            self.shards.setdefault(key, []).append(shard)
         for key in self.runs:
-            if self.n.get(key, 0) == 0:
+            if not self.n.setdefault(key, 0) and not self.empty_runs:
                 raise ValueError(f"run {key} has no training rows")
-            self.shards[key].sort()
+        return blocks
 
-    def close(self) -> None:
-        if self._table is not None:
-            self._table.unpersist()
-            self._table = None
-
-    # -- helpers -----------------------------------------------------------
+    def _shapes(self) -> dict[int, Shape]:
+        binary = {s.dataset_id for s in self.runs.values() if get_loss(s.loss).binary}
+        return {s.dataset_id: Shape(s.n_features, s.dataset_id in binary, self.indices.get(s.dataset_id)) for s in self.runs.values()}
 
-    def _start(self, spec: RunSpec) -> np.ndarray:
-        if spec.initial is not None:
-            return np.asarray(spec.initial, dtype=float).copy()
-        return np.zeros(spec.d)
+    def work(self, of, keys: Iterable[int] | None = None, held_out: bool = False):
+        """Work on blocks: `of(run, block)` gives (shard, vector) for the given runs of the block's dataset and part."""
+        by_dataset: dict[int, list[RunSpec]] = {}
+        for k in self.runs if keys is None else keys:
+            by_dataset.setdefault(self.runs[k].dataset_id, []).append(self.runs[k])
 
-    def _weights_frame(self, weights: dict, with_shard: bool) -> DataFrame:
-        if with_shard:
-            data = [(int(g), int(p), list(w)) for (g, p), w in weights.items()]
-            cols = [("_g", "bigint"), ("shard", "int"), ("_w", "array<double>")]
-        else:
-            data = [(int(g), list(w)) for g, w in weights.items()]
-            cols = [("_g", "bigint"), ("_w", "array<double>")]
-        return F.broadcast(values_frame(self.spark, cols, data))
+        def work(block: Block) -> Iterator[tuple[int, int, np.ndarray]]:
+            for spec in by_dataset.get(block.dataset_id, ()):
+                if spec.uses(block.part, held_out):
+                    for shard, vector in of(spec, block):
+                        yield spec.key, shard, vector
 
-    def _row_terms(self, df: DataFrame, w: Column) -> tuple[Column, Column]:
-        m = dot(w, F.col("x"), self.d_max)
-        return loss_by_code(self.losses, F.col("_loss"), m, F.col("label"))
+        return work
 
-    def _eta(self, spec: RunSpec, t: float) -> float:
-        return spec.step_size / math.sqrt(t)
+    def close(self) -> None:
+        if self._blocks is not None:
+            self._blocks.release()
+            self._blocks = None
 
-    # -- strategies --------------------------------------------------------
+    # -- strategies ----------------------------------------------------------
 
     def fit(self, score_final: bool = False) -> FitResult:
         """Run every round; with ``score_final`` also score the returned weights on all rows."""
         try:
-            if self.trainer == "sync":
-                res = self._fit_sync()
-            elif self.trainer == "local":
-                res = self._fit_local()
-            else:
-                res = self._fit_tiny()
+            res = {"sync": self._fit_sync, "local": self._fit_local, "tiny_batch": self._fit_tiny}[self.trainer]()
             res.runs = dict(self.runs)
             if score_final:
                 res.final_loss = self.mean_loss(res.weights)
@@ -319,289 +287,200 @@ class Trainer:
         finally:
             self.close()
 
+    def measure(self, weights: dict[int, np.ndarray], held_out: bool = False) -> dict[int, Measure]:
+        """Loss and hits of every run at the given weights, over the rows it trains on or those it leaves out."""
+
+        def score(spec: RunSpec, block: Block) -> list[tuple[int, np.ndarray]]:
+            m = spec.margins(block.x, weights[spec.key])
+            loss = get_loss(spec.loss).numpy(m, block.labels)[0]
+            return [(0, np.array([len(m), loss.sum(), ((m > 0) == block.labels).sum(), block.labels.sum()]))]
+
+        sums = self.blocks().sums(self.work(score, weights, held_out), 4 * len(weights))
+        return {key: Measure(int(s[0]), float(s[1]), int(s[2]), float(s[3])) for (key, _), s in sums.items()}
+
     def mean_loss(self, weights: dict[int, np.ndarray]) -> dict[int, float]:
-        """Mean row loss of every run at the given weights (one pass over the table)."""
-        table = self.table()
-        j = table.join(self._weights_frame(weights, False), "_g")
-        j = j.select("_g", "label", "_loss", dot(F.col("_w"), F.col("x")).alias("_m"))
-        lo, _ = loss_by_code(self.losses, F.col("_loss"), F.col("_m"), F.col("label"))
-        return {row["_g"]: row["l"] for row in j.groupBy("_g").agg(F.avg(lo).alias("l")).collect()}
+        """Mean row loss of every run at the given weights."""
+        return {key: m.loss / m.rows for key, m in self.measure(weights).items()}
+
+    def _gradients(self, v: dict[int, dict[int, np.ndarray]], step: str) -> dict[tuple[int, int], tuple[np.ndarray, float, int]]:
+        """Per run and shard: the sum of r·x, the loss and the number of sampled rows at the shard's weights."""
+
+        whole = self.trainer == "sync"
+
+        def add(spec: RunSpec, block: Block) -> Iterator[tuple[int, np.ndarray]]:
+            if spec.fraction < 1:
+                drawn = [uniform_py(f"{spec.salt}:{step}", i) <= spec.fraction for i in block.ids.tolist()]
+                block = block.take(np.array(drawn, bool))
+            for shard, rows in [(0, slice(None))] if whole else spec.shards(block):
+                x, y = (block.x, block.labels) if whole else (block.x[rows], block.labels[rows])
+                loss, r = get_loss(spec.loss).numpy(spec.margins(x, v[spec.key][shard]), y)
+                yield shard, np.r_[spec.gradient(x, r), loss.sum(), len(y)]
+
+        sums = self.blocks().sums(self.work(add, v), sum((self.runs[k].d + 2) * len(of) for k, of in v.items()))
+        nothing = {(k, p): np.zeros(len(w) + 2) for k, of in v.items() for p, w in of.items()}
+        return {at: (s[:-2], s[-2], int(s[-1])) for at, s in (nothing | sums).items()}
+
+    def largest_gradient(self, weights: dict[int, np.ndarray]) -> dict[int, float]:
+        """The largest absolute entry of every run's mean gradient."""
+        return {k: float(np.abs(g).max() / self.n[k]) for (k, _), (g, _, _) in self._gradients({k: {0: w} for k, w in weights.items()}, "1").items()}
+
+    def start(self) -> dict[int, np.ndarray]:
+        self.blocks()
+        return {k: np.zeros(s.d) if s.initial is None else np.array(s.initial, dtype=float) for k, s in self.runs.items()}
 
     def _fit_sync(self) -> FitResult:
-        table = self.table()
-        res = FitResult("sync")
-        w = {k: self._start(s) for k, s in self.runs.items()}
-        t_max = max(s.rounds for s in self.runs.values())
-        if self.stop_after is not None:
-            t_max = min(t_max, self.stop_after)
-        sampled = any(s.fraction < 1.0 for s in self.runs.values())
-        first = 1
-        if self.state is not None:
-            saved = self.state.load()
-            if saved is not None:
-                done, saved_w, saved_hist = saved
-                w.update({k: v for k, v in saved_w.items() if k in w})
-                res.history.extend(saved_hist)
-                first = done + 1
-        margin_cols = ["_g", "x", "label", "_loss", dot(F.col("_w"), F.col("x")).alias("_m")]
-        lo, r = loss_by_code(self.losses, F.col("_loss"), F.col("_m"), F.col("label"))
-        summer = VectorSum(["_g"], F.col("x"), r, self.d_max, {"loss_sum": lo, "rows": F.lit(1.0)})
-        for i in range(first, t_max + 1):
-            active = {k: w[k] for k, s in self.runs.items() if s.rounds >= i}
-            j = table.join(self._weights_frame(active, False), "_g")
-            if sampled:
-                salt = F.concat(F.col("_salt"), F.lit(f":{i}"))
-                j = j.where(in_sample(salt, F.col("_f"), F.col("id")))
-            sums = summer(j.select(*margin_cols))
-            for k in active:
+        w = self.start()
+        last = max(s.rounds for s in self.runs.values())
+        return self.descend(w, min(last, self.stop_after or last))
+
+    def descend(self, start: dict[int, np.ndarray], rounds: int) -> FitResult:
+        """Synchronous rounds of the runs that `start` gives weights for, from these weights."""
+        res, w, first = FitResult("sync"), dict(start), 1
+        if self.state is not None and (saved := self.state.load()) is not None:
+            done, weights, history = saved
+            w.update({k: v for k, v in weights.items() if k in w})
+            res.history.extend(history)
+            first = done + 1
+        for i in range(first, rounds + 1):
+            active = {k: {0: v} for k, v in w.items() if self.runs[k].rounds >= i and self.n[k]}
+            for (k, _), (g, loss, rows) in sorted(self._gradients(active, str(i)).items()):
                 s = self.runs[k]
-                denom = self.n[k] * s.fraction
-                vec, ex = sums.get((k,), (np.zeros(self.d_max), {"loss_sum": 0.0, "rows": 0.0}))
-                res.sampled[(k, i)] = int(ex["rows"] or 0)
-                g = vec[: s.d] / denom
-                loss_part = (ex["loss_sum"] or 0.0) / denom
-                upd = get_updater(s.penalty)
-                pen = upd.penalty(w[k], s.reg_param)
-                res.history.append((k, i, loss_part, pen, loss_part + pen))
-                w[k], _ = upd.step(w[k], g, self._eta(s, i), s.reg_param)
+                n, rule = self.n[k] * s.fraction, get_updater(s.penalty)
+                penalty = rule.penalty(w[k], s.reg_param)
+                res.sampled[k, i] = rows
+                res.history.append((k, i, loss / n, penalty, loss / n + penalty))
+                if s.fraction == 1:
+                    res.shared[k, i] = loss / n + penalty
+                w[k], _ = rule.step(w[k], g / n, s.eta(i), s.reg_param)
             if self.state is not None:
                 self.state.save(i, w, res.history)
         res.weights = w
-        res.passes = {k: s.rounds for k, s in self.runs.items()}
+        res.passes = {k: self.runs[k].rounds for k in w}
         return res
 
     def _fit_local(self) -> FitResult:
-        table = self.table()
-        res = FitResult("local")
-        w = {k: self._start(s) for k, s in self.runs.items()}
-        t_max = max(s.rounds for s in self.runs.values())
-        sampled = any(s.fraction < 1.0 for s in self.runs.values())
-        margin_cols = ["_g", "shard", "x", "label", "_loss", dot(F.col("_w"), F.col("x")).alias("_m")]
-        lo, r = loss_by_code(self.losses, F.col("_loss"), F.col("_m"), F.col("label"))
-        summer = VectorSum(["_g", "shard"], F.col("x"), r, self.d_max, {"loss_sum": lo})
-        for i in range(1, t_max + 1):
+        res, w = FitResult("local"), self.start()
+        for i in range(1, max(s.rounds for s in self.runs.values()) + 1):
             active = [k for k, s in self.runs.items() if s.rounds >= i]
-            v = {(k, p): w[k].copy() for k in active for p in self.shards[k]}
+            v = {k: {p: w[k] for p in self.shards[k]} for k in active}
             terms: dict[int, list[tuple[float, float]]] = {k: [] for k in active}
-            k_max = max(self.runs[k].local_steps for k in active)
-            for jstep in range(1, k_max + 1):
-                stepping = [k for k in active if self.runs[k].local_steps >= jstep]
-                cur = {(k, p): v[(k, p)] for k in stepping for p in self.shards[k]}
-                jn = table.join(self._weights_frame(cur, True), ["_g", "shard"])
-                if sampled:
-                    salt = F.concat(F.col("_salt"), F.lit(f":{i}:{jstep}"))
-                    jn = jn.where(in_sample(salt, F.col("_f"), F.col("id")))
-                sums = summer(jn.select(*margin_cols))
-                for k in stepping:
+            for j in range(1, max(self.runs[k].local_steps for k in active) + 1):
+                stepping = {k: v[k] for k in active if self.runs[k].local_steps >= j}
+                shared = dict.fromkeys(stepping, 0.0)
+                for (k, p), (g, loss, _) in sorted(self._gradients(stepping, f"{i}:{j}").items()):
                     s = self.runs[k]
-                    upd = get_updater(s.penalty)
-                    c = self.n[k] * s.fraction / len(self.shards[k])
-                    t = (i - 1) * s.local_steps + jstep if s.clock == "steps" else (i - 1) + s.rounds + jstep
-                    for p in self.shards[k]:
-                        vec, ex = sums.get((k, p), (np.zeros(self.d_max), {"loss_sum": 0.0}))
-                        loss_part = (ex["loss_sum"] or 0.0) / c
-                        pen = upd.penalty(v[(k, p)], s.reg_param)
-                        terms[k].append((loss_part, pen))
-                        v[(k, p)], _ = upd.step(v[(k, p)], vec[: s.d] / c, self._eta(s, t), s.reg_param)
+                    c, rule = self.n[k] * s.fraction / len(self.shards[k]), get_updater(s.penalty)
+                    t = (i - 1) * s.local_steps + j if s.clock == "steps" else (i - 1) + s.rounds + j
+                    terms[k].append((loss / c, rule.penalty(v[k][p], s.reg_param)))
+                    shared[k] += loss / self.n[k]
+                    v[k][p], _ = rule.step(v[k][p], g / c, s.eta(t), s.reg_param)
+                if j == 1:
+                    res.shared |= {(k, i): loss + terms[k][0][1] for k, loss in shared.items() if self.runs[k].fraction == 1}
             for k in active:
-                w[k] = np.mean([v[(k, p)] for p in self.shards[k]], axis=0)
-                lo_m = float(np.mean([a for a, _ in terms[k]]))
-                pe_m = float(np.mean([b for _, b in terms[k]]))
-                res.history.append((k, i, lo_m, pe_m, lo_m + pe_m))
+                w[k] = np.mean(list(v[k].values()), axis=0)
+                loss, penalty = (float(m) for m in np.mean(terms[k], axis=0))
+                res.history.append((k, i, loss, penalty, loss + penalty))
         res.weights = w
         res.passes = {k: s.rounds * s.local_steps for k, s in self.runs.items()}
         return res
 
     # -- tiny batches --------------------------------------------------------
 
-    def _rules(self) -> list[Updater]:
-        """The distinct update rules of the runs; two rules may share a name."""
-        return list(dict.fromkeys(get_updater(s.penalty) for s in self.runs.values()))
-
-    def _tiny_settings_frame(self, active: list[int], i: int, w: dict) -> DataFrame:
-        rules = self._rules()
-        data = []
-        for k in active:
-            s = self.runs[k]
-            upd = get_updater(s.penalty)
-            data.append(
-                (
-                    int(k),
-                    list(w[k]),
-                    float(s.step_size),
-                    float(s.reg_param),
-                    int(s.local_steps),
-                    float(i * s.rounds),
-                    s.clock == "steps",
-                    rules.index(upd),
-                    int(i),
-                )
-            )
-        cols = [
-            ("_g", "bigint"), ("_w", "array<double>"), ("_alpha", "double"), ("_lam", "double"),
-            ("_K", "int"), ("_tref", "double"), ("_steps", "boolean"), ("_upd", "int"), ("_i", "int"),
-        ]
-        return F.broadcast(values_frame(self.spark, cols, data))
-
-    def _update_expr(self, v: Column, g: Column, eta: Column, lam: Column) -> Column:
-        rules = self._rules()
-        if len(rules) == 1:
-            return rules[0].column(v, g, eta, lam)
-        expr = None
-        for code, upd in enumerate(rules):
-            piece = upd.column(v, g, eta, lam)
-            expr = F.when(F.col("_upd") == code, piece) if expr is None else expr.when(F.col("_upd") == code, piece)
-        return expr
-
-    def _batched(self, source: DataFrame) -> DataFrame:
-        b = F.col("_B")
-        sizes = F.broadcast(
-            values_frame(self.spark, [("_g", "bigint"), ("_B", "int")], [(int(k), int(s.batch_size)) for k, s in self.runs.items()])
-        )
-        with_b = source.join(sizes, "_g")
-        return number_batches(with_b, ["_g", "shard"], b).drop("_B")
-
     def _fit_tiny(self) -> FitResult:
-        table = self.table()
-        res = FitResult("tiny_batch")
-        w = {k: self._start(s) for k, s in self.runs.items()}
-        t_max = max(s.rounds for s in self.runs.values())
-        sampled = any(s.fraction < 1.0 for s in self.runs.values())
-        refresh = any(s.refresh_gradient for s in self.runs.values())
-        nparts = int(self.spark.conf.get("spark.sql.shuffle.partitions"))
-        static = None
-        if not sampled:
-            static = _cut_lineage(self._collect_batches(self._batched(table).repartition(nparts, "_g", "shard", "batch")))
+        res, w = FitResult("tiny_batch"), self.start()
+        # runs that cut a dataset into the same batches share them
+        cuts: dict[tuple, int] = {}
+        cut_of = {}
+        for k, s in self.runs.items():
+            sample = (s.fraction, s.salt) if s.fraction < 1 else (1.0, "")
+            cut_of[k] = cuts.setdefault((s.dataset_id, s.only_part, s.left_out_part, s.num_shards, s.batch_size, *sample), len(cuts))
+        sampled = any(s.fraction < 1 for s in self.runs.values())
+        batches = None
         try:
-            for i in range(1, t_max + 1):
-                active = [k for k, s in self.runs.items() if s.rounds >= i]
-                if static is not None:
-                    batched = static
-                    cur = None
-                else:
-                    salt = F.concat(F.col("_salt"), F.lit(f":{i}"))
-                    kept = table.join(
-                        F.broadcast(values_frame(self.spark, [("_g", "bigint")], [(int(k),) for k in active])), "_g"
-                    ).where(in_sample(salt, F.col("_f"), F.col("id")))
-                    cur = self._collect_batches(self._batched(kept)).persist(StorageLevel.MEMORY_AND_DISK)
-                    batched = cur
-                shard_stats = self._tiny_round(batched, active, i, w, refresh)
-                if cur is not None:
-                    cur.unpersist()
+            for i in range(1, max(s.rounds for s in self.runs.values()) + 1):
+                if batches is None or sampled:
+                    if batches is not None:
+                        batches.release()
+                    batches = self._cut(cuts, i)
+                active = {k: w[k] for k, s in self.runs.items() if s.rounds >= i}
+                by_cut: dict[int, list[int]] = {}
+                for k in active:
+                    by_cut.setdefault(cut_of[k], []).append(k)
+                found = batches.sums(self._batch_models(by_cut, active, i), sum((len(v) + 3) * self.runs[k].num_shards for k, v in active.items()))
                 for k in active:
                     s = self.runs[k]
-                    upd = get_updater(s.penalty)
-                    shard_models = [shard_stats[(k, p)] for p in self.shards[k] if (k, p) in shard_stats]
-                    pen = upd.penalty(w[k], s.reg_param)
-                    if not shard_models:
-                        res.history.append((k, i, None, pen, None))
+                    penalty = get_updater(s.penalty).penalty(w[k], s.reg_param)
+                    shards = [v for (key, _), v in sorted(found.items()) if key == k]
+                    if not shards:
+                        res.history.append((k, i, None, penalty, None))
                         continue
-                    lo_m = float(np.mean([lo for _, lo in shard_models]))
-                    res.history.append((k, i, lo_m, pen, lo_m + pen))
-                    w[k] = np.mean([vec[: s.d] for vec, _ in shard_models], axis=0)
+                    loss = float(np.mean([v[-3] / v[-1] for v in shards]))
+                    res.history.append((k, i, loss, penalty, loss + penalty))
+                    if s.fraction == 1:
+                        res.shared[k, i] = sum(v[-2] for v in shards) / self.n[k] + penalty
+                    w[k] = np.mean([v[:-3] / v[-1] for v in shards], axis=0)
         finally:
-            if static is not None:
-                static.unpersist()
+            if batches is not None:
+                batches.release()
         res.weights = w
         res.passes = {k: s.rounds for k, s in self.runs.items()}
         return res
 
-    def _collect_batches(self, batched: DataFrame) -> DataFrame:
-        """One row per tiny batch holding its (at most B) rows."""
-        return batched.groupBy("_g", "shard", "batch").agg(
-            F.first("_loss").alias("_loss"),
-            F.collect_list(F.struct("label", "x")).alias("_rows"),
-        )
-
-    def _tiny_plan(self, refresh: bool):
-        """Round-independent expressions of a tiny-batch round (built once per fit)."""
-
-        def eta(jstep: Column) -> Column:
-            t = F.when(F.col("_steps"), ((F.col("_i") - 1) * F.col("_K") + jstep).cast("double")).otherwise(F.col("_tref"))
-            return F.col("_alpha") / F.sqrt(t)
-
-        def margins(v: Column) -> Column:
-            return F.transform(F.col("_rows"), lambda row: dot(v, row["x"]))
-
-        def residuals(ms: Column) -> Column:
-            return F.transform(
-                F.col("_rows"),
-                lambda row, idx: loss_by_code(self.losses, F.col("_loss"), F.get(ms, idx), row["label"])[1],
-            )
-
-        def mean_gradient(res: Column, d: Column) -> Column:
-            return F.transform(
-                F.sequence(F.lit(0), d - 1),
-                lambda kk: F.aggregate(
-                    F.zip_with(F.col("_rows"), res, lambda row, rr: rr * F.get(row["x"], kk)),
-                    F.lit(0.0),
-                    lambda acc, t: acc + t,
-                )
-                / F.col("_nb"),
-            )
-
-        d = F.size("_w")
-        pre = [F.col("*"), F.size("_rows").cast("double").alias("_nb")]
-        mid = [F.col("*"), margins(F.col("_w")).alias("_ms")]
-        if refresh:
-            v_k = F.aggregate(
-                F.sequence(F.lit(1), F.col("_K")),
-                F.col("_w"),
-                lambda v, jstep: self._update_expr(v, mean_gradient(residuals(margins(v)), d), eta(jstep), F.col("_lam")),
-            )
-        else:
-            mid.append(mean_gradient(residuals(F.col("_ms")), d).alias("_gb"))
-            v_k = F.aggregate(
-                F.sequence(F.lit(1), F.col("_K")),
-                F.col("_w"),
-                lambda v, jstep: self._update_expr(v, F.col("_gb"), eta(jstep), F.col("_lam")),
-            )
-        loss_b = F.aggregate(
-            F.transform(
-                F.col("_rows"),
-                lambda row, idx: loss_by_code(self.losses, F.col("_loss"), F.get(F.col("_ms"), idx), row["label"])[0],
-            ),
-            F.lit(0.0),
-            lambda acc, t: acc + t,
-        ) / F.col("_nb")
-        out = ["_g", "shard", v_k.alias("_vk"), loss_b.alias("_lb")]
-        summer = VectorSum(["_g", "shard"], F.col("_vk"), F.lit(1.0), self.d_max, {"loss": F.col("_lb")}, mean=True)
-        return pre, mid, out, summer
-
-    def _tiny_round(self, batches: DataFrame, active: list[int], i: int, w: dict, refresh: bool) -> dict:
-        """Per shard: mean batch model after K steps and mean batch loss at ``w``."""
-        if getattr(self, "_tiny_cache", None) is None or self._tiny_cache[0] != refresh:
-            self._tiny_cache = (refresh, self._tiny_plan(refresh))
-        pre, mid, out, summer = self._tiny_cache[1]
-        settings = self._tiny_settings_frame(active, i, w)
-        models = batches.join(settings, "_g").select(*pre).select(*mid).select(*out)
-        return {key: (vec, ex["loss"]) for key, (vec, ex) in summer(models).items()}
-
-
-def _cut_lineage(df: DataFrame) -> DataFrame:
-    """Checkpoint ``df`` to the session's reliable checkpoint folder, then cache it.
-
-    The rounds then plan against a short lineage, and a lost executor's
-    partitions are re-read from the checkpoint instead of being recomputed.
-    """
-    checkpoint_dir(df.sparkSession)
-    return df.checkpoint(eager=True).persist(StorageLevel.MEMORY_AND_DISK)
-
-
-def fit(
-    rows: DataFrame,
-    runs: list[RunSpec],
-    trainer: str,
-    loss_override: Loss | None = None,
-    score_final: bool = False,
-) -> FitResult:
-    """Fit every run in ``runs`` with ``trainer`` over the clean ``rows``."""
-    return Trainer(rows, runs, trainer, loss_override).fit(score_final=score_final)
-
-
-def with_settings(runs: list[RunSpec], **changes) -> list[RunSpec]:
-    """Copies of ``runs`` with some settings changed."""
-    return [replace(r, **changes) for r in runs]
+    def _cut(self, cuts: dict[tuple, int], i: int) -> RowBlocks:
+        """The tiny batches of round i, one set for each cut."""
+        spark = self.rows.sparkSession
+        of = spark.createDataFrame([(cut, *key) for key, cut in cuts.items()], "cut long, dataset_id long, only long, left_out long, P int, B int, f double, salt string")
+        part = F.col("part") if "part" in self.rows.columns else F.lit(0)
+        # one row per run at most
+        rows = self.rows.join(F.broadcast(of), "dataset_id").where(F.coalesce(part == F.col("only"), F.lit(True)) & F.coalesce(part != F.col("left_out"), F.lit(True)))
+        kept = rows.where(in_sample(F.concat("salt", F.lit(f":{i}")), F.col("f"), F.col("id")))
+        numbered = number_batches(kept.select("cut", shard_of(F.col("id"), F.col("P")).alias("shard"), "B", "id", row_struct(kept).alias("row")), ["cut", "shard"], F.col("B"))
+        batches = numbered.groupBy(F.col("cut").alias("dataset_id"), F.col("shard").alias("part"), "batch").agg(F.collect_list("row").alias("row"))
+        shapes = self._shapes()
+        return RowBlocks.of_batches(batches, {cut: shapes[key[0]] for key, cut in cuts.items()})
+
+    def _batch_models(self, by_cut: dict[int, list[int]], w: dict[int, np.ndarray], i: int):
+        """Per run and shard: the sum of the batch models after K steps, of mean batch losses and of row losses, and the number of batches."""
+        specs = {cut: [self.runs[k] for k in keys] for cut, keys in by_cut.items()}
+
+        def work(block: Block) -> Iterator[tuple[int, int, np.ndarray]]:
+            models = _dense_batch_models if isinstance(block.x, np.ndarray) else _sparse_batch_models
+            sizes = np.diff(np.r_[block.starts, len(block.labels)])
+            for s in specs.get(block.dataset_id, ()):
+                etas = [s.eta((i - 1) * s.local_steps + j if s.clock == "steps" else i * s.rounds) for j in range(1, s.local_steps + 1)]
+                loss, r = get_loss(s.loss).numpy(s.margins(block.x, w[s.key]), block.labels)
+                means = np.add.reduceat(loss, block.starts) / sizes
+                yield s.key, block.part, np.r_[models(s, block, sizes, w[s.key], r, etas), means.sum(), loss.sum(), len(sizes)]
+
+        return work
+
+
+def _dense_batch_models(s: RunSpec, block: Block, sizes: np.ndarray, w: np.ndarray, r: np.ndarray, etas: list[float]) -> np.ndarray:
+    """Sum of the batch models after a step for each eta."""
+    x = np.c_[np.ones(len(block.x)), block.x] if s.fit_intercept else block.x
+    gradient = lambda r: np.add.reduceat(r[:, None] * x, block.starts, axis=0) / sizes[:, None]
+    g, v = gradient(r), np.tile(w, (len(sizes), 1))
+    for j, eta in enumerate(etas):
+        if s.refresh_gradient and j:
+            g = gradient(get_loss(s.loss).numpy((x * np.repeat(v, sizes, axis=0)).sum(1), block.labels)[1])
+        v = get_updater(s.penalty).step_each(v, g, eta, s.reg_param)
+    return v.sum(0)
+
+
+def _sparse_batch_models(s: RunSpec, block: Block, sizes: np.ndarray, w: np.ndarray, r: np.ndarray, etas: list[float]) -> np.ndarray:
+    """The same for sparse rows: only the weights of indices that occur in a batch differ from those of a batch without rows."""
+    x, rule = block.x, get_updater(s.penalty)
+    batch = np.repeat(np.arange(len(sizes)), sizes)[x.rows]
+    pairs, pair = np.unique(batch * x.shape[1] + x.columns, return_inverse=True)
+    column, size = pairs % x.shape[1], sizes[pairs // x.shape[1]]
+    gradient = lambda r: np.bincount(pair, x.values * r[x.rows], len(pairs)) / size
+    g, v, untouched = gradient(r), w[column], w
+    for j, eta in enumerate(etas):
+        if s.refresh_gradient and j:
+            g = gradient(get_loss(s.loss).numpy(np.bincount(x.rows, x.values * v[pair], x.shape[0]), block.labels)[1])
+        v = rule.step(v, g, eta, s.reg_param)[0]
+        untouched = rule.step(untouched, np.zeros(len(w)), eta, s.reg_param)[0]
+    return len(sizes) * untouched + np.bincount(column, v - untouched[column], len(w))
 
 
 # Reference SQL (DuckDB) for synchronous full-batch descent from zero, rounds unrolled.
