@@ -11,11 +11,13 @@ from pyspark.sql import functions as F
 from gradshard.functions.hashing import uniform
 from gradshard.functions.losses import LOGISTIC, custom_loss
 from gradshard.functions.updaters import custom_updater
+from gradshard.functions.vectors import dot
 from gradshard.operators.gradients import active_models
-from gradshard.plans.common import CleanData, load_clean, runs_by_task, task_run, weights_frame, write_fit_outputs
+from gradshard.plans.common import CleanData, job_store, load_clean, runs_by_task, task_run, weights_frame, write_fit_outputs
 from gradshard.plans.optimum import logistic_optimum
 from gradshard.plans.presets import PRESETS, fit_preset
 from gradshard.plans.trainer import FitResult, RunSpec, Trainer
+from gradshard.session import checkpoint_dir
 from gradshard.sources.tables import read_table
 
 
@@ -93,7 +95,7 @@ def _multi_preset_runs(data: CleanData, names, **settings) -> tuple[list[RunSpec
         for r in data.datasets(p.task):
             key = int(r["dataset_id"]) * 100 + idx
             keys[key] = (int(r["dataset_id"]), name)
-            base = dict(loss=p.loss, penalty=p.penalty, reg_param=p.reg_param, rounds=100, step_size=1.0)
+            base = dict(loss=p.loss, penalty=p.penalty, reg_param=p.reg_param, rounds=100, step_size=p.step_size)
             base.update(settings)
             runs.append(RunSpec(key=key, dataset_id=int(r["dataset_id"]), n_features=int(r["n_features"]), **base))
     return runs, keys
@@ -166,12 +168,33 @@ def lasso_sparsity_compare(spark: SparkSession, root: str) -> DataFrame:
 
 
 def sync_minibatch_fraction(spark: SparkSession, root: str, fraction: float = 0.1, rounds: int = 20) -> DataFrame:
-    """Logistic sync training on a fresh random tenth of each binary dataset per round."""
+    """Logistic sync training on a fresh random tenth of each binary dataset per round, next to the loss over all rows.
+
+    Sample sizes and sampled losses must lie within five standard deviations of
+    what is expected; the table `bounds` says where they do.
+    """
     data = load_clean(spark, root)
     try:
-        result = fit_preset(data, "logistic_sync", rounds=rounds, fraction=fraction)
-        rows = [(k, i, result.sampled[(k, i)], lo) for k, i, lo, _, _ in result.history]
-        return spark.createDataFrame(rows, "dataset_id bigint, round int, sampled_rows bigint, history double")
+        runs = [task_run(r, rounds=rounds, fraction=fraction) for r in data.datasets("binary")]
+        if not runs:
+            return spark.createDataFrame([], "dataset_id bigint, round int, sampled_rows bigint, history double, full_loss double")
+        trainer = Trainer(data.clean, runs, "sync", keep_path=True)
+        result = trainer.fit()
+        path: dict[int, list[list[float]]] = {k: [result.path[k, i].tolist() for i in range(1, rounds + 1)] for k in result.weights}
+        # every row is scored at the weights of all rounds: one row per dataset is broadcast
+        weights = F.broadcast(spark.createDataFrame(list(path.items()), "dataset_id bigint, path array<array<double>>"))
+        scored = data.clean.join(weights, "dataset_id").select("dataset_id", "label", "features", F.posexplode("path").alias("at", "w"))
+        loss = LOGISTIC.columns(dot(F.col("w"), F.col("features")), F.col("label"))[0]
+        full = scored.select("dataset_id", (F.col("at") + 1).alias("round"), loss.alias("loss")).groupBy("dataset_id", "round").agg(
+            F.avg("loss").alias("full_loss"), F.sqrt(F.avg(F.col("loss") * F.col("loss"))).alias("q"), F.max("loss").alias("h"), F.count("*").alias("n")
+        )
+        drawn = spark.createDataFrame([(k, i, result.sampled[k, i], float(lo)) for k, i, lo, _, _ in result.history], "dataset_id bigint, round int, sampled_rows bigint, history double")
+        both = drawn.join(full, ["dataset_id", "round"]).checkpoint()
+        expected = F.col("n") * fraction
+        size_ok = F.abs(F.col("sampled_rows") - expected) <= 5 * F.sqrt(expected * (1 - fraction)) + 1
+        loss_ok = F.abs(F.col("history") - F.col("full_loss")) <= 5 * F.col("q") / F.sqrt(expected) + F.col("h") / expected
+        job_store(spark, "sync_minibatch_fraction").write("bounds", both.select("dataset_id", "round", size_ok.alias("size_ok"), loss_ok.alias("loss_ok")))
+        return both.select("dataset_id", "round", "sampled_rows", "history", "full_loss")
     finally:
         data.release()
 
@@ -360,25 +383,26 @@ def document_features(documents: DataFrame) -> DataFrame:
 
 
 def document_quality_classifier(spark: SparkSession, root: str, rounds: int = 100) -> DataFrame:
-    """Logistic quality classifier on two text features, against the majority rate."""
+    """Logistic quality classifier on two standardised text features, against the majority rate."""
     feats = document_features(read_table(spark, root, "documents").select("doc_id", "text"))
     labels = read_table(spark, root, "labels").select("doc_id", "quality").where(F.col("quality").isin(0, 1))
-    rows = feats.join(labels, "doc_id").select(
-        F.col("doc_id").cast("bigint").alias("id"), F.lit(0).cast("bigint").alias("dataset_id"),
-        F.col("quality").cast("double").alias("label"),
-        F.array(F.lit(1.0), F.col("distinct_share").cast("double"), F.col("ascii_share").cast("double")).alias("features"),
-    )
-    trainer = Trainer(rows, [RunSpec(key=0, dataset_id=0, n_features=3, loss="logistic", penalty="none", rounds=rounds)], "sync")
-    res = trainer.fit()
-    w = [float(v) for v in res.weights[0]]
-    m = F.lit(w[0]) + F.lit(w[1]) * F.col("distinct_share") + F.lit(w[2]) * F.col("ascii_share")
-    hit = ((F.lit(1.0) / (F.lit(1.0) + F.exp(-m)) > 0.5).cast("double") == F.col("label")).cast("double")
-    scored = feats.join(labels, "doc_id").select(F.col("quality").cast("double").alias("label"), "distinct_share", "ascii_share")
-    return scored.agg(
-        F.count(F.lit(1)).alias("rows"),
-        F.greatest(F.avg("label"), 1 - F.avg("label")).alias("majority_rate"),
-        F.avg(hit).alias("accuracy"),
+    shares = ("distinct_share", "ascii_share")
+    checkpoint_dir(spark)
+    joined = feats.join(labels, "doc_id").checkpoint()
+    scale = joined.agg(*(f(c).alias(f"{name}_{c}") for c in shares for name, f in (("mean", F.avg), ("spread", F.stddev_pop)))).first()
+    standard = lambda c: (F.col(c) - scale[f"mean_{c}"]) / scale[f"spread_{c}"] if scale[f"spread_{c}"] else F.lit(0.0)
+    rows = joined.select(
+        F.col("doc_id").cast("bigint").alias("id"), F.lit(0).cast("bigint").alias("dataset_id"), F.col("quality").cast("double").alias("label"),
+        F.array(F.lit(1.0), *map(standard, shares)).alias("features"),
     )
+    schema = "rows bigint, majority_rate double, accuracy double"
+    if rows.isEmpty():
+        return spark.createDataFrame([(0, None, None)], schema)
+    trainer = Trainer(rows, [RunSpec(key=0, dataset_id=0, n_features=3, rounds=rounds)], "sync")
+    fitted = trainer.descend(trainer.start(), rounds).weights
+    m = trainer.measure(fitted)[0]
+    trainer.close()
+    return spark.createDataFrame([(m.rows, max(m.labels, m.rows - m.labels) / m.rows, m.hits / m.rows)], schema)
 
 
 def train_resume_after_stop(spark: SparkSession, root: str, rounds: int = 30, stop_after: int | None = None) -> DataFrame:
@@ -388,7 +412,6 @@ def train_resume_after_stop(spark: SparkSession, root: str, rounds: int = 30, st
     saved round and ends with the same weights and history as an
     uninterrupted one.  ``stop_after`` ends this run early after that round.
     """
-    from gradshard.plans.common import job_store
     from gradshard.plans.resume import RoundState
     from gradshard.sources.store import fingerprint
 

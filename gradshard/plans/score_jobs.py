@@ -9,7 +9,8 @@ from pyspark.sql import functions as F
 
 from gradshard.operators import roundlog as RL
 from gradshard.operators import scoring as SC
-from gradshard.plans.common import job_store, load_clean
+from gradshard.operators.ranking import rank_models
+from gradshard.plans.common import job_store, load_clean, task_run, weights_frame
 from gradshard.plans.trainer import RunSpec, Trainer
 from gradshard.sources.tables import read_table
 
@@ -42,6 +43,38 @@ def model_evaluation(spark: SparkSession, root: str) -> DataFrame:
     return SC.evaluate_models(data.clean, read_table(spark, root, "models"))
 
 
+def classifier_roc(spark: SparkSession, root: str) -> DataFrame:
+    """Exact area under the ROC curve and best score cut of every registered classifier on its dataset's clean rows."""
+    data = load_clean(spark, root)
+    return rank_models(data.clean, read_table(spark, root, "models"), read_table(spark, root, "datasets"))
+
+
+def retrain_and_score_requests(spark: SparkSession, root: str, rounds: int = 50, step_size: float = 0.1, reg_param: float = 0.01) -> DataFrame:
+    """Fit a fresh model with an intercept per dense dataset and score every request with it.
+
+    Logistic regression for binary and ridge regression for regression data.
+    Features that are null, of another length or not finite give null scores.
+    """
+    data = load_clean(spark, root)
+    try:
+        penalties = {"binary": dict(penalty="none"), "regression": dict(penalty="l2", reg_param=reg_param)}
+        runs = [task_run(r, rounds=rounds, step_size=step_size, fit_intercept=True, **penalties[r["task"].strip().lower()]) for r in data.datasets()]
+        weights = Trainer(data.clean, runs, "sync").fit().weights if runs else {}
+        store = job_store(spark, "retrain_and_score_requests")
+        store.write("model", weights_frame(spark, weights))
+        fits = [(k, data.catalog[k]["task"].strip().lower() == "binary", float(w[0]), w[1:].tolist()) for k, w in weights.items()]
+        # one row per dataset
+        models = F.broadcast(spark.createDataFrame(fits, "dataset_id bigint, binary boolean, intercept double, weights array<double>"))
+        requests = SC.undisputed_requests(read_table(spark, root, "score_requests"))
+        m = SC.margin(F.col("weights"), F.col("intercept"), F.col("features"))
+        score = F.when(F.col("binary"), 1 / (1 + F.exp(-F.col("m")))).otherwise(F.col("m"))
+        scored = requests.join(models, "dataset_id").select("request_id", "dataset_id", "binary", m.alias("m")).withColumn("score", score)
+        prediction = F.when(F.col("binary"), (F.col("score") > 0.5).cast("double")).otherwise(F.col("score"))
+        return spark.read.parquet(store.write("scores", scored.select("request_id", "dataset_id", "score", prediction.alias("prediction"))))
+    finally:
+        data.release()
+
+
 def model_registry_upsert(spark: SparkSession, root: str, rounds: int = 10) -> DataFrame:
     """Fit logistic (binary) and least-squares (regression) models with an intercept and merge them in."""
     started = dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)

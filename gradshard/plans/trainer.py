@@ -117,6 +117,7 @@ class FitResult:
     runs: dict[int, RunSpec] = field(default_factory=dict)
     #: Objective of the shared weights before each round, by (run, round); known where every row is used.
     shared: dict[tuple[int, int], float] = field(default_factory=dict)
+    path: dict[tuple[int, int], np.ndarray] = field(default_factory=dict)
 
     def final_penalty(self, key: int) -> float:
         spec = self.runs[key]
@@ -205,10 +206,11 @@ class Trainer:
 
     Sparse rows have indices and values instead of features.  ``indices`` then
     holds each dataset's indices in ascending order; weights follow that order.
+    ``keep_path`` keeps the weights before every synchronous round in the result.
     """
 
     def __init__(self, rows: DataFrame, runs: list[RunSpec], trainer: str, state=None, stop_after: int | None = None, empty_runs: bool = False,
-                 indices: dict[int, np.ndarray] | None = None):
+                 indices: dict[int, np.ndarray] | None = None, keep_path: bool = False):
         if state is not None and trainer != "sync":
             raise ValueError("saving state each round is supported for the sync trainer")
         if empty_runs and trainer != "sync":
@@ -221,7 +223,7 @@ class Trainer:
             validate_run(r, trainer)
             if r.n_features != next(o.n_features for o in runs if o.dataset_id == r.dataset_id):
                 raise ValueError(f"runs of dataset {r.dataset_id} differ in their number of features")
-        self.indices = indices or {}
+        self.indices, self.keep_path = indices or {}, keep_path
         if indices and trainer == "tiny_batch" and any(r.fit_intercept or not get_updater(r.penalty).by_entry for r in runs):
             raise ValueError("tiny batches of sparse rows need a rule that works on single weights, and no intercept")
         self.state, self.stop_after, self.empty_runs = state, stop_after, empty_runs
@@ -348,6 +350,8 @@ class Trainer:
                 n, rule = self.n[k] * s.fraction, get_updater(s.penalty)
                 penalty = rule.penalty(w[k], s.reg_param)
                 res.sampled[k, i] = rows
+                if self.keep_path:
+                    res.path[k, i] = w[k]
                 res.history.append((k, i, loss / n, penalty, loss / n + penalty))
                 if s.fraction == 1:
                     res.shared[k, i] = loss / n + penalty
