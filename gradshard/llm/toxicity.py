@@ -16,19 +16,23 @@ from __future__ import annotations
 import math
 import re
 import unicodedata
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from gradshard.session import checkpoint_dir
 from gradshard.sources.tables import read_table
 
 #: What a sign may stand for, besides itself.
 LOOKALIKES = {"0": "o", "1": "il", "3": "e", "4": "a", "5": "s", "7": "t", "8": "b", "9": "g", "@": "a", "$": "s", "!": "i", "|": "il", "+": "t", "€": "e"}
 #: Lengths of the word beginnings that count as evidence; suffixes vary more than stems do.
 STEMS = (4, 5, 6)
+#: Labelled documents that evidence is learned from at most, chosen by a hash of their id.
+MOST_LABELLED = 20_000
 #: Log-likelihood ratio that a feature must reach: chance gives one of a million features as much.
 LEAST_EVIDENCE = 28.0
 #: Distinct words that a task remembers at a time.
@@ -168,7 +172,7 @@ def learn_evidence(labelled: DataFrame, restorer: Restorer) -> tuple[dict[str, f
     slope, offset = 1.0, 0.0
     if weights:
         # counts of labelled documents by their strongest evidence, in steps of a tenth
-        strongest = _strongest(labelled.select("text", "toxic"), restorer, weights)
+        strongest = labelled.select("toxic", _strongest(restorer, weights)(F.col("text")).alias("evidence"))
         rows = strongest.groupBy(F.round("evidence", 1).alias("x"), F.col("toxic").cast("double").alias("y")).count().collect()
         x, y, n = (np.array([r[i] for r in rows], float) for i in range(3))
         slope, offset = _fit(x, y, n)
@@ -188,16 +192,15 @@ def _fit(x: np.ndarray, y: np.ndarray, n: np.ndarray) -> tuple[float, float]:
     return float(beta[0]), float(beta[1])
 
 
-def _strongest(documents: DataFrame, restorer: Restorer, weights: dict[str, float]) -> DataFrame:
-    """Add `evidence`, the largest weight of a document's features (0 without any); `text` is dropped."""
-    shared = documents.sparkSession.sparkContext.broadcast((restorer, weights))
-    rest = documents.drop("text", "evidence")
+def _strongest(restorer: Restorer, weights: dict[str, float]) -> Callable[[Column], Column]:
+    """The largest weight of a text's features (0 without any)."""
+    shared = SparkSession.getActiveSession().sparkContext.broadcast((restorer, weights))
 
-    def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def score(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
         (restorer, weights), known = shared.value, {}
-        for batch in batches:
+        for texts in batches:
             out = []
-            for text in batch["text"].to_pylist():
+            for text in texts:
                 best = 0.0
                 for token in restorer.words(text or ""):
                     if (value := known.get(token)) is None:
@@ -207,10 +210,23 @@ def _strongest(documents: DataFrame, restorer: Restorer, weights: dict[str, floa
                     if value > best:
                         best = value
                 out.append(best)
-            names = [n for n in batch.schema.names if n not in ("text", "evidence")]
-            yield pa.RecordBatch.from_arrays([*(batch[n] for n in names), pa.array(out, pa.float64())], names=[*names, "evidence"])
+            yield pd.Series(out, dtype=float)
+
+    return F.pandas_udf(score, "double")
 
-    return documents.drop("evidence").mapInArrow(score, rest.withColumn("evidence", F.lit(0.0)).schema)
+
+def toxicity_scorer(documents: DataFrame, labelled: DataFrame) -> Callable[[Column], Column]:
+    """A function that gives the toxicity (0 to 1) of a text column.
+
+    documents: `text` of the whole corpus, for its letter statistics; labelled:
+    `text`, `toxic` (0 or 1; other rows are left out).
+    """
+    restorer = Restorer(letter_trigrams(documents))
+    weights, slope, offset = learn_evidence(labelled.where("toxic IN (0, 1)"), restorer)
+    if not weights:
+        slope, offset = 0.0, -1.0
+    evidence = _strongest(restorer, weights)
+    return lambda text: 1 / (1 + F.exp(-(evidence(text) * slope + offset)))
 
 
 def score_toxicity(documents: DataFrame, labelled: DataFrame) -> DataFrame:
@@ -220,13 +236,8 @@ def score_toxicity(documents: DataFrame, labelled: DataFrame) -> DataFrame:
     ignored.  Null and empty texts get the score of a text without evidence.
     Without labelled rows of both kinds every score is below 0.5.
     """
-    restorer = Restorer(letter_trigrams(documents))
-    weights, slope, offset = learn_evidence(labelled.where("toxic IN (0, 1)"), restorer)
-    if not weights:
-        slope, offset = 0.0, -1.0
-    scored = _strongest(documents.select("doc_id", "text"), restorer, weights)
-    score = 1 / (1 + F.exp(-(F.col("evidence") * slope + offset)))
-    return scored.select("doc_id", score.alias("score"), (score >= 0.5).cast("int").alias("predicted"))
+    scored = documents.select("doc_id", toxicity_scorer(documents, labelled)(F.col("text")).alias("score"))
+    return scored.select("doc_id", "score", (F.col("score") >= 0.5).cast("int").alias("predicted"))
 
 
 def held_out() -> Column:
@@ -235,8 +246,11 @@ def held_out() -> Column:
 
 
 def training_rows(documents: DataFrame, labels: DataFrame) -> DataFrame:
-    """Texts with labels, without the held-out ones."""
-    return documents.where(~held_out()).select("doc_id", "text").join(labels.select("doc_id", "toxic"), "doc_id").select("text", "toxic")
+    """Texts with labels, without the held-out ones: all of them, or `MOST_LABELLED` chosen by a hash."""
+    checkpoint_dir(documents.sparkSession)
+    usable = labels.where("toxic IN (0, 1)").where(~held_out()).select("doc_id", "toxic")
+    chosen = usable.orderBy(F.xxhash64("doc_id"), "doc_id").limit(MOST_LABELLED)
+    return documents.select("doc_id", "text").join(F.broadcast(chosen), "doc_id").select("text", "toxic").checkpoint()
 
 
 def corpus_toxicity(spark: SparkSession, root: str) -> DataFrame:
