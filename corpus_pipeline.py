@@ -16,15 +16,15 @@ from gradshard.llm.decontaminate import find_contained
 from gradshard.llm.neardup import group_near_duplicates
 from gradshard.llm.surrogates import replace_entities
 from gradshard.llm.tokenise import encode_texts
-from gradshard.llm.toxicity import score_toxicity, training_rows
+from gradshard.llm.toxicity import toxicity_scorer, training_rows
 from gradshard.session import checkpoint_dir
 from gradshard.sources.tables import read_table
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
-    """Drop documents with a toxicity score of 0.5 or more."""
+    """Drop documents with a toxicity score of 0.5 or more; null and empty texts stay."""
     labelled = training_rows(read_table(spark, root, "documents"), read_table(spark, root, "labels"))
-    return _without(docs, score_toxicity(docs, labelled).where("predicted = 1"))
+    return docs.where(toxicity_scorer(docs, labelled)(F.col("text")) < 0.5)
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
