@@ -76,6 +76,10 @@ def _signatures(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             yield pa.RecordBatch.from_arrays(columns, names=["doc_id", "n_shingles", "digest", "bands", "odd"])
 
 
+#: Most document ids that are broadcast to find their texts.
+BROADCAST_IDS = 1_000_000
+
+
 def _differing_bits(threshold: float) -> float:
     """Bits in which the odd sketches of two sets of this similarity differ on average."""
     bits = 64 * SKETCH_LONGS
@@ -91,8 +95,11 @@ def _likely(pairs: DataFrame, sketches: DataFrame, threshold: float) -> DataFram
     return both.where(similar & (differing <= _differing_bits(threshold - MARGIN))).select("a", "b")
 
 
-def _confirm(pairs: DataFrame, documents: DataFrame, percent: int) -> DataFrame:
-    """The pairs (a, b) whose full shingle sets are similar enough."""
+def _full_sets(documents: DataFrame, ids: DataFrame) -> DataFrame:
+    """doc_id and shingles (packed hashes) of the documents that `ids` names in doc_id.
+
+    Texts are only exchanged if the ids are too many to be sent to them.
+    """
 
     def to_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -100,6 +107,15 @@ def _confirm(pairs: DataFrame, documents: DataFrame, percent: int) -> DataFrame:
                 part = batch.slice(start, 500)
                 yield pa.RecordBatch.from_arrays([part["doc_id"], pa.array([s.tobytes() for s in shingle_sets(part["text"])], pa.binary())], names=["doc_id", "shingles"])
 
+    wanted = ids.distinct().checkpoint()
+    few = wanted.count() <= BROADCAST_IDS
+    chosen = documents.join(F.broadcast(wanted) if few else wanted, "doc_id")
+    return chosen.mapInArrow(to_sets, "doc_id long, shingles binary").dropDuplicates(["doc_id"]).checkpoint()
+
+
+def _confirm(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """The pairs (a, b) whose full shingle sets are similar enough."""
+
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             keep = []
@@ -109,8 +125,6 @@ def _confirm(pairs: DataFrame, documents: DataFrame, percent: int) -> DataFrame:
                 keep.append(100 * shared >= percent * (len(x) + len(y) - shared))
             yield batch.select(["a", "b"]).filter(pa.array(keep, pa.bool_()))
 
-    ids = pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct()
-    sets = documents.join(ids, "doc_id").mapInArrow(to_sets, "doc_id long, shingles binary").dropDuplicates(["doc_id"]).checkpoint()
     left = pairs.join(sets.select(F.col("doc_id").alias("a"), F.col("shingles").alias("x")), "a")
     both = left.join(sets.select(F.col("doc_id").alias("b"), F.col("shingles").alias("y")), "b")
     return both.select("a", "b", "x", "y").mapInArrow(compare, "a long, b long")
@@ -141,7 +155,8 @@ def group_near_duplicates(documents: DataFrame, percent: int = 85) -> DataFrame:
 
     def links_of(pairs: DataFrame) -> DataFrame:
         ordered = pairs.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).where("a <> b").distinct()
-        return _confirm(_likely(ordered, sketches, threshold).checkpoint(), documents, percent).checkpoint()
+        likely = _likely(ordered, sketches, threshold).checkpoint()
+        return _confirm(likely, _full_sets(documents, likely.select(F.explode(F.array("a", "b")).alias("doc_id"))), percent).checkpoint()
 
     links = links_of(members.select(F.col("pivot").alias("a"), F.col("id").alias("b")))
     # members that are not in one group yet are compared with a second and a third one of their bucket, then with each other
