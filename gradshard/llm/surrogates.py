@@ -124,10 +124,17 @@ def _step(text: str, key: bytes, label: str, only: str | None) -> str:
     return "".join(reversed(out))
 
 
+@lru_cache(maxsize=64)
+def _next_names(names: tuple[str, ...], key: bytes, label: str) -> dict[str, str]:
+    """Every name's successor in an order that depends on the key: one to one, and never the name itself."""
+    order = sorted(names, key=lambda name: hmac.new(key, f"{label}/{name}".encode(), hashlib.sha256).digest())
+    return dict(zip(order, [*order[1:], order[0]]))
+
+
 def _listed(name: str, key: bytes) -> str:
     for label, names in (("f", FEMALE), ("m", MALE), ("s", SURNAMES)):
         if name in names:
-            return names[permute(names.index(name), len(names), key, label)]
+            return _next_names(tuple(names), key, label)[name]
     if not name[:1].isupper() and name[:1].lower() != name[:1].upper():
         return name  # a particle, as in "van der Meer"
     # no name outside the lists becomes one of them, so surrogates stay distinct
