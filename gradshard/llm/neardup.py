@@ -17,7 +17,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gradshard.llm.bytewords import mix, randoms, windows, words
@@ -78,6 +78,8 @@ def _signatures(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 #: Most document ids that are broadcast to find their texts.
 BROADCAST_IDS = 1_000_000
+#: Shingles in a block of a bucket's sets (8 bytes each), and members of a bucket that one join task takes at a time.
+BLOCK_SHINGLES, JOINED_MEMBERS = 1_000_000, 2_000
 
 
 def _differing_bits(threshold: float) -> float:
@@ -86,13 +88,11 @@ def _differing_bits(threshold: float) -> float:
     return bits * (1 - (1 - 2 / bits) ** (2 * SAMPLES * (1 - threshold))) / 2
 
 
-def _likely(pairs: DataFrame, sketches: DataFrame, threshold: float) -> DataFrame:
-    """The pairs (a, b) whose sizes and odd sketches allow the similarity."""
-    sides = [sketches.select(F.col("id").alias(c), F.struct("n", "odd").alias(f"of_{c}")) for c in ("a", "b")]
-    both = pairs.join(sides[0], "a").join(sides[1], "b")
-    differing = sum(F.bit_count(F.col("of_a.odd")[i].bitwiseXOR(F.col("of_b.odd")[i])) for i in range(SKETCH_LONGS))
-    similar = F.least("of_a.n", "of_b.n") >= F.greatest("of_a.n", "of_b.n") * (threshold - 1e-9)
-    return both.where(similar & (differing <= _differing_bits(threshold - MARGIN))).select("a", "b")
+def _alike(x: str, y: str, threshold: float) -> Column:
+    """Whether the sizes `n` and odd sketches of two columns allow the similarity."""
+    differing = sum(F.bit_count(F.col(f"{x}.odd")[i].bitwiseXOR(F.col(f"{y}.odd")[i])) for i in range(SKETCH_LONGS))
+    similar = F.least(f"{x}.n", f"{y}.n") >= F.greatest(f"{x}.n", f"{y}.n") * (threshold - 1e-9)
+    return similar & (differing <= _differing_bits(threshold - MARGIN))
 
 
 def _full_sets(documents: DataFrame, ids: DataFrame) -> DataFrame:
@@ -114,20 +114,39 @@ def _full_sets(documents: DataFrame, ids: DataFrame) -> DataFrame:
 
 
 def _confirm(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """The pairs (a, b) whose full shingle sets are similar enough."""
+    """The pairs (a, b) whose full shingle sets are similar enough.
+
+    pairs: `a`, `b`, the `bucket` that named them and its `weight` in shingles.
+    The sets of a bucket travel once, not once for every pair.  A heavy bucket is
+    cut into blocks, and two blocks at a time are held in a task.
+    """
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        key, held = None, {}
         for batch in batches:
-            keep = []
-            for x, y in zip(batch["x"], batch["y"]):
-                x, y = np.frombuffer(x.as_buffer(), np.uint64), np.frombuffer(y.as_buffer(), np.uint64)
-                shared = len(x) + len(y) - len(np.unique(np.concatenate([x, y])))
-                keep.append(100 * shared >= percent * (len(x) + len(y) - shared))
-            yield batch.select(["a", "b"]).filter(pa.array(keep, pa.bool_()))
-
-    left = pairs.join(sets.select(F.col("doc_id").alias("a"), F.col("shingles").alias("x")), "a")
-    both = left.join(sets.select(F.col("doc_id").alias("b"), F.col("shingles").alias("y")), "b")
-    return both.select("a", "b", "x", "y").mapInArrow(compare, "a long, b long")
+            found = []
+            for *place, a, b, shingles in zip(*(batch[c].to_pylist() for c in ("bucket", "row", "column", "a", "b")), batch["shingles"]):
+                if place != key:
+                    key, held = place, {}
+                if b is None:
+                    held[a] = np.frombuffer(shingles.as_py(), np.uint64)
+                    continue
+                x, y = held[a], held[b]
+                both = np.concatenate([x, y])
+                both.sort(kind="stable")
+                shared = int(np.count_nonzero(both[1:] == both[:-1]))
+                if 100 * shared >= percent * (len(both) - shared):
+                    found.append((a, b))
+            yield pa.RecordBatch.from_arrays([pa.array([p[i] for p in found], pa.int64()) for i in (0, 1)], names=["a", "b"])
+
+    blocks = F.ceil(F.col("weight") / BLOCK_SHINGLES)
+    cell = ["bucket", "row", "column"]
+    placed = pairs.select("bucket", F.pmod(F.xxhash64("a"), blocks).alias("row"), F.pmod(F.xxhash64("b"), blocks).alias("column"), "a", "b")
+    needed = placed.select(*cell, F.explode(F.array("a", "b")).alias("doc_id")).distinct()
+    rows = needed.join(sets, "doc_id").select(*cell, F.col("doc_id").alias("a"), F.lit(None).cast("long").alias("b"), "shingles")
+    both = rows.unionByName(placed.withColumn("shingles", F.lit(None).cast("binary")))
+    # a cell's sets come before its pairs, as nulls sort first
+    return both.repartition(*cell).sortWithinPartitions(*cell, "b").mapInArrow(compare, "a long, b long")
 
 
 def group_near_duplicates(documents: DataFrame, percent: int = 85) -> DataFrame:
@@ -148,29 +167,45 @@ def group_near_duplicates(documents: DataFrame, percent: int = 85) -> DataFrame:
     sets = signed.where("n_shingles > 0 AND doc_id IS NOT NULL").groupBy("digest").agg(
         F.min_by(F.struct("doc_id", "n_shingles", "odd", "bands"), "doc_id").alias("s")
     )
-    sketches = sets.select(F.col("s.doc_id").alias("id"), F.col("s.n_shingles").alias("n"), F.col("s.odd").alias("odd"))
-    rows = sets.select(F.col("s.doc_id").alias("id"), F.explode("s.bands").alias("bucket"))
-    pivots = rows.groupBy("bucket").agg(F.min("id").alias("pivot"), F.count("*").alias("size")).where("size > 1").drop("size")
-    members = rows.join(pivots, "bucket").checkpoint()
-
-    def links_of(pairs: DataFrame) -> DataFrame:
-        ordered = pairs.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).where("a <> b").distinct()
-        likely = _likely(ordered, sketches, threshold).checkpoint()
+    sketches = sets.select(F.col("s.doc_id").alias("id"), F.struct(F.col("s.n_shingles").alias("n"), F.col("s.odd").alias("odd")).alias("sketch"))
+    rows = sets.select(F.col("s.doc_id").alias("id"), F.col("s.n_shingles").alias("n"), F.explode("s.bands").alias("bucket"))
+    pivots = rows.groupBy("bucket").agg(F.min("id").alias("pivot"), F.count("*").alias("size"), F.sum("n").alias("weight")).where("size > 1")
+    members = rows.drop("n").join(pivots, "bucket").checkpoint()
+
+    def once(pairs: DataFrame) -> DataFrame:
+        # a pair stays with its heaviest bucket, so that few buckets need the same sets
+        ordered = pairs.where("a <> b").select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"), F.struct("weight", "bucket").alias("at"))
+        return ordered.groupBy("a", "b").agg(F.max("at").alias("at")).select("a", "b", "at.*")
+
+    def with_pivots(pairs: DataFrame) -> DataFrame:
+        sides = [sketches.select(F.col("id").alias(c), F.col("sketch").alias(f"of_{c}")) for c in ("a", "b")]
+        return once(pairs).join(sides[0], "a").join(sides[1], "b").where(_alike("of_a", "of_b", threshold)).drop("of_a", "of_b")
+
+    def with_each_other(apart: DataFrame) -> DataFrame:
+        # sketches are compared inside the join, which large buckets enter in parts
+        parts = F.ceil(F.col("size") / JOINED_MEMBERS).cast("int")
+        sketched = apart.join(sketches, "id").select("bucket", "weight", "low", "id", "own", "sketch", parts.alias("parts"))
+        left = sketched.select("bucket", "weight", F.pmod(F.xxhash64("id"), "parts").cast("int").alias("part"), F.col("id").alias("a"), "own", F.col("sketch").alias("of_a"))
+        right = sketched.where("own <> low").select(
+            "bucket", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)).alias("part"), F.col("id").alias("b"), F.col("own").alias("other"), F.col("sketch").alias("of_b")
+        )
+        return once(left.join(right, ["bucket", "part"]).where((F.col("own") != F.col("other")) & _alike("of_a", "of_b", threshold)))
+
+    def links_of(likely: DataFrame) -> DataFrame:
+        likely = likely.checkpoint()
         return _confirm(likely, _full_sets(documents, likely.select(F.explode(F.array("a", "b")).alias("doc_id"))), percent).checkpoint()
 
-    links = links_of(members.select(F.col("pivot").alias("a"), F.col("id").alias("b")))
+    links = links_of(with_pivots(members.select(F.col("pivot").alias("a"), F.col("id").alias("b"), "bucket", "weight")))
     # members that are not in one group yet are compared with a second and a third one of their bucket, then with each other
     groups, pivoting = connected_components(links), 2
     while pivoting >= 0:
-        named = members.select("bucket", "id").join(groups, "id", "left").select("bucket", "id", F.coalesce("component", "id").alias("own"))
+        named = members.drop("pivot").join(groups, "id", "left").select("bucket", "size", "weight", "id", F.coalesce("component", "id").alias("own"))
         split = named.groupBy("bucket").agg(F.min("own").alias("low"), F.max("own").alias("high"), F.max(F.struct("own", "id"))["id"].alias("pivot")).where("low < high")
         apart = named.join(split, "bucket")
         if pivoting:
-            pairs = apart.where("own <> high").select(F.col("pivot").alias("a"), F.col("id").alias("b"))
+            new = links_of(with_pivots(apart.where("own <> high").select(F.col("pivot").alias("a"), F.col("id").alias("b"), "bucket", "weight")))
         else:
-            others = apart.where("own <> low").select("bucket", F.col("id").alias("b"), F.col("own").alias("other"))
-            pairs = apart.select("bucket", F.col("id").alias("a"), "own").join(others, "bucket").where("own <> other").select("a", "b")
-        new = links_of(pairs)
+            new = links_of(with_each_other(apart))
         if new.isEmpty():
             # the same groups would give the same pivots again
             pivoting = min(pivoting, 1)
