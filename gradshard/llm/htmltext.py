@@ -66,9 +66,13 @@ ARTICLE, PAGE = frozenset(("article", "main")), frozenset(("html", "body"))
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 #: A word in the article scores 1.  The others are cheap, so that an advert doesn't cut an article in two.
 TAG_SCORE, OUTSIDE_SCORE = -0.02, -0.1
+#: What follows a tag's name: quoted values, and any other characters up to the next bracket.
+_INSIDE = r"((?:[^<>\"']|\"[^\"]*\"|'[^']*'|[\"'])*+)"
+#: Comments, elements whose content is no markup, tags, and declarations.  One that is never closed ends before
+#: the next "<", so that no part of a page is searched again for every open bracket.
 _PART = re.compile(
-    r"<!--.*?(?:-->|\Z)|<(script|style|textarea|title|noscript|template|iframe)\b[^>]*>.*?(?:</\1\s*>|\Z)"
-    r"|<(/?)([a-zA-Z][\w:-]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*)>|<[!?][^>]*>",
+    rf"<!--.*?(?:-->|\Z)|<(script|style|textarea|title|noscript|template|iframe)\b{_INSIDE}>.*?(?:</\1\s*+>|\Z)"
+    rf"|<(/?)([a-zA-Z][\w:-]*+){_INSIDE}(?:>|(?=<)|\Z)|<[!?][^<>]*+(?:>|(?=<)|\Z)",
     re.S | re.I,
 )
 _ATTRIBUTE = re.compile(r"\b(class|id|role|hidden|aria-hidden|style)\b(?:\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s\"'>]+)))?", re.I)
@@ -119,31 +123,39 @@ class Extractor:
 
     def extract(self, html: str) -> str:
         """The article's blocks in page order, joined by spaces; empty if no region scores above zero."""
-        open_elements: list[tuple[str, tuple[float, float]]] = []
+        # every open element with the least and greatest weights that hold in it: of all elements by their whole
+        # names, of those around the innermost article, and of that article and what is open in it
+        stack: list[tuple[str, tuple[float, ...]]] = []
+        opened: Counter[str] = Counter()
         parts: list[tuple[float, str]] = []  # score and text; tags have no text but a space where a block ends
         at, around = 0, 0.0
         for m in _PART.finditer(html):
             if m.start() > at:
                 parts.append((around, html[at : m.start()]))
             at = m.end()
-            if not m[3]:
+            if not m[4]:
                 continue
-            element = m[3].lower()
+            element = m[4].lower()
             parts.append((-1.0, "" if element in INLINE else " "))
-            if m[2]:
-                for i in range(len(open_elements) - 1, -1, -1):
-                    if open_elements[i][0] == element:
-                        del open_elements[i:]
+            if m[3]:
+                while opened[element]:
+                    closed = stack.pop()[0]
+                    opened[closed] -= 1
+                    if closed == element:
                         break
-            elif element not in VOID and not m[4].endswith("/"):
-                if element == "p" and open_elements and open_elements[-1][0] == "p":
-                    open_elements.pop()
-                open_elements.append((element, self.weight(element, m[4])))
+            elif element not in VOID and not m[5].endswith("/"):
+                if element == "p" and stack and stack[-1][0] == "p":
+                    opened[stack.pop()[0]] -= 1
+                own, whole = self.weight(element, m[5])
+                low, high, *inner = stack[-1][1] if stack else (0.0,) * 6
+                if element in ARTICLE:
+                    inner = [low, high, 0.0, 0.0]
+                stack.append((element, (min(low, whole), max(high, whole), *inner[:2], min(inner[2], own), max(inner[3], own))))
+                opened[element] += 1
             else:
                 continue
-            inner = max((i for i, (e, _) in enumerate(open_elements) if e in ARTICLE), default=0)
-            here = [w[i < inner] for i, (_, w) in enumerate(open_elements)]
-            around = low if (low := min(here, default=0.0)) < 0 else max(here, default=0.0)
+            _, _, low, high, inner_low, inner_high = stack[-1][1] if stack else (0.0,) * 6
+            around = min(low, inner_low) or max(high, inner_high)
         if at < len(html):
             parts.append((around, html[at:]))
         return self._best(parts)
