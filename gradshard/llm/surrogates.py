@@ -3,12 +3,14 @@
 A surrogate follows from a secret key and the entity alone, so an entity has the
 same surrogate wherever it occurs (coreference).  Digits and letters are
 replaced by digits and letters of the same script and case, and separators stay.
-Names from the lists keep their gender, and a title before a name stays.
-
-Distinctness: a format's characters pass a keyed permutation (a Feistel network
-over their combined number), which never maps two entities of one format to one
-surrogate.  First names and surnames are permuted within their lists.
-`surrogate_collisions` checks this over a corpus.
+Names from the lists keep their gender, and a title before a name stays.  Other
+names keep vowels and consonants in their places, so that they can be read, and
+their ending, which tells the gender in many languages (Ivanova, Papadopoulou).
+
+Distinctness: a format's values are moved on by one place in a keyed order (a
+Feistel network over their combined number), which never maps two entities of
+one format to one surrogate, nor one to itself.  First names and surnames are
+moved within their lists.  `surrogate_collisions` checks this over a corpus.
 """
 
 from __future__ import annotations
@@ -68,6 +70,11 @@ _DIGITS = re.compile(r"\d\d\d|\d\.\d")
 _HEX = re.compile(r"(?=.*\d)(?=.*[a-f])[0-9a-f]{8,}|(?=.*\d)(?=.*[A-F])[0-9A-F]{8,}")
 _ALPHABETS = ("0123456789", "abcdefghijklmnopqrstuvwxyz", "ABCDEFGHIJKLMNOPQRSTUVWXYZ")
 _OF = {c: a for a in _ALPHABETS for c in a}
+#: Vowels and consonants of the Latin, Cyrillic and Greek scripts: letters that may replace each other in names.
+_LOWER_SOUNDS = "aeiou bcdfghjklmnpqrstvwxyz аеиоуыэюя бвгджзклмнпрстфхцчшщ йьъ αεηιουω άέήίόύώ βγδζθκλμνξπρστφχψ".split()
+_SOUNDS = {c: group for lower in _LOWER_SOUNDS for group in (lower, lower.upper()) for c in group}
+#: Scripts whose signs are syllables or words, not endings.
+_SYLLABLES = ("CJK", "HANGUL", "HIRAGANA", "KATAKANA")
 _LISTED = frozenset([*FEMALE, *MALE, *SURNAMES])
 
 
@@ -81,20 +88,28 @@ def _alphabet(sign: str) -> str | None:
     return "".join(c for c in map(chr, range(page, page + 256)) if c not in _OF and c.isalpha() and kind(c) == kind(sign))
 
 
-def permute(value: int, size: int, key: bytes, label: str) -> int:
-    """The place of `value` in a keyed permutation of range(size)."""
+def permute(value: int, size: int, key: bytes, label: str, back: bool = False) -> int:
+    """The place of `value` in a keyed permutation of range(size), or with `back` the value at that place."""
     half = max(1, (size - 1).bit_length() + 1 >> 1)
     mask = (1 << half) - 1
+
+    def mixed(side: int, i: int) -> int:
+        return int.from_bytes(hmac.digest(key, f"{label}/{size}/{i}/{side}".encode(), hashlib.sha256)) & mask
+
     while True:
         left, right = value >> half, value & mask
         for i in range(6):
-            digest = hmac.digest(key, f"{label}/{size}/{i}/{right}".encode(), hashlib.sha256)
-            left, right = right, left ^ int.from_bytes(digest) & mask
+            left, right = (right ^ mixed(left, 5 - i), left) if back else (right, left ^ mixed(right, i))
         value = left << half | right
         if value < size:
             return value
 
 
+def successor(value: int, size: int, key: bytes, label: str) -> int:
+    """The value after this one in a keyed order of range(size): one to one, and another value if there are two."""
+    return permute((permute(value, size, key, label) + 1) % size, size, key, label, back=True)
+
+
 def _scrambled(text: str, key: bytes, label: str) -> str:
     """The text with its digits and letters replaced by others of their kind; one to one for a format.
 
@@ -107,15 +122,23 @@ def _scrambled(text: str, key: bytes, label: str) -> str:
             return out
 
 
+def _name_letters(name: str) -> list[str | None]:
+    """What may stand at every place of a name: a vowel for a vowel, and the ending as it is."""
+    places = [_SOUNDS.get(c) or "".join(x for x in _alphabet(c) or "" if x not in _SOUNDS) for c in name]
+    if len(name) > 2 and not unicodedata.name(name[-1], "").startswith(_SYLLABLES):
+        places[-1] = None
+    return places
+
+
 def _step(text: str, key: bytes, label: str, only: str | None) -> str:
-    places = [only or _alphabet(c) for c in text]
+    places = _name_letters(text) if label == "name" else [only or _alphabet(c) for c in text]
     number, size = 0, 1
     for c, alphabet in zip(text, places):
         if alphabet:
             number, size = number * len(alphabet) + alphabet.index(c), size * len(alphabet)
     if size == 1:
         return text
-    number, out = permute(number, size, key, label), []
+    number, out = successor(number, size, key, label), []
     for c, alphabet in zip(reversed(text), reversed(places)):
         if alphabet:
             number, digit = divmod(number, len(alphabet))
@@ -149,7 +172,7 @@ def surrogate(kind: str, value: str, key: bytes) -> str:
         return " ".join(_listed(part, key) for part in value.split(" "))
     if kind == "ip":
         numbers = [int(x) for x in value.split(".")]
-        place = permute(int.from_bytes(bytes(numbers)), 1 << 32, key, kind)
+        place = successor(int.from_bytes(bytes(numbers)), 1 << 32, key, kind)
         return ".".join(map(str, place.to_bytes(4)))
     return _scrambled(value, key, kind)
 
