@@ -69,18 +69,13 @@ def find_contained(documents: DataFrame, items: DataFrame, threshold: float = 0.
     signatures = item_signatures(items, threshold, size)
     total = signatures.agg(F.sum("n_item")).first()[0] or 0
     blocks = 1 + total // BLOCK_SHINGLES
-    texts = documents.select(F.col("doc_id"), shingle_hashes(F.col("text"), size).alias("doc_shingles"))
+    texts = documents.select(F.col("doc_id"), F.array_distinct(shingle_hashes(F.col("text"), size)).alias("doc_shingles"))
+    # every shingle is looked up by itself, so a document's cost does not grow with the number of items;
+    # the outer form keeps the optimiser from computing the shingles once more to see whether there are any
+    hits = texts.withColumn("value", F.explode_outer("doc_shingles"))
 
     def search(block: int) -> DataFrame:
         own = signatures.where(F.pmod(F.xxhash64("shingles"), F.lit(blocks)) == block)
-        wanted = own.select(F.explode("signature").alias("value")).agg(F.collect_set("value")).scalar()
-        hits = (
-            texts.withColumn("wanted", wanted)
-            .where(F.arrays_overlap("doc_shingles", "wanted"))
-            # the outer form keeps the optimiser from testing, and so computing, the shingles once more
-            .withColumn("value", F.explode_outer(F.array_intersect("doc_shingles", "wanted")))
-            .drop("wanted")
-        )
         probes = own.withColumn("value", F.explode("signature")).drop("signature")
         # only documents large enough for an item of that size are compared with it
         return (
