@@ -138,3 +138,35 @@ def test_fresh_models_score_requests(spark, data_dir, data):
         m = w[0] + np.dot(w[1:], features)
         assert s["score"] == pytest.approx(1 / (1 + np.exp(-m)) if binary else m, rel=1e-8, abs=1e-10)
         assert s["prediction"] == (float(s["score"] > 0.5) if binary else s["score"])
+
+
+@pytest.fixture(scope="module")
+def small_tables(spark, tmp_path_factory):
+    """Made-up tables of one dataset with five rows and one requested run."""
+    root = str(tmp_path_factory.mktemp("small"))
+    time = dt.datetime(2026, 1, 1)
+    examples = [(i, 7, "feed", float(i % 2), [i / 4, 1.0], time, time) for i in range(1, 6)]
+    tables = {
+        "datasets": ([(7, "small", "binary", "01", 2, False)], "dataset_id long, name string, task string, label_coding string, n_features int, is_sparse boolean"),
+        "examples": (examples, "example_id long, dataset_id long, source string, label double, features array<double>, event_time timestamp, ingested_at timestamp"),
+        "models": ([], "model_id long, dataset_id long, weights array<double>, intercept double"),
+        "fit_settings": (
+            [(1, 7, "sync", "logistic", "l2", 1.0, 3, 1, 0.1, 1.0, 20, 2, "42", "reference", False, False, None)],
+            "run_id long, dataset_id long, trainer string, loss string, penalty string, step_size double, rounds int, local_steps int, reg_param double, fraction double, "
+            "batch_size int, num_shards int, sample_salt string, clock string, refresh_gradient boolean, fit_intercept boolean, start_model_id long",
+        ),
+    }
+    for name, (rows, schema) in tables.items():
+        spark.createDataFrame(rows, schema).write.parquet(f"{root}/{name}.parquet")
+    x, y = np.array([r[4] for r in examples]), np.array([r[3] for r in examples])
+    return root, (x, y, np.arange(1, 6))
+
+
+def test_objective_of_returned_weights(spark, small_tables):
+    root, rows = small_tables
+    found = {r["preset"]: r for r in fit_jobs.final_model_objective(spark, root).collect()}
+    assert set(found) == {"logistic_sync", "svm_sync"}
+    w, history = NT.sync(*rows, "logistic", "none", 0.0, 1.0, T=100)
+    loss = NT.loss_r("logistic", rows[0] @ w, rows[1])[0].mean()
+    r = found["logistic_sync"]
+    assert (r["final_loss"], r["final_penalty"], r["final_objective"], r["last_history"]) == pytest.approx((loss, 0.0, loss, history[-1]), rel=1e-9)
