@@ -8,7 +8,7 @@ import pytest
 
 from gradshard.operators.ranking import rank_models, rank_statistics
 from gradshard.operators.scoring import undisputed_requests
-from gradshard.plans import fit_jobs, score_jobs
+from gradshard.plans import fit_jobs, score_jobs, settings_jobs
 from gradshard.plans.common import job_store, load_clean
 from gradshard.plans.presets import PRESETS, fit_preset
 from tests import numpy_trainers as NT
@@ -170,3 +170,12 @@ def test_objective_of_returned_weights(spark, small_tables):
     loss = NT.loss_r("logistic", rows[0] @ w, rows[1])[0].mean()
     r = found["logistic_sync"]
     assert (r["final_loss"], r["final_penalty"], r["final_objective"], r["last_history"]) == pytest.approx((loss, 0.0, loss, history[-1]), rel=1e-9)
+
+
+def test_requested_run_keeps_weights_and_history(spark, small_tables):
+    root, rows = small_tables
+    found = settings_jobs.fit_settings_batch(spark, root).orderBy("feature_idx").collect()
+    w, history = NT.sync(*rows, "logistic", "l2", 0.1, 1.0, T=3)
+    np.testing.assert_allclose([r["weight"] for r in found], w, rtol=1e-9)
+    kept = job_store(spark, "fit_settings_batch").read("history").orderBy("round").collect()
+    assert [r["objective"] for r in kept] == pytest.approx(history, rel=1e-9)
