@@ -7,6 +7,7 @@ import pytest
 
 from gradshard.operators.sparse import valid_sparse_rows
 from gradshard.plans import libsvm_jobs, sparse_jobs
+from gradshard.plans.blocks import RowBlocks, Shape, _slices
 from gradshard.plans.common import job_store
 from gradshard.plans.sparse_fits import fit_by_task, named_weights, occurring_indices, sparse_run
 from gradshard.plans.trainer import Trainer
@@ -58,6 +59,21 @@ def test_sparse_rows_train_like_dense_ones(pair, trainer, opts):
     assert fit.final_loss[4] == pytest.approx(NT.loss_r("logistic", x @ w, y)[0].mean(), rel=1e-9)
 
 
+@pytest.mark.parametrize("most", [0, 1 << 30])
+def test_sums_of_wide_rows_move_only_what_occurs(spark, monkeypatch, most):
+    """Every row has an index of its own among 50,000; sums hold as many numbers as there are entries, however many tasks add them."""
+    monkeypatch.setattr("gradshard.plans.blocks.PARTIAL_BYTES", most)
+    rows = spark.range(0, 50_000, 500, 4).selectExpr("id", "1L dataset_id", "1D label", "array(id) indices", "array(id + 1D) values")
+    blocks = RowBlocks(rows, {1: Shape(50_000, True, np.arange(50_000))})
+    sums = blocks.sums(lambda block: [(3, 0, block.labels @ block.x), (4, 1, np.zeros(2))], 50_002)
+    expected = np.zeros(50_000)
+    expected[::500] = np.arange(0, 50_000, 500) + 1
+    np.testing.assert_array_equal(sums[3, 0], expected)
+    np.testing.assert_array_equal(sums[4, 1], np.zeros(2))
+    assert sum(len(v.as_py()) for v in _slices(3, 0, expected)["values"]) == 8 * 100
+    blocks.release()
+
+
 def test_many_indices_train_as_a_table(pair, monkeypatch):
     df, *_ = pair
     fits = []
