@@ -7,7 +7,10 @@ the model as a distributed table (`gradshard.operators.sparse`).
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -18,6 +21,8 @@ from gradshard.plans.trainer import FitResult, RunSpec, Trainer
 
 #: Indices whose weights fit on the driver, for fits that have no distributed form.
 MOST_INDICES = 50_000_000
+#: Weights that a task names at a time.
+NAMED_WEIGHTS = 100_000
 
 
 def occurring_indices(rows: DataFrame, most: int | None = None) -> dict[int, np.ndarray] | None:
@@ -28,12 +33,13 @@ def occurring_indices(rows: DataFrame, most: int | None = None) -> dict[int, np.
     """
     strict, most = most is not None, most or BROADCAST_WEIGHT_ROWS
     found = rows.select("dataset_id", F.explode("indices").alias("i")).distinct()
-    columns = found.limit(most + 1).toPandas()
+    columns = found.limit(most + 1).toArrow()
     if len(columns) > most:
         if strict:
             raise ValueError(f"more than {most} indices occur; their weights do not fit on the driver")
         return None
-    indices = {int(ds): np.sort(of.to_numpy(np.int64)) for ds, of in columns.groupby("dataset_id")["i"]}
+    datasets, places = (columns[c].to_numpy() for c in ("dataset_id", "i"))
+    indices = {ds: np.sort(places[datasets == ds].astype(np.int64)) for ds in np.unique(datasets).tolist()}
     # rows without any entry get a column that no row uses
     return {r["dataset_id"]: indices.get(r["dataset_id"], np.array([-1])) for r in rows.select("dataset_id").distinct().collect()}
 
@@ -51,8 +57,20 @@ def tasks_of(rows: DataFrame) -> dict[int, str]:
 
 def named_weights(spark: SparkSession, result: FitResult, indices: dict[int, np.ndarray]) -> DataFrame:
     """(run, dataset_id, feature_idx, weight) for every occurring index of every run."""
-    rows = [(k, s.dataset_id, i, v) for k, s in result.runs.items() for i, v in zip(indices[s.dataset_id].tolist(), (result.weights[k] + 0.0).tolist()) if i >= 0]
-    return spark.createDataFrame(rows, "run bigint, dataset_id bigint, feature_idx int, weight double")
+    weights = {k: (s.dataset_id, indices[s.dataset_id], result.weights[k] + 0.0) for k, s in result.runs.items()}
+    sent = spark.sparkContext.broadcast(weights)
+
+    def name(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for run, start in zip(batch["run"].to_pylist(), batch["start"].to_pylist()):
+                ds, places, values = sent.value[run]
+                places, values = places[start : start + NAMED_WEIGHTS], values[start : start + NAMED_WEIGHTS]
+                real = places >= 0
+                columns = [np.full(real.sum(), run), np.full(real.sum(), ds), places[real].astype(np.int32), values[real]]
+                yield pa.RecordBatch.from_arrays([pa.array(c) for c in columns], names=["run", "dataset_id", "feature_idx", "weight"])
+
+    pieces = [(k, start) for k, (_, places, _) in weights.items() for start in range(0, len(places), NAMED_WEIGHTS)]
+    return spark.createDataFrame(pieces, "run bigint, start bigint").mapInArrow(name, "run bigint, dataset_id bigint, feature_idx int, weight double")
 
 
 def fit_by_task(rows: DataFrame, trainer: str, rounds: int, num_shards: int = 1, local_steps: int = 1) -> tuple[DataFrame, DataFrame]:
