@@ -78,8 +78,8 @@ def _signatures(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 #: Most document ids that are broadcast to find their texts.
 BROADCAST_IDS = 1_000_000
-#: Shingles in a block of a bucket's sets (8 bytes each), and members of a bucket that one join task takes at a time.
-BLOCK_SHINGLES, JOINED_MEMBERS = 1_000_000, 2_000
+#: Shingles in a block of a bucket's sets (8 bytes each).
+BLOCK_SHINGLES = 1_000_000
 
 
 def _differing_bits(threshold: float) -> float:
@@ -149,6 +149,64 @@ def _confirm(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     return both.repartition(*cell).sortWithinPartitions(*cell, "b").mapInArrow(compare, "a long, b long")
 
 
+def _links_within(members: DataFrame, documents: DataFrame, percent: int) -> DataFrame:
+    """Links (a, b) that join the groups of each bucket's members, found on full shingle sets.
+
+    members: `bucket`, `id`, the group `own` that each is in and the bucket's
+    `weight` in shingles.  Every member is compared with those of other groups, but
+    no pair is ever a row: a task holds two blocks of a bucket, counts what a member
+    shares with all others at once, and returns only links between groups that
+    it has not joined yet.
+    """
+
+    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        place, held = None, []
+        for batch in batches:
+            for *cell, side, doc, own, shingles in zip(*(batch[c].to_pylist() for c in ("bucket", "row", "column", "side", "id", "own", "shingles"))):
+                if cell != place:
+                    yield _joining_links(held, percent)
+                    place, held = cell, []
+                held.append((side, doc, own, np.frombuffer(shingles, np.uint64)))
+        yield _joining_links(held, percent)
+
+    sets = _full_sets(documents, members.select(F.col("id").alias("doc_id"))).withColumnRenamed("doc_id", "id")
+    blocks = F.ceil(F.col("weight") / BLOCK_SHINGLES).cast("int")
+    placed = members.select("bucket", "id", "own", blocks.alias("blocks"), F.pmod(F.xxhash64("id"), blocks).cast("int").alias("block"))
+    # a block meets itself and every other block once: it is the row of later columns and the column of earlier rows
+    other = placed.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
+    cells = other.select("bucket", F.least("block", "other").alias("row"), F.greatest("block", "other").alias("column"), (F.col("block") > F.col("other")).cast("int").alias("side"), "id", "own")
+    cell = ["bucket", "row", "column"]
+    return cells.join(sets, "id").repartition(*cell).sortWithinPartitions(*cell, "side", "id").mapInArrow(compare, "a long, b long")
+
+
+def _joining_links(members: list[tuple[int, int, int, np.ndarray]], percent: int) -> pa.RecordBatch:
+    """Links between the groups of (side, id, group, shingles); with two sides, between members of different sides."""
+    found = []
+    if len({own for _, _, own, _ in members}) > 1:
+        sides, ids, groups = (np.array([m[i] for m in members]) for i in range(3))
+        sizes = np.array([len(m[3]) for m in members])
+        starts = np.cumsum(sizes) - sizes
+        names, codes = np.unique(np.concatenate([m[3] for m in members]), return_inverse=True)
+        two_sided, marked = sides.min() != sides.max(), np.zeros(len(names), bool)
+        for i in range(len(members)):
+            # on one side, later members suffice; on two, those of the second side
+            first = np.searchsorted(sides, 1) if two_sided else i + 1
+            if (two_sided and sides[i]) or first == len(members):
+                break
+            others = groups[first:] != groups[i]
+            if not others.any():
+                continue
+            own = codes[starts[i] : starts[i] + sizes[i]]
+            marked[own] = True
+            shared = np.add.reduceat(marked[codes[starts[first] :]], starts[first:] - starts[first], dtype=np.int64)
+            marked[own] = False
+            for j in first + np.flatnonzero(others & (100 * shared >= percent * (sizes[i] + sizes[first:] - shared))):
+                if groups[j] != groups[i]:
+                    found.append((ids[i], ids[j]))
+                    groups[groups == groups[j]] = groups[i]
+    return pa.RecordBatch.from_arrays([pa.array([p[i] for p in found], pa.int64()) for i in (0, 1)], names=["a", "b"])
+
+
 def group_near_duplicates(documents: DataFrame, percent: int = 85) -> DataFrame:
     """Return doc_id, n_shingles, component_id and kept for every document.
 
@@ -181,16 +239,6 @@ def group_near_duplicates(documents: DataFrame, percent: int = 85) -> DataFrame:
         sides = [sketches.select(F.col("id").alias(c), F.col("sketch").alias(f"of_{c}")) for c in ("a", "b")]
         return once(pairs).join(sides[0], "a").join(sides[1], "b").where(_alike("of_a", "of_b", threshold)).drop("of_a", "of_b")
 
-    def with_each_other(apart: DataFrame) -> DataFrame:
-        # sketches are compared inside the join, which large buckets enter in parts
-        parts = F.ceil(F.col("size") / JOINED_MEMBERS).cast("int")
-        sketched = apart.join(sketches, "id").select("bucket", "weight", "low", "id", "own", "sketch", parts.alias("parts"))
-        left = sketched.select("bucket", "weight", F.pmod(F.xxhash64("id"), "parts").cast("int").alias("part"), F.col("id").alias("a"), "own", F.col("sketch").alias("of_a"))
-        right = sketched.where("own <> low").select(
-            "bucket", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)).alias("part"), F.col("id").alias("b"), F.col("own").alias("other"), F.col("sketch").alias("of_b")
-        )
-        return once(left.join(right, ["bucket", "part"]).where((F.col("own") != F.col("other")) & _alike("of_a", "of_b", threshold)))
-
     def links_of(likely: DataFrame) -> DataFrame:
         likely = likely.checkpoint()
         return _confirm(likely, _full_sets(documents, likely.select(F.explode(F.array("a", "b")).alias("doc_id"))), percent).checkpoint()
@@ -205,7 +253,8 @@ def group_near_duplicates(documents: DataFrame, percent: int = 85) -> DataFrame:
         if pivoting:
             new = links_of(with_pivots(apart.where("own <> high").select(F.col("pivot").alias("a"), F.col("id").alias("b"), "bucket", "weight")))
         else:
-            new = links_of(with_each_other(apart))
+            # two members have been compared already
+            new = _links_within(apart.where("size > 2"), documents, percent).checkpoint()
         if new.isEmpty():
             # the same groups would give the same pivots again
             pivoting = min(pivoting, 1)
