@@ -1,6 +1,6 @@
 """Find licence notices in documents by comparing passages with licence templates.
 
-A passage is a line, or a paragraph between blank lines.  Text is normalised
+A passage is a line or a run of consecutive lines, as notices are often wrapped.  Text is normalised
 (lower case, letters and digits only) and compared by the Dice coefficient of
 its distinct word bigrams.  For a coefficient of t or more the two sizes may
 differ by a factor of (2 - t) / t at most; every template is therefore listed
@@ -10,7 +10,7 @@ candidates.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from gradshard.sources.tables import read_table
@@ -85,20 +85,51 @@ def bigrams(text: Column) -> Column:
     return F.transform(F.array(words), pairs)[0]
 
 
-def passages(documents: DataFrame) -> DataFrame:
-    """(doc_id, passage_no, passage): every line, and the paragraphs of texts that have blank lines.
+def passages(documents: DataFrame, vocabulary: list[int], most_words: int) -> DataFrame:
+    """(doc_id, text_key, passage_no, n_lines, passage): every line, and the runs of lines that may hold a wrapped notice.
 
-    Numbers count the lines from 1; a paragraph has the negative number of its place.
+    passage_no is the number of the first line, from 1.  Runs have up to
+    `most_words` bigrams, and as many lines after the first.  They start and end with a line that has about two fifths of its
+    bigrams in the vocabulary: without a line of fewer, a run matches better.
     """
-    lines = F.split("text", r"\R")
-    blank = r"\n[ \t\r]*\n"
-    paragraphs = F.when(F.col("text").rlike(blank), F.split("text", blank)).otherwise(F.array().cast("array<string>"))
-    numbered = F.concat(
-        F.transform(lines, lambda p, i: F.struct((i + 1).alias("passage_no"), p.alias("passage"))),
-        F.transform(paragraphs, lambda p, i: F.struct((-i - 1).alias("passage_no"), p.alias("passage"))),
-    )
+
+    def looked_up(line: Column) -> Column:
+        def count(own: Column) -> Column:
+            known = F.size(F.filter(own, lambda b: b.isin(vocabulary)))
+            return F.struct(F.size(own).alias("n"), ((known >= 1) & (known >= F.size(own) * 0.4 - 1)).alias("edge"))
+
+        return F.transform(F.array(bigrams(line)), count)[0]
+
+    def passage(lines: Column, first: Column, count: Column) -> Column:
+        return F.struct(first.alias("passage_no"), count.alias("n_lines"), F.array_join(F.slice(lines, first, count), "\n").alias("passage"))
+
+    def runs(lines: Column, of: Column) -> Column:
+        def from_line(i: Column) -> Column:
+            short = lambda j: F.aggregate(F.slice(of, i, j - i + 1), F.lit(0), lambda total, line: total + line["n"]) <= most_words
+            ends = F.filter(F.sequence(i + 1, F.least(F.size(of), i + most_words)), lambda j: F.get(of, j - 1)["edge"] & short(j))
+            return F.transform(ends, lambda j: passage(lines, i, j - i + 1))
+
+        starts = F.filter(F.sequence(F.lit(1), F.size(of)), lambda i: (i < F.size(of)) & F.get(of, i - 1)["edge"])
+        return F.flatten(F.transform(starts, from_line))
+
+    def both(lines: Column) -> Column:
+        single = F.transform(F.sequence(F.lit(1), F.size(lines)), lambda i: passage(lines, i, F.lit(1)))
+        # as lambda arguments, the lines and their counts are computed once
+        return F.concat(single, F.transform(F.array(F.transform(lines, looked_up)), lambda of: runs(lines, of))[0])
+
+    numbered = F.transform(F.array(F.split("text", r"\R")), both)[0]
     # the outer form keeps the optimiser from splitting every text once more to see whether it has lines
-    return documents.where("text IS NOT NULL").select("doc_id", F.inline_outer(numbered))
+    return documents.where("text IS NOT NULL").select("doc_id", F.xxhash64("text").alias("text_key"), F.inline_outer(numbered))
+
+
+def _best_runs(matches: DataFrame) -> DataFrame:
+    """All matching lines, and the runs that match better than any other passage on each of their lines."""
+    place = ["doc_id", "text_key", "passage_no", "n_lines"]
+    rank = F.struct("dice", (-F.col("n_lines")).alias("shorter"), (-F.col("passage_no")).alias("earlier"))
+    lines = matches.withColumn("rank", rank).withColumn("line", F.explode(F.expr("sequence(passage_no, passage_no + n_lines - 1)")))
+    top = F.max("rank").over(Window.partitionBy("doc_id", "text_key", "line"))
+    judged = lines.withColumn("top", top == F.col("rank")).groupBy(*place, "passage").agg(F.every("top").alias("top"), F.first("best").alias("best"))
+    return judged.where("top OR n_lines = 1")
 
 
 def scan_licences(documents: DataFrame, licence_texts: DataFrame, threshold: float = 0.8) -> DataFrame:
@@ -106,7 +137,7 @@ def scan_licences(documents: DataFrame, licence_texts: DataFrame, threshold: flo
 
     documents: `doc_id`, `text`; licence_texts: `licence`, `template`; other
     columns are ignored.  Columns: doc_id, passage_no, passage, licence,
-    template, dice.  Of equal matches the first by licence and template is
+    template, dice; passage_no is the number of the passage's first line.  Of equal matches the first by licence and template is
     returned.  Null and empty texts, and passages of one word, match nothing;
     repeated rows of one doc_id give each passage number and wording once.
 
@@ -121,6 +152,9 @@ def scan_licences(documents: DataFrame, licence_texts: DataFrame, threshold: flo
     )
     vocabulary = [row[0] for row in known.select(F.explode("known")).distinct().collect()]
 
+    longest = known.agg(F.max(F.size(F.split("template", r"\s+")))).first()[0] or 0
+    most_words = int(longest * factor)
+
     def if_likely(own: Column) -> Column:
         # a match shares at least threshold / (2 - threshold) of a passage's bigrams with one template, so with all of them together
         shared = F.size(F.filter(own, lambda b: b.isin(vocabulary)))
@@ -128,7 +162,7 @@ def scan_licences(documents: DataFrame, licence_texts: DataFrame, threshold: flo
 
     # one expression, so that the filter computes the bigrams of a passage once
     likely = (
-        passages(documents)
+        passages(documents, vocabulary, most_words)
         .withColumn("own", F.transform(F.array(bigrams(F.col("passage"))), if_likely)[0])
         .where("own IS NOT NULL")
         .withColumn("n", F.size("own"))
@@ -136,7 +170,8 @@ def scan_licences(documents: DataFrame, licence_texts: DataFrame, threshold: flo
     dice = 2 * F.size(F.array_intersect("own", "known")) / (F.col("n") + F.size("known"))
     matched = likely.join(F.broadcast(by_size), "n").withColumn("dice", dice).where(F.col("dice") >= threshold - 1e-12)
     best = F.min_by(F.struct("licence", "template", "dice"), F.struct(-F.col("dice"), "licence", "template"))
-    return matched.groupBy("doc_id", "passage_no", "passage").agg(best.alias("best")).select("doc_id", "passage_no", "passage", "best.*")
+    found = matched.groupBy("doc_id", "text_key", "passage_no", "n_lines", "passage").agg(best.alias("best")).withColumn("dice", F.col("best.dice"))
+    return _best_runs(found).select("doc_id", "passage_no", "passage", "best.*").distinct()
 
 
 def licence_notices(spark: SparkSession, root: str) -> DataFrame:
