@@ -20,9 +20,11 @@ from pyspark.sql import functions as F
 
 from gradshard.operators.prepare import finite
 from gradshard.operators.sharding import row_numbers
+from gradshard.session import checkpoint_dir
 
 NUMBER = r"^[+-]?([0-9]+[.]?[0-9]*|[.][0-9]+)([eE][+-]?[0-9]+)?$"
-INDEX = r"^[0-9]+$"
+#: A token after a space that is not an index and a number.
+NOT_A_PAIR = r" (?![0-9]+:[+-]?(?:[0-9]+[.]?[0-9]*|[.][0-9]+)(?:[eE][+-]?[0-9]+)?(?: |\z))[^ ]"
 
 
 def read_lines(spark: SparkSession, folder: str) -> DataFrame:
@@ -49,40 +51,39 @@ def _quote(text: str) -> str:
 
 
 def parse_lines(lines: DataFrame) -> DataFrame:
-    """Parse (file, line_no, line) rows; adds ok, skip, label, indices (0-based) and values."""
+    """Parse (file, line_no, line) rows; adds ok, skip, label, indices (0-based) and values.
+
+    The result is checkpointed: a filter on a parsed column would otherwise
+    parse its line again for every mention of the column, and so would every reader.
+    """
     body = F.regexp_replace(F.col("line"), r" #.*$", "")
     body = F.regexp_replace(body, r"[ \t\r]+$", "")
     body = F.regexp_replace(body, r"^[ \t]+", "")
     skip = (body == "") | F.col("line").startswith("#")
     tokens = F.split(body, r"[ \t]+")
-    label_tok = F.get(tokens, 0)
     pairs = F.filter(F.slice(tokens, 2, F.greatest(F.size(tokens) - 1, F.lit(0))), lambda t: ~t.startswith("qid:"))
-    parts = F.transform(pairs, lambda t: F.split(t, ":", -1))
-    shaped = F.forall(
-        parts,
-        lambda p: (F.size(p) == 2) & F.get(p, 0).rlike(INDEX) & F.get(p, 1).rlike(NUMBER),
+    staged = lines.select("*", skip.alias("skip"), F.get(tokens, 0).alias("_lt"), F.array_join(pairs, " ").alias("_pairs"))
+    # all numbers of a line are cast together, once no token is found that is not a pair
+    pieces = lambda dropped, kind: F.when(F.col("_pairs") == "", F.array().cast(f"array<{kind}>")).when(
+        ~F.concat(F.lit(" "), "_pairs").rlike(NOT_A_PAIR), F.split(F.regexp_replace("_pairs", dropped, ""), " ").try_cast(f"array<{kind}>")
     )
-    staged = lines.select(
-        "*", skip.alias("skip"), label_tok.alias("_lt"), parts.alias("_parts"), shaped.alias("_shaped")
-    )
-    idx1 = F.transform(F.col("_parts"), lambda p: F.get(p, 0).try_cast("int"))
-    vals = F.transform(F.col("_parts"), lambda p: F.get(p, 1).try_cast("double"))
     staged = staged.select(
         "*",
         F.when(F.col("_lt").rlike(NUMBER), F.col("_lt").try_cast("double")).alias("label"),
-        F.when(F.col("_shaped"), idx1).alias("_idx1"),
-        F.when(F.col("_shaped"), vals).alias("values"),
+        pieces(r":[^ ]+", "int").alias("_idx1"),
+        pieces(r"[0-9]+:", "double").alias("values"),
     )
-    ascending = (F.array_sort("_idx1") == F.col("_idx1")) & (F.size(F.array_distinct("_idx1")) == F.size("_idx1"))
+    ascending = (F.sort_array("_idx1") == F.col("_idx1")) & (F.size(F.array_distinct("_idx1")) == F.size("_idx1"))
     ok = (
-        ~F.col("skip") & finite(F.col("label")) & F.col("_shaped")
+        ~F.col("skip") & finite(F.col("label")) & F.col("_idx1").isNotNull()
         & F.forall("_idx1", lambda i: i.isNotNull() & (i >= 1))
         & ascending & F.forall("values", lambda v: finite(v))
     )
+    checkpoint_dir(lines.sparkSession)
     return staged.select(
         "file", "line_no", "line", "skip", F.coalesce(ok, F.lit(False)).alias("ok"), "label",
         F.transform("_idx1", lambda i: i - 1).alias("indices"), "values",
-    )
+    ).checkpoint()
 
 
 def input_size(rows: DataFrame) -> int:
