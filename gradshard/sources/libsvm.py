@@ -7,15 +7,17 @@ tokens split on runs of spaces or tabs.  The label is a number, then pairs
 finite values; ``qid:`` tokens are ignored.  Other lines are rejected.
 Indices are returned 0-based; ``size`` is the largest index of the input.
 
-Line numbers come from a distributed rank: every text split is read in
-order, and a small table of per-split counts (one row per file block)
-gives each split's offset in its file, so a large file is never read by one
-task as a whole.
+Every text split is read in order, and a small table of per-split counts (one
+row per file block) gives each split's offset in its file, so a large file is
+never read by one task as a whole.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from collections.abc import Iterator
+
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from gradshard.operators.prepare import finite
@@ -40,10 +42,27 @@ def read_lines(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def number_lines(raw: DataFrame, base: str) -> DataFrame:
-    """(file, line_no, line) from (line, _path, _block, _seq) rows read in file order."""
-    numbered = row_numbers(raw, ["_path"], ["_block", "_seq"], "line_no")
+    """(file, line_no, line) from (line, _path, _block, _seq) rows read in file order.
+
+    Lines stay in the tasks that read them: a split's lines have consecutive
+    `_seq`, so its first one and the lines of earlier splits give every number.
+    """
+    checkpoint_dir(raw.sparkSession)
+    read = raw.checkpoint()
+    counted = read.select("_path", "_block", "_seq").mapInArrow(_count_lines, "_path string, _block long, first long, n long")
+    # one row per split, and one more for every further Arrow batch of it
+    splits = counted.repartition(1).groupBy("_path", "_block").agg(F.min("first").alias("first"), F.sum("n").alias("n"))
+    earlier = Window.partitionBy("_path").orderBy("_block").rowsBetween(Window.unboundedPreceding, -1)
+    before = splits.select("_path", "_block", (F.coalesce(F.sum("n").over(earlier), F.lit(0)) - F.col("first") + 1).alias("_shift"))
+    numbered = read.join(F.broadcast(before), ["_path", "_block"])
     rel = F.regexp_replace(F.col("_path"), r"^.*?" + _quote(base.split("://", 1)[-1]), "")
-    return numbered.select(rel.alias("file"), F.col("line_no").cast("int").alias("line_no"), "line")
+    return numbered.select(rel.alias("file"), (F.col("_seq") + F.col("_shift")).cast("int").alias("line_no"), "line")
+
+
+def _count_lines(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        counts = pa.Table.from_batches([batch]).group_by(["_path", "_block"]).aggregate([("_seq", "min"), ("_seq", "count")])
+        yield from counts.rename_columns(["_path", "_block", "first", "n"]).to_batches()
 
 
 def _quote(text: str) -> str:
