@@ -1,6 +1,16 @@
 """Streams over files that arrive one by one, on made-up rows."""
 
+import datetime as dt
+
 from gradshard.sources import libsvm as L
+from gradshard.sources.store import TableStore
+from gradshard.streaming import jobs as S
+
+TIME = lambda hour: dt.datetime(2026, 1, 1, hour)
+
+
+def _versions(spark, out, name):
+    return len(TableStore(spark, out)._version_dirs(name))
 
 
 def test_parsed_lines_are_not_parsed_again_by_filters(spark):
@@ -32,3 +42,24 @@ def test_splits_of_a_file_are_numbered_on(spark, tmp_path):
     finally:
         spark.conf.set("spark.sql.files.maxPartitionBytes", before)
     assert sorted((r.line_no, r.line) for r in found) == [(i, f"1 {i}:1") for i in range(1, 2001)]
+
+
+def test_training_table_is_merged_once_per_run(spark, tmp_path):
+    src, out, ck = (str(tmp_path / x) for x in ("src", "out", "ck"))
+    datasets = spark.createDataFrame([(7, "binary", "pm1", 1, False)], "dataset_id long, task string, label_coding string, n_features int, is_sparse boolean")
+    schema = "example_id long, dataset_id long, label double, features array<double>, ingested_at timestamp"
+
+    def run(*files):
+        for rows in files:
+            spark.createDataFrame(rows, schema).coalesce(1).write.mode("append").parquet(src)
+        S.run_training_append(spark, src, spark.createDataFrame([], schema).schema, datasets, out, ck)
+        clean, rejected = S.training_tables(spark, out)
+        return sorted((r.id, r.label) for r in clean.collect()), sorted(map(tuple, rejected.collect()))
+
+    one = (1, 7, -1.0, [1.0], TIME(1))
+    assert run([one], [(2, 7, 1.0, [1.0], TIME(1))], [(2, 7, -1.0, [1.0], TIME(1)), (3, 7, 5.0, [1.0], TIME(1))]) == ([(1, 0.0)], [(2, "conflict"), (3, "bad_label")])
+    assert _versions(spark, out, "examples_state") == 1
+    # copies of a conflict's rows change nothing, a later delivery settles it
+    assert run([(2, 7, 1.0, [1.0], TIME(1)), one], [(3, 7, 1.0, [1.0], TIME(2))]) == ([(1, 0.0), (3, 1.0)], [(2, "conflict")])
+    assert run([(2, 7, 1.0, [1.0], TIME(3)), (3, 7, -1.0, [1.0], TIME(1))]) == ([(1, 0.0), (2, 1.0), (3, 1.0)], [])
+    assert run() == ([(1, 0.0), (2, 1.0), (3, 1.0)], []) and _versions(spark, out, "examples_state") == 3
