@@ -63,3 +63,19 @@ def test_training_table_is_merged_once_per_run(spark, tmp_path):
     assert run([(2, 7, 1.0, [1.0], TIME(1)), one], [(3, 7, 1.0, [1.0], TIME(2))]) == ([(1, 0.0), (3, 1.0)], [(2, "conflict")])
     assert run([(2, 7, 1.0, [1.0], TIME(3)), (3, 7, -1.0, [1.0], TIME(1))]) == ([(1, 0.0), (2, 1.0), (3, 1.0)], [])
     assert run() == ([(1, 0.0), (2, 1.0), (3, 1.0)], []) and _versions(spark, out, "examples_state") == 3
+
+
+def test_run_state_is_merged_once_per_run(spark, tmp_path):
+    src, out, ck = (str(tmp_path / x) for x in ("src", "out", "ck"))
+    schema = "log_id long, run_key string, trainer string, round int, loss double, penalty double, logged_at timestamp, arrived_at timestamp"
+
+    def run(*files):
+        for rows in files:
+            spark.createDataFrame([(i, key, "sync", n, loss, 0.0, TIME(at), TIME(at)) for i, key, n, loss, at in rows], schema).coalesce(1).write.mode("append").parquet(src)
+        S.run_round_monitor(spark, src, spark.createDataFrame([], schema).schema, out, ck)
+        return sorted((r.run_key, r.rounds_seen, r.last_loss, r.best_loss) for r in S.monitor_table(spark, out).collect())
+
+    assert run([(1, "a", 1, 0.5, 1)], [(2, "a", 2, 0.7, 2)], [(3, "b", 1, 0.9, 2)]) == [("a", 2, 0.7, 0.5), ("b", 1, 0.9, 0.9)]
+    assert _versions(spark, out, "history") == _versions(spark, out, "run_state") == 1
+    assert run([(4, "a", 2, 0.4, 3)], [(5, "a", 1, 0.1, 0)]) == [("a", 2, 0.4, 0.4), ("b", 1, 0.9, 0.9)]
+    assert _versions(spark, out, "history") == 2
