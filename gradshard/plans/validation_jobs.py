@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from gradshard.functions.hashing import uniform
 from gradshard.plans.common import job_store, load_clean, task_run, weights_frame
 from gradshard.plans.optimum import logistic_optimum
-from gradshard.plans.trainer import RunSpec, Trainer
+from gradshard.plans.trainer import Trainer
 
 STEP_SIZES, REG_PARAMS, FOLDS = (0.01, 0.1, 1.0), (0.0, 0.01, 0.1), 3
 
@@ -142,23 +142,25 @@ def rounds_to_target(spark: SparkSession, root: str, rounds: int = 100, share: f
         out = []
         if runs:
             yardstick = Trainer(data.clean, runs, "sync")
-            _, optimum = logistic_optimum(yardstick)
-            yardstick.close()
-            for trainer in ("sync", "local", "tiny_batch"):
-                out += _rounds_needed(data.clean, runs, trainer, optimum, share)
+            try:
+                _, optimum = logistic_optimum(yardstick)
+                for trainer in ("sync", "local", "tiny_batch"):
+                    out += _rounds_needed(Trainer(data.clean, runs, trainer, packed=yardstick.blocks()), optimum, share)
+            finally:
+                yardstick.close()
         return spark.createDataFrame(out, "dataset_id bigint, trainer string, optimum double, rounds_needed int, passes int, final_objective double")
     finally:
         data.release()
 
 
-def _rounds_needed(rows: DataFrame, runs: list[RunSpec], trainer: str, optimum: dict[int, float], share: float) -> list[tuple]:
-    fit = Trainer(rows, runs, trainer).fit(score_final=True)
+def _rounds_needed(trainer: Trainer, optimum: dict[int, float], share: float) -> list[tuple]:
+    fit = trainer.fit(score_final=True)
     found = []
-    for s in runs:
+    for s in fit.runs.values():
         final = fit.final_loss[s.key] + fit.final_penalty(s.key)
         after = [fit.shared[s.key, i] for i in range(2, s.rounds + 1)] + [final]
         target = optimum[s.key] + share * (math.log(2) - optimum[s.key])
         needed = next((i for i, objective in enumerate(after, 1) if objective <= target), None)
-        passes = needed and needed * (s.local_steps if trainer == "local" else 1)
-        found.append((s.dataset_id, trainer, float(optimum[s.key]), needed, passes, float(final)))
+        passes = needed and needed * (s.local_steps if fit.trainer == "local" else 1)
+        found.append((s.dataset_id, fit.trainer, float(optimum[s.key]), needed, passes, float(final)))
     return found

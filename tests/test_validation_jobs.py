@@ -9,6 +9,7 @@ import pytest
 
 from gradshard.functions.hashing import uniform_py
 from gradshard.plans import fit_jobs, validation_jobs
+from gradshard.plans.blocks import RowBlocks
 from gradshard.plans.common import job_store, load_clean
 from gradshard.plans.trainer import RunSpec, Trainer
 from tests import numpy_trainers as NT
@@ -123,6 +124,15 @@ def test_rounds_to_target(spark, root, clean):
             assert r["final_objective"] == pytest.approx(after[-1], rel=1e-8)
 
 
+def test_fits_share_packed_rows(spark, root, monkeypatch):
+    """The rows are packed once for the optimum and all trainers, and once more as tiny batches."""
+    packed = []
+    keep = RowBlocks._keep
+    monkeypatch.setattr(RowBlocks, "_keep", lambda self, rows, shapes, in_batches: (packed.append(in_batches), keep(self, rows, shapes, in_batches))[1])
+    validation_jobs.rounds_to_target(spark, root, rounds=1)
+    assert packed == [False, True]
+
+
 def shared_models(fit, x, y, ids, settings, rounds=6):
     """The shared weights after each round."""
     models = []
