@@ -54,19 +54,24 @@ MODEL_LOSS = {"logistic": "logistic", "svm": "hinge", "lasso": "squared"}
 def strategy_benchmark(spark: SparkSession, folder: str, step_size: float = 1.0, n_rounds: int = 5) -> DataFrame:
     """Load a LIBSVM folder once, fit logistic, SVM and lasso with each trainer, report final objectives.
 
-    The parsed rows are cached for all ten fits.  `seconds` is a fit's wall time,
-    packing its rows included; the load time goes to the job's table.
+    The parsed rows are packed and cached once for all ten fits, which is part of
+    the load time in the job's table.  `seconds` is a fit's wall time; the first
+    tiny-batch fit also cuts the batches that the others use.
     """
     start = time.time()
     rows, quarantine = _single_dataset(spark, folder)
-    load_seconds = time.time() - start
     out = []
     indices = occurring_indices(rows, most=MOST_INDICES)
+    loaded = Trainer(rows, [sparse_run(0, "binary", indices)], "sync", indices=indices) if indices else None
+    packed = loaded and loaded.blocks()
+    load_seconds = time.time() - start
     for model, kind, times, penalty, lam in BENCHMARK_FITS if indices else []:
         start = time.time()
         run = sparse_run(0, "binary", indices, loss=MODEL_LOSS[model], penalty=penalty, reg_param=lam, step_size=step_size, rounds=times * n_rounds)
-        fit = Trainer(rows, [run], "sync" if kind == "stock" else kind, indices=indices).fit(score_final=True)
+        fit = Trainer(rows, [run], "sync" if kind == "stock" else kind, indices=indices, packed=packed).fit(score_final=True)
         out.append((model, kind, run.rounds, fit.final_loss[0] + fit.final_penalty(0), time.time() - start))
+    if loaded:
+        loaded.close()
     store = job_store(spark, "strategy_benchmark")
     store.write("timings", spark.createDataFrame([("load", load_seconds)], "step string, seconds double"))
     store.write("quarantine", quarantine)

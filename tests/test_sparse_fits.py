@@ -163,3 +163,13 @@ def test_libsvm_holdout(spark, tmp_path):
         assert scores[0][i][1] == pytest.approx(1 / (1 + np.exp(-whole[i - 1] @ w)), rel=1e-8)
     metrics = job_store(spark, "libsvm_train_and_score").read("metrics").first()
     assert metrics["rows"] == len(test)
+
+
+def test_benchmark_packs_its_rows_once(spark, tmp_path, monkeypatch):
+    """All ten fits share the packed rows, and the three tiny-batch fits share their batches."""
+    (tmp_path / "part.svm").write_text("".join(f"{1 if i % 3 else -1} {i % 5 + 1}:0.5 {i % 4 + 6}:1\n" for i in range(60)))
+    packed = []
+    keep = RowBlocks._keep
+    monkeypatch.setattr(RowBlocks, "_keep", lambda self, rows, shapes, in_batches: (packed.append(in_batches), keep(self, rows, shapes, in_batches))[1])
+    fits = libsvm_jobs.strategy_benchmark(spark, str(tmp_path), n_rounds=1).collect()
+    assert len(fits) == 10 and packed == [False, True]
