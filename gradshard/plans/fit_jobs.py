@@ -150,16 +150,20 @@ def lasso_sparsity_compare(spark: SparkSession, root: str) -> DataFrame:
     data = load_clean(spark, root)
     try:
         out = []
-        for trainer in ("sync", "local", "tiny_batch"):
-            runs = [
-                RunSpec(key=int(r["dataset_id"]), dataset_id=int(r["dataset_id"]), n_features=int(r["n_features"]),
-                        loss="squared", penalty="l1", reg_param=0.05, step_size=1.0, rounds=20, num_shards=4,
-                        local_steps=2, batch_size=20)
-                for r in data.datasets("regression")
-            ]
-            res = Trainer(data.clean, runs, trainer).fit(score_final=True)
-            for k, w in sorted(res.weights.items()):
-                out.append((k, trainer, int(np.sum(w == 0.0)), int(len(w)), res.final_loss[k] + res.final_penalty(k)))
+        runs = [
+            RunSpec(key=int(r["dataset_id"]), dataset_id=int(r["dataset_id"]), n_features=int(r["n_features"]),
+                    loss="squared", penalty="l1", reg_param=0.05, step_size=1.0, rounds=20, num_shards=4,
+                    local_steps=2, batch_size=20)
+            for r in data.datasets("regression")
+        ]
+        shared = Trainer(data.clean, runs, "sync")
+        try:
+            for trainer in ("sync", "local", "tiny_batch"):
+                res = Trainer(data.clean, runs, trainer, packed=shared.blocks()).fit(score_final=True)
+                for k, w in sorted(res.weights.items()):
+                    out.append((k, trainer, int(np.sum(w == 0.0)), int(len(w)), res.final_loss[k] + res.final_penalty(k)))
+        finally:
+            shared.close()
         return spark.createDataFrame(
             out, "dataset_id bigint, trainer string, zero_weights int, features int, final_objective double"
         )

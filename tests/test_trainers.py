@@ -1,8 +1,10 @@
 """The Spark trainers against brute-force NumPy loops on small inline tables."""
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
+from gradshard.plans.blocks import PACK_BYTES, _gathered
 from gradshard.plans.trainer import RunSpec, Trainer
 from tests import numpy_trainers as NT
 
@@ -175,3 +177,12 @@ def test_custom_losses_and_rules_of_one_name_stay_apart(spark):
         assert abs(together[0] - together[1]).max() > 1e-6
         for run in runs:
             assert abs(Trainer(rows, [run], "tiny_batch").fit().weights[run.key] - together[run.key]).max() < 1e-12
+
+
+def test_rows_are_packed_in_pieces_of_bounded_size():
+    """Neither one large batch nor many small ones take more memory at a time than a piece may."""
+    numbers = pa.RecordBatch.from_arrays([pa.array(np.arange(PACK_BYTES // 8 * 5 // 2))], names=["x"])
+    for batches in ([numbers], [numbers.slice(i, 100_000) for i in range(0, len(numbers), 100_000)]):
+        pieces = list(_gathered(iter(batches)))
+        assert max(p.nbytes for p in pieces) <= PACK_BYTES and len(pieces) <= 4
+        assert pa.Table.from_batches(pieces) == pa.Table.from_batches([numbers])
